@@ -1,0 +1,39 @@
+"""Per-car streaming state for the live inventory count.
+
+This module is shipped to the Python workers by value (it is registered
+with cloudpickle), so executors need no copy of the package installed.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+
+def track_vehicle(key, batches, state: GroupState):
+    """Per car: remember whether its row and any sale have arrived; emit the
+    car's availability whenever it changes."""
+    if state.exists:
+        has_car, store_id, body, sold = state.get
+    else:
+        has_car, store_id, body, sold = False, None, None, False
+    before = bool(has_car and not sold)
+    was_known = bool(has_car)
+    for pdf in batches:
+        cars = pdf[pdf["is_car"]]
+        if len(cars):
+            has_car = True
+            store_id = int(cars["store_id"].iloc[-1]) if pd.notna(cars["store_id"].iloc[-1]) else None
+            body = cars["body_style"].iloc[-1]
+        if (~pdf["is_car"]).any():
+            sold = True
+    state.update((has_car, store_id, body, sold))
+    now = bool(has_car and not sold)
+    if has_car and (now != before or not was_known):
+        yield pd.DataFrame(
+            {"vehicle_id": [key[0]], "store_id": [store_id], "body_style": [body], "available": [now]}
+        )
+
+
+cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["track_vehicle"]))
