@@ -12,6 +12,7 @@ tables are new DataFrames, written by the caller to a new place.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -39,6 +40,15 @@ from lotwise.operators.ids import assign_ids, next_id
 from lotwise.operators.inventory import sold_vehicle_ids
 
 
+Stage = Callable[[DataFrame], DataFrame] | None
+
+
+def _staged(df: DataFrame, stage: Stage) -> DataFrame:
+    """Materialise an intermediate result that several outputs share, when
+    the caller supplies a way to (for example ``DataFrame.checkpoint``)."""
+    return stage(df) if stage is not None else df
+
+
 def _now(now: dt.datetime | None) -> Column:
     return F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
 
@@ -149,7 +159,9 @@ class Registered:
     new_accounts: DataFrame
 
 
-def register_buyers(users: DataFrame, requests: DataFrame, now: dt.datetime | None = None) -> Registered:
+def register_buyers(
+    users: DataFrame, requests: DataFrame, now: dt.datetime | None = None, stage: Stage = None
+) -> Registered:
     """Add buyer accounts for new emails; one outcome per registration.
 
     Status, first that applies: missing_fields, duplicate_email (the email,
@@ -171,9 +183,10 @@ def register_buyers(users: DataFrame, requests: DataFrame, now: dt.datetime | No
         .when(F.col("_weak"), F.lit("weak_password"))
         .otherwise(F.lit("inserted"))
     )
-    staged = staged.withColumn("status", status)
-    inserted = assign_ids(
-        staged.where(F.col("status") == "inserted").drop("_key"), "request_seq", "user_id", next_id(users, "user_id")
+    staged = _staged(staged.withColumn("status", status).drop("_key"), stage)
+    inserted = _staged(
+        assign_ids(staged.where(F.col("status") == "inserted"), "request_seq", "user_id", next_id(users, "user_id")),
+        stage,
     )
     new_accounts = _conform(
         inserted.select(
@@ -203,8 +216,8 @@ _REQUIRED_SUBMISSION = (
 _OPTIONAL_NUMBERS = ("seating_capacity", "mpg", "range_miles")
 
 
-def _fail(cond: Column, rule: str, column: str) -> Column:
-    return F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name")))
+def _fail(cond: Column, rule: str, column: str) -> tuple[Column, str, str]:
+    return cond, rule, column
 
 
 def parse_submissions(subs: DataFrame, stores: DataFrame) -> DataFrame:
@@ -213,54 +226,81 @@ def parse_submissions(subs: DataFrame, stores: DataFrame) -> DataFrame:
 
     Numbers are decimal literals after trimming; whole-number columns round
     half away from zero, prices to cents. Checks other than 'required' skip
-    NULL and '' values; a mileage of '' reads as 0.
+    NULL and '' values; a mileage of '' reads as 0. Each field is converted
+    once in a first projection, and the checks read the converted columns.
     """
-    num = {c: number_value(c) for c in ("year", "mileage", "price", "store_id", *_OPTIONAL_NUMBERS)}
-    isnum = {c: is_number_text(c) for c in num}
-    whole = {c: rounded_integer(num[c]) for c in num}
-    price_cents = F.round(num["price"], 2)
-    staged = subs.select(
+    numeric = ("year", "mileage", "price", "store_id", *_OPTIONAL_NUMBERS)
+    converted = subs.select(
         "*",
-        whole["store_id"].try_cast("bigint").alias("_store_v"),
+        *[is_number_text(c).alias(f"_isnum_{c}") for c in numeric],
+        *[rounded_integer(number_value(c)).alias(f"_whole_{c}") for c in numeric],
+        F.round(number_value("price"), 2).alias("_cents_price"),
     )
+    converted = converted.withColumn("_store_v", F.col("_whole_store_id").try_cast("bigint"))
     known = _flag(stores, "_store_v", "_store_ok", "store_id")
-    staged = staged.join(known, "_store_v", "left")
+    staged = converted.join(known, "_store_v", "left")
+
+    def whole(c: str) -> Column:
+        return F.col(f"_whole_{c}")
+
+    def isnum(c: str) -> Column:
+        return F.col(f"_isnum_{c}")
 
     def int_fits(c: str, low: int = INT_MIN, high: int = INT_MAX) -> Column:
-        return whole[c].isNotNull() & (whole[c] >= F.lit(low)) & (whole[c] <= F.lit(high))
+        return whole(c).isNotNull() & (whole(c) >= F.lit(low)) & (whole(c) <= F.lit(high))
+
+    def present(c: str) -> Column:
+        return ~is_blank(c)
 
-    present = {c: ~is_blank(c) for c in num}
+    cents = F.col("_cents_price")
     failures = [_fail(is_blank(c), "required", c) for c in _REQUIRED_SUBMISSION]
     failures.append(_fail(F.col("mileage").isNull(), "required", "mileage"))
-    for c in num:
-        failures.append(_fail(present[c] & ~isnum[c], "not_a_number", c))
+    for c in numeric:
+        failures.append(_fail(present(c) & ~isnum(c), "not_a_number", c))
     lim = MAX_LENGTH["vehicles"]
     for c in ("brand", "model", "exterior_color", "interior_color"):
         failures.append(_fail(F.char_length(c) > lim[c], "too_long", c))
     for c, values in VEHICLE_ENUMS.items():
-        failures.append(_fail(~is_blank(c) & ~folded(c).isin(list(values)), "enum", c))
+        failures.append(_fail(present(c) & ~folded(c).isin(list(values)), "enum", c))
     failures += [
-        _fail(present["year"] & isnum["year"] & ~int_fits("year", 1900, 2100), "range", "year"),
-        _fail(present["mileage"] & isnum["mileage"] & ~int_fits("mileage", 0), "range", "mileage"),
-        _fail(present["seating_capacity"] & isnum["seating_capacity"] & ~int_fits("seating_capacity", 1, 15),
-              "range", "seating_capacity"),
-        _fail(present["mpg"] & isnum["mpg"] & ~int_fits("mpg"), "range", "mpg"),
-        _fail(present["range_miles"] & isnum["range_miles"] & ~int_fits("range_miles"), "range", "range_miles"),
+        _fail(present("year") & isnum("year") & ~int_fits("year", 1900, 2100), "range", "year"),
+        _fail(present("mileage") & isnum("mileage") & ~int_fits("mileage", 0), "range", "mileage"),
         _fail(
-            present["price"] & isnum["price"]
-            & ~(price_cents.isNotNull() & (price_cents > 0) & (price_cents < F.lit(10**8))),
+            present("seating_capacity") & isnum("seating_capacity") & ~int_fits("seating_capacity", 1, 15),
+            "range",
+            "seating_capacity",
+        ),
+        _fail(present("mpg") & isnum("mpg") & ~int_fits("mpg"), "range", "mpg"),
+        _fail(present("range_miles") & isnum("range_miles") & ~int_fits("range_miles"), "range", "range_miles"),
+        _fail(
+            present("price") & isnum("price") & ~(cents.isNotNull() & (cents > 0) & (cents < F.lit(10**8))),
             "range",
             "price",
         ),
-        _fail(present["store_id"] & isnum["store_id"] & F.col("_store_ok").isNull(), "orphan", "store_id"),
+        _fail(present("store_id") & isnum("store_id") & F.col("_store_ok").isNull(), "orphan", "store_id"),
     ]
-    return staged.select(
-        "*",
-        F.array_compact(F.array(*failures)).alias("_failures"),
-        whole["year"].try_cast("int").alias("_year_v"),
-        F.when(F.col("mileage") == F.lit(""), F.lit(0)).otherwise(whole["mileage"].try_cast("int")).alias("_mileage_v"),
-        price_cents.try_cast("decimal(10,2)").alias("_price_v"),
-        *[whole[c].try_cast("int").alias(f"_{c}_v") for c in _OPTIONAL_NUMBERS],
+    # Each check becomes its own boolean column first; the failure list is
+    # then assembled from those columns, which keeps every generated method
+    # small enough for whole-stage code generation.
+    flagged = staged.select(
+        "*", *[F.coalesce(cond, F.lit(False)).alias(f"_chk{i}") for i, (cond, _, _) in enumerate(failures)]
+    )
+    listed = F.array_compact(
+        F.array(
+            *[
+                F.when(F.col(f"_chk{i}"), F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name")))
+                for i, (_, rule, column) in enumerate(failures)
+            ]
+        )
+    )
+    return flagged.select(
+        *subs.columns,
+        "_store_v",
+        listed.alias("_failures"),
+        whole("year").try_cast("int").alias("_year_v"),
+        F.when(F.col("mileage") == F.lit(""), F.lit(0)).otherwise(whole("mileage").try_cast("int")).alias("_mileage_v"),
+        cents.try_cast("decimal(10,2)").alias("_price_v"),
+        *[whole(c).try_cast("int").alias(f"_{c}_v") for c in _OPTIONAL_NUMBERS],
     )
 
 
@@ -283,7 +323,11 @@ class AddedVehicles:
 
 
 def add_vehicles(
-    vehicles: DataFrame, stores: DataFrame, subs: DataFrame, now: dt.datetime | None = None
+    vehicles: DataFrame,
+    stores: DataFrame,
+    subs: DataFrame,
+    now: dt.datetime | None = None,
+    stage: Stage = None,
 ) -> AddedVehicles:
     """Check and convert add-car posts; insert the valid ones with new ids.
 
@@ -297,7 +341,7 @@ def add_vehicles(
         .when(F.size("_failures") > 0, F.lit("invalid"))
         .otherwise(F.lit("inserted"))
     )
-    staged = parsed.withColumn("status", status)
+    staged = _staged(parsed.withColumn("status", status), stage)
     accepted = staged.where(F.col("status") == "inserted")
     inserted = assign_ids(
         accepted.select(
@@ -309,6 +353,7 @@ def add_vehicles(
         "vehicle_id",
         next_id(vehicles, "vehicle_id"),
     )
+    inserted = _staged(inserted, stage)
     new_vehicles = _conform(
         inserted.select(
             "vehicle_id", "brand", "model",
@@ -341,7 +386,11 @@ class DeletedVehicles:
 
 
 def delete_unsold_vehicles(
-    vehicles: DataFrame, purchases: DataFrame, feature_map: DataFrame, removals: DataFrame
+    vehicles: DataFrame,
+    purchases: DataFrame,
+    feature_map: DataFrame,
+    removals: DataFrame,
+    stage: Stage = None,
 ) -> DeletedVehicles:
     """Remove unsold cars and their feature rows; refuse sold or unknown ones.
 
@@ -361,6 +410,7 @@ def delete_unsold_vehicles(
         .join(_flag(sold_vehicle_ids(purchases), "vehicle_id", "_sold"), "vehicle_id", "left")
         .join(_flag(vehicles, "vehicle_id", "_exists"), "vehicle_id", "left")
     )
+    staged = _staged(staged, stage)
     deletable = ~F.col("_invalid") & F.col("_sold").isNull() & F.col("_exists").isNotNull()
     first_del = staged.where(deletable).groupBy("vehicle_id").agg(F.min("removal_seq").alias("_first"))
     staged = staged.join(first_del, "vehicle_id", "left")
@@ -395,7 +445,9 @@ class IngestedSales:
     rejected: DataFrame
 
 
-def ingest_purchases(purchases: DataFrame, users: DataFrame, vehicles: DataFrame) -> IngestedSales:
+def ingest_purchases(
+    purchases: DataFrame, users: DataFrame, vehicles: DataFrame, stage: Stage = None
+) -> IngestedSales:
     """Validate the raw sales feed in trans_id order; sell each car once.
 
     Exact copies are one row. Status: invalid (NULL or non-positive price,
@@ -415,11 +467,14 @@ def ingest_purchases(purchases: DataFrame, users: DataFrame, vehicles: DataFrame
     )
     staged = staged.withColumn("_invalid", invalid)
     first_ok = staged.where(~F.col("_invalid")).groupBy("vehicle_id").agg(F.min("trans_id").alias("_first"))
-    staged = staged.join(first_ok, "vehicle_id", "left").withColumn(
-        "status",
-        F.when(F.col("_invalid"), F.lit("invalid"))
-        .when(F.col("_first") < F.col("trans_id"), F.lit("already_sold"))
-        .otherwise(F.lit("inserted")),
+    staged = _staged(
+        staged.join(first_ok, "vehicle_id", "left").withColumn(
+            "status",
+            F.when(F.col("_invalid"), F.lit("invalid"))
+            .when(F.col("_first") < F.col("trans_id"), F.lit("already_sold"))
+            .otherwise(F.lit("inserted")),
+        ),
+        stage,
     )
     cols = purchases.columns
     return IngestedSales(
@@ -435,7 +490,9 @@ class AttachedFeatures:
     outcomes: DataFrame
 
 
-def attach_features(feature_map: DataFrame, features: DataFrame, vehicles: DataFrame) -> AttachedFeatures:
+def attach_features(
+    feature_map: DataFrame, features: DataFrame, vehicles: DataFrame, stage: Stage = None
+) -> AttachedFeatures:
     """One bridge row per distinct valid (feature, car) pair, stamped with
     its earliest arrival; pairs with a missing end are invalid."""
     pairs = feature_map.groupBy("feature_id", "vehicle_id").agg(
@@ -447,7 +504,9 @@ def attach_features(feature_map: DataFrame, features: DataFrame, vehicles: DataF
     status = F.when(F.col("_feature").isNull() | F.col("_car").isNull(), F.lit("invalid")).otherwise(
         F.lit("inserted")
     )
-    outcomes = staged.select("feature_id", "vehicle_id", status.alias("status"), "copies", "first_stamp")
+    outcomes = _staged(
+        staged.select("feature_id", "vehicle_id", status.alias("status"), "copies", "first_stamp"), stage
+    )
     bridge = outcomes.where(F.col("status") == "inserted").select(
         "feature_id", "vehicle_id", F.col("first_stamp").alias("created_stamp")
     )

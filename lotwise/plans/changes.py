@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.operators import changes, inventory
-from lotwise.session import new_run_dir
+from lotwise.session import new_run_dir, shared_root
 from lotwise.sources.sinks import write_and_read, write_table
 from lotwise.sources.tables import Tables, load_request_logs, load_tables, row_counts
 
@@ -23,6 +23,13 @@ def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return out_dir or new_run_dir(spark, job)
 
 
+def checkpointed(spark: SparkSession):
+    """A stage hook that cuts lineage with a reliable checkpoint in the
+    cluster's shared checkpoint folder."""
+    shared_root(spark)
+    return lambda df: df.checkpoint(eager=True)
+
+
 def match_accounts(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
     return changes.match_accounts(t.user_accounts, load_request_logs(spark, source).account_requests)
@@ -33,7 +40,7 @@ def ingest_purchases(spark: SparkSession, source: str, out_dir: str | None = Non
     outcomes."""
     out = _out(spark, out_dir, "ingest_purchases")
     t = load_tables(spark, source)
-    result = changes.ingest_purchases(t.purchases, t.user_accounts, t.vehicles)
+    result = changes.ingest_purchases(t.purchases, t.user_accounts, t.vehicles, checkpointed(spark))
     outcomes = write_and_read(spark, result.outcomes, f"{out}/outcomes")
     write_table(result.sales, f"{out}/sales.parquet")
     write_table(result.rejected, f"{out}/quarantine/purchases.parquet")
@@ -45,7 +52,9 @@ def register_buyers(
 ) -> DataFrame:
     out = _out(spark, out_dir, "register_buyers")
     t = load_tables(spark, source)
-    result = changes.register_buyers(t.user_accounts, load_request_logs(spark, source).account_requests, now)
+    result = changes.register_buyers(
+        t.user_accounts, load_request_logs(spark, source).account_requests, now, checkpointed(spark)
+    )
     outcomes = write_and_read(spark, result.outcomes, f"{out}/outcomes")
     write_table(result.user_accounts, f"{out}/user_accounts.parquet")
     return outcomes
@@ -56,7 +65,9 @@ def add_vehicles(
 ) -> DataFrame:
     out = _out(spark, out_dir, "add_vehicles")
     t = load_tables(spark, source)
-    result = changes.add_vehicles(t.vehicles, t.stores, load_request_logs(spark, source).vehicle_submissions, now)
+    result = changes.add_vehicles(
+        t.vehicles, t.stores, load_request_logs(spark, source).vehicle_submissions, now, checkpointed(spark)
+    )
     outcomes = write_and_read(spark, result.outcomes, f"{out}/outcomes")
     write_table(result.vehicles, f"{out}/vehicles.parquet")
     write_table(result.rejected, f"{out}/quarantine/vehicle_submissions.parquet")
@@ -66,7 +77,7 @@ def add_vehicles(
 def attach_features(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
     out = _out(spark, out_dir, "attach_features")
     t = load_tables(spark, source)
-    result = changes.attach_features(t.vehicle_feature_map, t.vehicle_features, t.vehicles)
+    result = changes.attach_features(t.vehicle_feature_map, t.vehicle_features, t.vehicles, checkpointed(spark))
     outcomes = write_and_read(spark, result.outcomes, f"{out}/outcomes")
     write_table(result.vehicle_feature_map, f"{out}/vehicle_feature_map.parquet")
     write_table(outcomes.where("status <> 'inserted'"), f"{out}/quarantine/vehicle_feature_map.parquet")
@@ -86,7 +97,8 @@ def delete_unsold_vehicles(spark: SparkSession, source: str, out_dir: str | None
     out = _out(spark, out_dir, "delete_unsold_vehicles")
     t = load_tables(spark, source)
     result = changes.delete_unsold_vehicles(
-        t.vehicles, t.purchases, t.vehicle_feature_map, load_request_logs(spark, source).removal_requests
+        t.vehicles, t.purchases, t.vehicle_feature_map, load_request_logs(spark, source).removal_requests,
+        checkpointed(spark),
     )
     outcomes = write_and_read(spark, result.outcomes, f"{out}/outcomes")
     write_table(result.vehicles, f"{out}/vehicles.parquet")
@@ -101,23 +113,24 @@ def apply_changes_to(
     sales feed, the feature feed, then deletions -- each on the tables the
     earlier steps wrote, with the accepted sales standing in for purchases.
     Returns the four written tables."""
-    reg = changes.register_buyers(t.user_accounts, logs.account_requests, now)
+    stage = checkpointed(spark)
+    reg = changes.register_buyers(t.user_accounts, logs.account_requests, now, stage)
     write_table(reg.outcomes, f"{out}/outcomes/register_buyers")
     users = write_and_read(spark, reg.user_accounts, f"{out}/user_accounts.parquet")
 
-    added = changes.add_vehicles(t.vehicles, t.stores, logs.vehicle_submissions, now)
+    added = changes.add_vehicles(t.vehicles, t.stores, logs.vehicle_submissions, now, stage)
     write_table(added.outcomes, f"{out}/outcomes/add_vehicles")
     cars = write_and_read(spark, added.vehicles, f"{out}/stage/vehicles_added")
 
-    ingested = changes.ingest_purchases(t.purchases, users, cars)
+    ingested = changes.ingest_purchases(t.purchases, users, cars, stage)
     write_table(ingested.outcomes, f"{out}/outcomes/ingest_purchases")
     sales = write_and_read(spark, ingested.sales, f"{out}/sales.parquet")
 
-    attached = changes.attach_features(t.vehicle_feature_map, t.vehicle_features, cars)
+    attached = changes.attach_features(t.vehicle_feature_map, t.vehicle_features, cars, stage)
     write_table(attached.outcomes, f"{out}/outcomes/attach_features")
     bridge = write_and_read(spark, attached.vehicle_feature_map, f"{out}/stage/bridge")
 
-    deleted = changes.delete_unsold_vehicles(cars, sales, bridge, logs.removal_requests)
+    deleted = changes.delete_unsold_vehicles(cars, sales, bridge, logs.removal_requests, stage)
     write_table(deleted.outcomes, f"{out}/outcomes/delete_unsold_vehicles")
     final_cars = write_and_read(spark, deleted.vehicles, f"{out}/vehicles.parquet")
     final_bridge = write_and_read(spark, deleted.vehicle_feature_map, f"{out}/vehicle_feature_map.parquet")
@@ -146,8 +159,9 @@ def inventory_after_changes(spark: SparkSession, source: str, out_dir: str | Non
     out = _out(spark, out_dir, "inventory_after_changes")
     t = load_tables(spark, source)
     logs = load_request_logs(spark, source)
-    added = changes.add_vehicles(t.vehicles, t.stores, logs.vehicle_submissions)
+    stage = checkpointed(spark)
+    added = changes.add_vehicles(t.vehicles, t.stores, logs.vehicle_submissions, stage=stage)
     cars = write_and_read(spark, added.vehicles, f"{out}/stage/vehicles_added")
-    deleted = changes.delete_unsold_vehicles(cars, t.purchases, t.vehicle_feature_map, logs.removal_requests)
+    deleted = changes.delete_unsold_vehicles(cars, t.purchases, t.vehicle_feature_map, logs.removal_requests, stage)
     final_cars = write_and_read(spark, deleted.vehicles, f"{out}/vehicles.parquet")
     return inventory.available_inventory_by_body_type(t.replace(vehicles=final_cars))

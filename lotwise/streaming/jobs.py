@@ -22,7 +22,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from lotwise.model import REQUEST_SCHEMAS, TABLE_SCHEMAS
 from lotwise.operators import changes, inventory
@@ -38,7 +37,6 @@ from lotwise.streaming.common import (
     run_until_caught_up,
 )
 from lotwise.operators.sales import HIGH_PERFORMANCE_THRESHOLD
-from lotwise.streaming.vehicle_state import track_vehicle
 
 
 def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
@@ -178,28 +176,14 @@ def stream_high_performing_stores(
 # Inventory from two feeds
 
 
-_EVENT_SCHEMA = T.StructType(
-    [
-        T.StructField("vehicle_id", T.LongType()),
-        T.StructField("is_car", T.BooleanType()),
-        T.StructField("store_id", T.LongType()),
-        T.StructField("body_style", T.StringType()),
-    ]
-)
 _STATUS_SCHEMA = T.StructType(
     [
         T.StructField("vehicle_id", T.LongType()),
+        T.StructField("has_car", T.IntegerType()),
+        T.StructField("sold", T.IntegerType()),
         T.StructField("store_id", T.LongType()),
         T.StructField("body_style", T.StringType()),
-        T.StructField("available", T.BooleanType()),
-    ]
-)
-_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("has_car", T.BooleanType()),
-        T.StructField("store_id", T.LongType()),
-        T.StructField("body_style", T.StringType()),
-        T.StructField("sold", T.BooleanType()),
+        T.StructField("batch_id", T.LongType()),
     ]
 )
 
@@ -208,30 +192,46 @@ def stream_available_inventory(
     spark: SparkSession, source: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Unsold cars per store and body style while cars and sales both
-    stream in, in any relative order. Per-car state (keyed by vehicle_id)
-    records whether the car and any sale have arrived; each change of a
-    car's availability lands in a changelog, and the report counts the
-    latest availability per car."""
+    stream in, in any relative order.
+
+    Both feeds become events keyed by vehicle_id, and a streaming grouped
+    aggregation keeps, per car, whether its row has arrived, whether any
+    sale has, and its store and body style. Update mode emits the cars that
+    changed in each micro-batch into a changelog; the report counts the
+    latest state of every car that has arrived and is not sold.
+    """
     out = _out(spark, out_dir, "stream_available_inventory")
     t = load_tables(spark, source)
     cars = read_stream(spark, source, "vehicles", TABLE_SCHEMAS["vehicles"], max_files_per_trigger).select(
-        "vehicle_id", F.lit(True).alias("is_car"), "store_id", canonical_body_style().alias("body_style")
+        "vehicle_id",
+        F.lit(1).alias("is_car"),
+        F.lit(0).alias("is_sale"),
+        "store_id",
+        canonical_body_style().alias("body_style"),
     )
     sales = read_stream(spark, source, "purchases", TABLE_SCHEMAS["purchases"], max_files_per_trigger).select(
         "vehicle_id",
-        F.lit(False).alias("is_car"),
+        F.lit(0).alias("is_car"),
+        F.lit(1).alias("is_sale"),
         F.lit(None).cast("bigint").alias("store_id"),
         F.lit(None).cast("string").alias("body_style"),
     )
-    events = cars.unionByName(sales).where(F.col("vehicle_id").isNotNull())
-    statuses = events.groupBy("vehicle_id").applyInPandasWithState(
-        track_vehicle, _STATUS_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    per_car = (
+        cars.unionByName(sales)
+        .where(F.col("vehicle_id").isNotNull())
+        .groupBy("vehicle_id")
+        .agg(
+            F.max("is_car").alias("has_car"),
+            F.max("is_sale").alias("sold"),
+            F.max("store_id").alias("store_id"),
+            F.max("body_style").alias("body_style"),
+        )
     )
-    ledger = BatchLedger(
-        spark, f"{out}/availability", T.StructType(_STATUS_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+    ledger = BatchLedger(spark, f"{out}/cars", _STATUS_SCHEMA)
+    run_until_caught_up(_start(per_car, out, foreach_batch_into(ledger), mode="update"))
+    current = latest_per_key(ledger.read(), ["vehicle_id"]).where(
+        (F.col("has_car") == 1) & (F.col("sold") == 0)
     )
-    run_until_caught_up(_start(statuses, out, foreach_batch_into(ledger)))
-    current = latest_per_key(ledger.read(), ["vehicle_id"]).where(F.col("available"))
     counts = current.groupBy("store_id", "body_style").agg(F.count(F.lit(1)).alias("available_vehicles"))
     return counts.join(store_profile(t), "store_id").select(*PROFILE_COLUMNS, "body_style", "available_vehicles")
 
