@@ -84,3 +84,231 @@ def search_vehicles(
     """The listing rows that pass every set filter, in listing order (the
     filter is planned below the listing's sort)."""
     return listing.where(search_condition(text, body, min_price, max_price, year_from, year_to))
+
+
+# --------------------------------------------------------------------------
+# Counting the cars every logged search finds
+
+
+_ANY = ""
+
+
+_NO_BLOCKS = "CAST(array() AS array<struct<k:int,i:bigint>>)"
+_PLACEHOLDER = "array(named_struct('k', -1, 'i', CAST(0 AS bigint)))"
+
+
+def _dyadic_blocks(x: str, levels: int, used: str) -> Column:
+    """The dyadic blocks that tile the rank prefix [0, x) as an array of
+    (level k, index i) structs: one block per set bit of ``x``. When the
+    dimension is not used by the search, the prefix is "everything" (one
+    placeholder block) for x > 0 and empty for x = 0."""
+    real = _NO_BLOCKS
+    if levels:
+        real = (
+            f"filter(transform(sequence(0, {levels - 1}), "
+            f"k -> named_struct('k', k, 'i', shiftright({x}, k) - 1)), "
+            f"b -> shiftright({x}, b.k) % 2 = 1)"
+        )
+    return F.expr(
+        f"CASE WHEN {used} THEN {real} WHEN {x} > 0 THEN {_PLACEHOLDER} ELSE {_NO_BLOCKS} END"
+    )
+
+
+def _point_blocks(r: str, levels: int, used: str) -> Column:
+    """The blocks containing rank ``r``, one per level (or the placeholder
+    block when the dimension is not used)."""
+    real = _NO_BLOCKS
+    if levels:
+        real = f"transform(sequence(0, {levels - 1}), k -> named_struct('k', k, 'i', shiftright({r}, k)))"
+    return F.expr(f"CASE WHEN {used} THEN {real} ELSE {_PLACEHOLDER} END")
+
+
+def _ranks(values: DataFrame) -> tuple[DataFrame, int]:
+    """Dense 0-based ranks of the distinct values of column ``v``, computed
+    with range buckets (no single-partition sort), and the rank count."""
+    from lotwise.operators.ids import assign_ids
+
+    distinct = values.where(F.col("v").isNotNull()).distinct()
+    ranked = assign_ids(distinct, "v", "r", 0)
+    return ranked, distinct.count()
+
+
+def search_match_counts(listing: DataFrame, searches: DataFrame) -> DataFrame:
+    """For every logged search, the number of listing cars it finds.
+
+    No search is paired with every car. Cars are first folded into cells of
+    (ZIP, body, "brand model" text, price, year) with counts. Text filters
+    become equi-joins: every distinct car text is cut into its substrings
+    (up to the longest search text) and joined to the distinct search
+    texts. Blank filters are handled by also filing each cell under "any"
+    for that filter. Price and year bounds become rank prefixes, and each
+    rectangle count is four signed prefix counts, each the sum of at most
+    log2(ranks) x log2(ranks) dyadic block totals; cells are filed under
+    their blocks and searches probe theirs, all with equi-joins and grouped
+    sums, so the work is O((cars + searches) log^2) however broad the
+    searches are.
+    """
+    from lotwise.functions.numbers import search_bound
+    from lotwise.functions.text import blank_to_null, is_blank, trim_space
+
+    cells = (
+        listing.select(
+            F.col("store_zip").alias("zip"),
+            F.col("body_style").alias("body"),
+            haystack().alias("hay"),
+            F.coalesce(F.col("price"), F.lit(0)).cast("decimal(38,6)").alias("p"),
+            F.coalesce(F.col("year"), F.lit(0)).cast("decimal(38,6)").alias("y"),
+        )
+        .groupBy("zip", "body", "hay", "p", "y")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    q = searches.select(
+        "search_seq",
+        blank_to_null(trim_space("zip_code")).alias("zip"),
+        blank_to_null(F.lower(trim_space("text"))).alias("needle"),
+        F.when(~is_blank("body_style"), F.col("body_style")).alias("body"),
+        search_bound("min_price").alias("lo"),
+        search_bound("max_price").alias("hi"),
+        search_bound("year_from").alias("ylo"),
+        search_bound("year_to").alias("yhi"),
+    )
+
+    # Rank spaces shared by car values and search bounds.
+    price_ranks, n_price = _ranks(
+        cells.select(F.col("p").alias("v"))
+        .unionByName(q.select(F.col("lo").alias("v")))
+        .unionByName(q.select(F.col("hi").alias("v")))
+    )
+    year_ranks, n_year = _ranks(
+        cells.select(F.col("y").alias("v"))
+        .unionByName(q.select(F.col("ylo").alias("v")))
+        .unionByName(q.select(F.col("yhi").alias("v")))
+    )
+    lp, ly = max(1, (n_price - 1).bit_length()) if n_price else 0, max(1, (n_year - 1).bit_length()) if n_year else 0
+
+    def rank_of(df: DataFrame, col: str, ranks: DataFrame, out: str) -> DataFrame:
+        return df.join(ranks.select(F.col("v").alias(col), F.col("r").alias(out)), col, "left")
+
+    q = rank_of(q, "lo", price_ranks, "r_lo")
+    q = rank_of(q, "hi", price_ranks, "r_hi")
+    q = rank_of(q, "ylo", year_ranks, "r_ylo")
+    q = rank_of(q, "yhi", year_ranks, "r_yhi")
+    q = q.select(
+        "search_seq",
+        F.coalesce("zip", F.lit(_ANY)).alias("zip_key"),
+        F.col("zip").isNull().alias("zip_any"),
+        F.coalesce("body", F.lit(_ANY)).alias("body_key"),
+        F.col("body").isNull().alias("body_any"),
+        F.coalesce("needle", F.lit(_ANY)).alias("needle_key"),
+        F.col("needle").isNull().alias("needle_any"),
+        (F.col("lo").isNotNull() | F.col("hi").isNotNull()).alias("use_p"),
+        (F.col("ylo").isNotNull() | F.col("yhi").isNotNull()).alias("use_y"),
+        # Prefix lengths: ranks below the upper bound's end, and below the
+        # lower bound.
+        F.coalesce(F.col("r_hi") + 1, F.lit(n_price).cast("bigint")).alias("p_hi"),
+        F.coalesce(F.col("r_lo"), F.lit(0).cast("bigint")).alias("p_lo"),
+        F.coalesce(F.col("r_yhi") + 1, F.lit(n_year).cast("bigint")).alias("y_hi"),
+        F.coalesce(F.col("r_ylo"), F.lit(0).cast("bigint")).alias("y_lo"),
+    )
+    # A lower bound above the upper one leaves an empty range.
+    q = q.withColumn("p_lo", F.least("p_lo", "p_hi")).withColumn("y_lo", F.least("y_lo", "y_hi"))
+    group_cols = ["zip_key", "zip_any", "body_key", "body_any", "needle_key", "needle_any", "use_p", "use_y"]
+    wanted = q.select(*group_cols).distinct()
+
+    # Text: which needles each car text contains.
+    needles = q.where(~F.col("needle_any")).select(F.col("needle_key").alias("sub")).distinct()
+    longest = needles.agg(F.max(F.length("sub"))).first()[0] or 0
+    hays = cells.select("hay").distinct()
+    length = F.length("hay")
+    subs = hays.select(
+        "hay",
+        F.explode(
+            F.when(length > 0, F.flatten(F.transform(
+                F.sequence(F.lit(1), length),
+                lambda i: F.transform(
+                    F.sequence(F.lit(1), F.least(F.lit(max(longest, 1)), length - i + 1)),
+                    lambda n: F.substring(F.col("hay"), i, n),
+                ),
+            ))).otherwise(F.array().cast("array<string>"))
+        ).alias("sub"),
+    ).distinct()
+    matches = subs.join(needles, "sub").select("hay", F.col("sub").alias("needle_key"))
+
+    ranked_cells = rank_of(rank_of(cells, "p", price_ranks, "r_p"), "y", year_ranks, "r_y")
+    by_text = ranked_cells.join(matches, "hay").withColumn("needle_any", F.lit(False))
+    any_text = ranked_cells.withColumn("needle_key", F.lit(_ANY)).withColumn("needle_any", F.lit(True))
+    filed = by_text.unionByName(any_text)
+    filed = filed.select(
+        "*",
+        F.explode(
+            F.array(
+                F.struct(F.col("zip").alias("zip_key"), F.lit(False).alias("zip_any")),
+                F.struct(F.lit(_ANY).alias("zip_key"), F.lit(True).alias("zip_any")),
+            )
+        ).alias("_z"),
+    ).select(
+        "*",
+        F.explode(
+            F.array(
+                F.struct(F.col("body").alias("body_key"), F.lit(False).alias("body_any")),
+                F.struct(F.lit(_ANY).alias("body_key"), F.lit(True).alias("body_any")),
+            )
+        ).alias("_b"),
+    ).select(
+        F.col("_z.zip_key").alias("zip_key"),
+        F.col("_z.zip_any").alias("zip_any"),
+        F.col("_b.body_key").alias("body_key"),
+        F.col("_b.body_any").alias("body_any"),
+        "needle_key",
+        "needle_any",
+        "r_p",
+        "r_y",
+        "n",
+    )
+    # Keep only the groups some search asks about, for each way of bounding.
+    filed = filed.join(wanted, ["zip_key", "zip_any", "body_key", "body_any", "needle_key", "needle_any"])
+    totals = (
+        filed.select(
+            *group_cols,
+            "n",
+            "r_y",
+            F.explode(_point_blocks("r_p", lp, "use_p")).alias("_bp"),
+        )
+        .select("*", F.explode(_point_blocks("r_y", ly, "use_y")).alias("_by"))
+        .groupBy(*group_cols, F.col("_bp.k").alias("kp"), F.col("_bp.i").alias("ip"),
+                 F.col("_by.k").alias("ky"), F.col("_by.i").alias("iy"))
+        .agg(F.sum("n").alias("n"))
+    )
+    corners = F.array(
+        F.struct(F.lit(1).alias("sign"), F.col("p_hi").alias("xp"), F.col("y_hi").alias("xy")),
+        F.struct(F.lit(-1).alias("sign"), F.col("p_lo").alias("xp"), F.col("y_hi").alias("xy")),
+        F.struct(F.lit(-1).alias("sign"), F.col("p_hi").alias("xp"), F.col("y_lo").alias("xy")),
+        F.struct(F.lit(1).alias("sign"), F.col("p_lo").alias("xp"), F.col("y_lo").alias("xy")),
+    )
+    probes = (
+        q.select("search_seq", *group_cols, F.explode(corners).alias("_c"))
+        .select("search_seq", *group_cols, "_c.sign", "_c.xp", "_c.xy")
+        .select(
+            "search_seq", *group_cols, "sign", "xy",
+            F.explode(_dyadic_blocks("xp", lp, "use_p")).alias("_bp"),
+        )
+        .select(
+            "search_seq", *group_cols, "sign", "_bp",
+            F.explode(_dyadic_blocks("xy", ly, "use_y")).alias("_by"),
+        )
+        .select(
+            "search_seq", *group_cols, "sign",
+            F.col("_bp.k").alias("kp"), F.col("_bp.i").alias("ip"),
+            F.col("_by.k").alias("ky"), F.col("_by.i").alias("iy"),
+        )
+    )
+    found = (
+        probes.join(totals, [*group_cols, "kp", "ip", "ky", "iy"])
+        .groupBy("search_seq")
+        .agg(F.sum(F.col("sign") * F.col("n")).alias("matches"))
+    )
+    return (
+        searches.select("search_seq")
+        .join(found, "search_seq", "left")
+        .select("search_seq", F.coalesce("matches", F.lit(0)).cast("bigint").alias("matches"))
+    )

@@ -121,3 +121,11 @@ def search_listing_export(
     listing = inventory.available_vehicles(load_tables(spark, source), zip_code)
     found = search.search_vehicles(listing, **{**FEATURED_SEARCH, **params})
     return exports.vehicle_listing_export(found)
+
+
+def search_match_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Count the unsold cars each logged dashboard search finds."""
+    from lotwise.sources.tables import load_request_logs
+
+    listing = inventory.available_listing(load_tables(spark, source))
+    return search.search_match_counts(listing, load_request_logs(spark, source).search_requests)

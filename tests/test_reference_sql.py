@@ -30,6 +30,7 @@ JOBS = {
     "transaction_export": reports.transaction_export,
     "store_performance_export": reports.store_performance_export,
     "search_listing_export": reports.search_listing_export,
+    "search_match_counts": reports.search_match_counts,
     "load_tables": quality.load_tables_report,
     "load_request_batches": quality.load_request_batches,
     "check_required": quality.check_required,
