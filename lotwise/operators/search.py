@@ -9,9 +9,10 @@ or not a number is no bound; a NULL price or year reads as 0.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from decimal import Decimal, InvalidOperation
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _NUMBER = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
@@ -93,34 +94,45 @@ def search_vehicles(
 _ANY = ""
 
 
-_NO_BLOCKS = "CAST(array() AS array<struct<k:int,i:bigint>>)"
-_PLACEHOLDER = "array(named_struct('k', -1, 'i', CAST(0 AS bigint)))"
+# A dyadic block is encoded as one long: level * 2^40 + index (ranks stay
+# below 2^40); -1 stands for "the whole dimension".
+_LEVEL_SHIFT = 1 << 40
+
+
+def _block(k: int, i: Column) -> Column:
+    return (F.lit(k * _LEVEL_SHIFT).cast("bigint") + i.cast("bigint")).cast("bigint")
+
+
+def _no_blocks() -> Column:
+    return F.array().cast("array<bigint>")
+
+
+def _placeholder() -> Column:
+    return F.array(F.lit(-1).cast("bigint"))
 
 
 def _dyadic_blocks(x: str, levels: int, used: str) -> Column:
-    """The dyadic blocks that tile the rank prefix [0, x) as an array of
-    (level k, index i) structs: one block per set bit of ``x``. When the
-    dimension is not used by the search, the prefix is "everything" (one
-    placeholder block) for x > 0 and empty for x = 0."""
-    real = _NO_BLOCKS
-    if levels:
-        real = (
-            f"filter(transform(sequence(0, {levels - 1}), "
-            f"k -> named_struct('k', k, 'i', shiftright({x}, k) - 1)), "
-            f"b -> shiftright({x}, b.k) % 2 = 1)"
+    """The dyadic blocks that tile the rank prefix [0, x): one block per set
+    bit of ``x``. When the dimension is not used by the search, the prefix
+    is "everything" (the placeholder block) for x > 0 and empty for x = 0."""
+    xc = F.col(x)
+    real = F.array_compact(
+        F.array(
+            *[
+                F.when(F.shiftright(xc, k).bitwiseAND(F.lit(1)) == 1, _block(k, F.shiftright(xc, k) - 1))
+                for k in range(levels)
+            ]
         )
-    return F.expr(
-        f"CASE WHEN {used} THEN {real} WHEN {x} > 0 THEN {_PLACEHOLDER} ELSE {_NO_BLOCKS} END"
-    )
+    ) if levels else _no_blocks()
+    return F.when(F.col(used), real).when(xc > 0, _placeholder()).otherwise(_no_blocks())
 
 
 def _point_blocks(r: str, levels: int, used: str) -> Column:
     """The blocks containing rank ``r``, one per level (or the placeholder
     block when the dimension is not used)."""
-    real = _NO_BLOCKS
-    if levels:
-        real = f"transform(sequence(0, {levels - 1}), k -> named_struct('k', k, 'i', shiftright({r}, k)))"
-    return F.expr(f"CASE WHEN {used} THEN {real} ELSE {_PLACEHOLDER} END")
+    rc = F.col(r)
+    real = F.array(*[_block(k, F.shiftright(rc, k)) for k in range(levels)]) if levels else _no_blocks()
+    return F.when(F.col(used), real).otherwise(_placeholder())
 
 
 def _ranks(values: DataFrame) -> tuple[DataFrame, int]:
@@ -133,7 +145,9 @@ def _ranks(values: DataFrame) -> tuple[DataFrame, int]:
     return ranked, distinct.count()
 
 
-def search_match_counts(listing: DataFrame, searches: DataFrame) -> DataFrame:
+def search_match_counts(
+    listing: DataFrame, searches: DataFrame, stage: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """For every logged search, the number of listing cars it finds.
 
     No search is paired with every car. Cars are first folded into cells of
@@ -146,8 +160,10 @@ def search_match_counts(listing: DataFrame, searches: DataFrame) -> DataFrame:
     log2(ranks) x log2(ranks) dyadic block totals; cells are filed under
     their blocks and searches probe theirs, all with equi-joins and grouped
     sums, so the work is O((cars + searches) log^2) however broad the
-    searches are.
+    searches are. ``stage`` may materialise the small shared inputs (the
+    cells and the parsed searches), which several steps read.
     """
+    keep = stage or (lambda df: df)
     from lotwise.functions.numbers import search_bound
     from lotwise.functions.text import blank_to_null, is_blank, trim_space
 
@@ -162,6 +178,7 @@ def search_match_counts(listing: DataFrame, searches: DataFrame) -> DataFrame:
         .groupBy("zip", "body", "hay", "p", "y")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    cells = keep(cells)
     q = searches.select(
         "search_seq",
         blank_to_null(trim_space("zip_code")).alias("zip"),
@@ -172,6 +189,7 @@ def search_match_counts(listing: DataFrame, searches: DataFrame) -> DataFrame:
         search_bound("year_from").alias("ylo"),
         search_bound("year_to").alias("yhi"),
     )
+    q = keep(q)
 
     # Rank spaces shared by car values and search bounds.
     price_ranks, n_price = _ranks(
@@ -184,6 +202,7 @@ def search_match_counts(listing: DataFrame, searches: DataFrame) -> DataFrame:
         .unionByName(q.select(F.col("ylo").alias("v")))
         .unionByName(q.select(F.col("yhi").alias("v")))
     )
+    price_ranks, year_ranks = keep(price_ranks), keep(year_ranks)
     lp, ly = max(1, (n_price - 1).bit_length()) if n_price else 0, max(1, (n_year - 1).bit_length()) if n_year else 0
 
     def rank_of(df: DataFrame, col: str, ranks: DataFrame, out: str) -> DataFrame:
@@ -213,8 +232,25 @@ def search_match_counts(listing: DataFrame, searches: DataFrame) -> DataFrame:
     # A lower bound above the upper one leaves an empty range.
     q = q.withColumn("p_lo", F.least("p_lo", "p_hi")).withColumn("y_lo", F.least("y_lo", "y_hi"))
     group_cols = ["zip_key", "zip_any", "body_key", "body_any", "needle_key", "needle_any", "use_p", "use_y"]
-    wanted = q.select(*group_cols).distinct()
+    # Every (filters, bounding) combination some search uses gets a dense
+    # number, so the block sums below group on numbers only.
+    from lotwise.operators.ids import assign_ids
 
+    wanted = q.select(*group_cols).distinct().withColumn(
+        "_order", F.xxhash64(*group_cols)
+    )
+    wanted = keep(
+        assign_ids(
+            wanted.select(*group_cols, F.row_number().over(
+                Window.partitionBy("_order").orderBy(*group_cols)
+            ).alias("_tie"), "_order").select(
+                *group_cols, (F.col("_order").cast("decimal(38,0)") * 1024 + F.col("_tie")).alias("_key")
+            ),
+            "_key",
+            "gid",
+            0,
+        ).drop("_key")
+    )
     # Text: which needles each car text contains.
     needles = q.where(~F.col("needle_any")).select(F.col("needle_key").alias("sub")).distinct()
     longest = needles.agg(F.max(F.length("sub"))).first()[0] or 0
@@ -265,18 +301,22 @@ def search_match_counts(listing: DataFrame, searches: DataFrame) -> DataFrame:
         "r_y",
         "n",
     )
-    # Keep only the groups some search asks about, for each way of bounding.
-    filed = filed.join(wanted, ["zip_key", "zip_any", "body_key", "body_any", "needle_key", "needle_any"])
+    # Keep only the groups some search asks about, for each way of bounding,
+    # fold cells that now share a group, then file them under their blocks
+    # one dimension at a time, folding again after each step.
+    filed = keep(
+        filed.join(wanted, ["zip_key", "zip_any", "body_key", "body_any", "needle_key", "needle_any"])
+        .groupBy("gid", "use_p", "use_y", "r_p", "r_y")
+        .agg(F.sum("n").alias("n"))
+    )
+    by_price = (
+        filed.select("gid", "use_y", "r_y", "n", F.explode(_point_blocks("r_p", lp, "use_p")).alias("bp"))
+        .groupBy("gid", "use_y", "r_y", "bp")
+        .agg(F.sum("n").alias("n"))
+    )
     totals = (
-        filed.select(
-            *group_cols,
-            "n",
-            "r_y",
-            F.explode(_point_blocks("r_p", lp, "use_p")).alias("_bp"),
-        )
-        .select("*", F.explode(_point_blocks("r_y", ly, "use_y")).alias("_by"))
-        .groupBy(*group_cols, F.col("_bp.k").alias("kp"), F.col("_bp.i").alias("ip"),
-                 F.col("_by.k").alias("ky"), F.col("_by.i").alias("iy"))
+        by_price.select("gid", "bp", "n", F.explode(_point_blocks("r_y", ly, "use_y")).alias("by"))
+        .groupBy("gid", "bp", "by")
         .agg(F.sum("n").alias("n"))
     )
     corners = F.array(
@@ -286,24 +326,14 @@ def search_match_counts(listing: DataFrame, searches: DataFrame) -> DataFrame:
         F.struct(F.lit(1).alias("sign"), F.col("p_lo").alias("xp"), F.col("y_lo").alias("xy")),
     )
     probes = (
-        q.select("search_seq", *group_cols, F.explode(corners).alias("_c"))
-        .select("search_seq", *group_cols, "_c.sign", "_c.xp", "_c.xy")
-        .select(
-            "search_seq", *group_cols, "sign", "xy",
-            F.explode(_dyadic_blocks("xp", lp, "use_p")).alias("_bp"),
-        )
-        .select(
-            "search_seq", *group_cols, "sign", "_bp",
-            F.explode(_dyadic_blocks("xy", ly, "use_y")).alias("_by"),
-        )
-        .select(
-            "search_seq", *group_cols, "sign",
-            F.col("_bp.k").alias("kp"), F.col("_bp.i").alias("ip"),
-            F.col("_by.k").alias("ky"), F.col("_by.i").alias("iy"),
-        )
+        q.join(wanted, group_cols)
+        .select("search_seq", "gid", "use_p", "use_y", F.explode(corners).alias("_c"))
+        .select("search_seq", "gid", "use_p", "use_y", "_c.sign", "_c.xp", "_c.xy")
+        .select("search_seq", "gid", "use_y", "sign", "xy", F.explode(_dyadic_blocks("xp", lp, "use_p")).alias("bp"))
+        .select("search_seq", "gid", "sign", "bp", F.explode(_dyadic_blocks("xy", ly, "use_y")).alias("by"))
     )
     found = (
-        probes.join(totals, [*group_cols, "kp", "ip", "ky", "iy"])
+        probes.join(totals, ["gid", "bp", "by"])
         .groupBy("search_seq")
         .agg(F.sum(F.col("sign") * F.col("n")).alias("matches"))
     )

@@ -127,5 +127,10 @@ def search_match_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count the unsold cars each logged dashboard search finds."""
     from lotwise.sources.tables import load_request_logs
 
+    from lotwise.session import shared_root
+
+    shared_root(spark)
     listing = inventory.available_listing(load_tables(spark, source))
-    return search.search_match_counts(listing, load_request_logs(spark, source).search_requests)
+    return search.search_match_counts(
+        listing, load_request_logs(spark, source).search_requests, stage=lambda df: df.checkpoint()
+    )
