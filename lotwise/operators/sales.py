@@ -52,9 +52,12 @@ def monthly_sales_by_body_type(t: Tables, as_of: dt.date | str | None = None) ->
     after ``as_of`` included. The month is a date range, so the filter
     reaches the Parquet scan."""
     first, nxt = month_bounds(as_of or dt.date.today())
-    sales = distinct_sales(t.purchases, "vehicle_id", "purchase_date").where(
+    # Copies of a trans_id are exact, so filtering before de-duplication is
+    # the same and lets the date range reach the Parquet scan.
+    in_month = t.purchases.where(
         (F.col("purchase_date") >= F.lit(first)) & (F.col("purchase_date") < F.lit(nxt))
     )
+    sales = distinct_sales(in_month, "vehicle_id", "purchase_date")
     counts = (
         sales.join(t.vehicles.select("vehicle_id", "store_id", "body_style"), "vehicle_id")
         .select("store_id", canonical_body_style().alias("body_style"))
@@ -67,9 +70,7 @@ def monthly_sales_by_body_type(t: Tables, as_of: dt.date | str | None = None) ->
 
 
 def _dated_sales(t: Tables) -> DataFrame:
-    return distinct_sales(t.purchases, "vehicle_id", "purchase_date").where(
-        F.col("purchase_date").isNotNull()
-    )
+    return distinct_sales(t.purchases.where(F.col("purchase_date").isNotNull()), "vehicle_id", "purchase_date")
 
 
 def store_month_sales_counts(t: Tables) -> DataFrame:
