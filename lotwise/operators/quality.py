@@ -57,91 +57,103 @@ def empty_violations(spark) -> DataFrame:
     return spark.createDataFrame([], VIOLATION_SCHEMA)
 
 
-def _explode_rules(df: DataFrame, table: str, rule: str, checks: list[tuple[str, Column]]) -> DataFrame:
-    """One row per (row, failing column) for one table and rule."""
-    failing = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
-    return (
-        df.select(table_row_key(table).alias("row_key"), failing.alias("_cols"))
-        .where(F.size("_cols") > 0)
-        .select(
-            F.lit(table).alias("table_name"),
-            "row_key",
-            F.lit(rule).alias("rule"),
-            F.explode("_cols").alias("column_name"),
+def _explode_rules(df: DataFrame, table: str, checks: list[tuple[str, str, Column]]) -> DataFrame:
+    """One row per (row, failed rule, column) for one table, from a single
+    scan: every check is one element of an array that is then exploded."""
+    failing = F.array_compact(
+        F.array(
+            *[
+                F.when(
+                    F.coalesce(cond, F.lit(False)),
+                    F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name")),
+                )
+                for rule, col, cond in checks
+            ]
         )
     )
+    return (
+        df.select(table_row_key(table).alias("row_key"), failing.alias("_f"))
+        .where(F.size("_f") > 0)
+        .select(F.lit(table).alias("table_name"), "row_key", F.explode("_f").alias("_v"))
+        .select("table_name", "row_key", "_v.rule", "_v.column_name")
+    )
+
+
+def enum_violation(c: str, values: tuple[str, ...]) -> Column:
+    """A non-NULL value matching no declared value ignoring case and accents."""
+    return F.col(c).isNotNull() & ~folded(c).isin(list(values))
 
 
-def _per_table(t: Tables, rule: str, checks_for) -> DataFrame:
+def range_violation(rule: RangeRule) -> Column:
+    """The rule is broken; NULL passes."""
+    c = F.col(rule.column)
+    ok = F.lit(True)
+    if rule.low is not None:
+        ok = ok & ((c > F.lit(rule.low)) if rule.low_exclusive else (c >= F.lit(rule.low)))
+    if rule.high is not None:
+        ok = ok & (c <= F.lit(rule.high))
+    return ~F.coalesce(ok, F.lit(True))
+
+
+ROW_RULES = ("required", "too_long", "enum", "range", "weak_password")
+
+
+def _row_checks(table: str, rules: tuple[str, ...], case_sensitive: bool) -> list[tuple[str, str, Column]]:
+    """The declared rules that one row can break on its own."""
+    checks: list[tuple[str, str, Column]] = []
+    if "required" in rules:
+        checks += [("required", c, F.col(c).isNull()) for c in REQUIRED.get(table, ())]
+    if "too_long" in rules:
+        checks += [("too_long", c, F.char_length(c) > F.lit(n)) for c, n in MAX_LENGTH.get(table, {}).items()]
+    if "enum" in rules:
+        checks += [("enum", c, enum_violation(c, v)) for c, v in ENUMS.get(table, {}).items()]
+    if "range" in rules:
+        checks += [("range", r.column, range_violation(r)) for r in RANGES.get(table, ())]
+    if "weak_password" in rules and table == "user_accounts":
+        checks.append(
+            ("weak_password", "password", F.col("password").isNotNull() & ~password_ok("password", case_sensitive))
+        )
+    return checks
+
+
+def row_rule_violations(t: Tables, rules: tuple[str, ...] = ROW_RULES, case_sensitive: bool = True) -> DataFrame:
+    """Violations of the rules a row can break on its own, scanning each
+    table once for all of them."""
     parts = []
     for table, df in t.items():
-        checks = checks_for(table)
+        checks = _row_checks(table, rules, case_sensitive)
         if checks:
-            parts.append(_explode_rules(df, table, rule, checks))
+            parts.append(_explode_rules(df, table, checks))
+    if not parts:
+        return empty_violations(t.stores.sparkSession)
     return union_all(parts).distinct()
 
 
 def check_required(t: Tables) -> DataFrame:
     """NULLs in columns declared NOT NULL ('' passes)."""
-    return _per_table(
-        t, "required", lambda table: [(c, F.col(c).isNull()) for c in REQUIRED.get(table, ())]
-    )
+    return row_rule_violations(t, ("required",))
 
 
 def check_types(t: Tables) -> DataFrame:
     """Text longer than its declared length, in characters."""
-    return _per_table(
-        t,
-        "too_long",
-        lambda table: [
-            (c, F.char_length(c) > F.lit(n)) for c, n in MAX_LENGTH.get(table, {}).items()
-        ],
-    )
-
-
-def enum_violation(c: str, values: tuple[str, ...]) -> Column:
-    """A non-NULL value matching no declared value ignoring case and accents."""
-    return F.col(c).isNotNull() & ~folded(c).isin(list(values))
+    return row_rule_violations(t, ("too_long",))
 
 
 def check_enums(t: Tables) -> DataFrame:
     """Values outside the declared role, condition, body, fuel, drivetrain
     and transmission lists."""
-    return _per_table(
-        t,
-        "enum",
-        lambda table: [(c, enum_violation(c, vals)) for c, vals in ENUMS.get(table, {}).items()],
-    )
-
-
-def range_violation(rule: RangeRule) -> Column:
-    """The rule is broken; NULL passes."""
-    c = F.col(rule.column)
-    ok = F.lit(True)
-    if rule.low is not None:
-        ok = ok & ((c > F.lit(rule.low)) if rule.low_exclusive else (c >= F.lit(rule.low)))
-    if rule.high is not None:
-        ok = ok & (c <= F.lit(rule.high))
-    return ~F.coalesce(ok, F.lit(True))
+    return row_rule_violations(t, ("enum",))
 
 
 def check_ranges(t: Tables) -> DataFrame:
     """Years, mileage, prices, seats and sale prices outside their ranges."""
-    return _per_table(
-        t, "range", lambda table: [(r.column, range_violation(r)) for r in RANGES.get(table, ())]
-    )
+    return row_rule_violations(t, ("range",))
 
 
 def check_password_policy(t: Tables, case_sensitive: bool = True) -> DataFrame:
     """Accounts whose stored password breaks the policy; NULL passwords are
     left to check_required."""
-    users = t.user_accounts
-    return _explode_rules(
-        users.where(F.col("password").isNotNull()),
-        "user_accounts",
-        "weak_password",
-        [("password", ~password_ok("password", case_sensitive))],
-    ).distinct()
+    return row_rule_violations(t, ("weak_password",), case_sensitive)
 
 
 def _key_value(df: DataFrame, c: str) -> Column:
@@ -207,18 +219,9 @@ def check_foreign_keys(t: Tables) -> DataFrame:
 
 
 def data_quality_audit(t: Tables) -> DataFrame:
-    """All checks in one violation list, each row once."""
-    return union_all(
-        [
-            check_required(t),
-            check_types(t),
-            check_enums(t),
-            check_ranges(t),
-            check_password_policy(t, case_sensitive=True),
-            check_unique_keys(t),
-            check_foreign_keys(t),
-        ]
-    ).distinct()
+    """All checks in one violation list, each row once: the row-local rules
+    in one scan per table, then the key and reference checks."""
+    return union_all([row_rule_violations(t), check_unique_keys(t), check_foreign_keys(t)]).distinct()
 
 
 def check_manager_store_links(t: Tables) -> DataFrame:
