@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.text import address_line, declared_spelling, folded, full_name
+from lotwise.operators.joins import salted_join
 from lotwise.model import BODY_STYLES, VEHICLE_ENUMS
 from lotwise.sources.tables import Tables
 
@@ -122,7 +123,8 @@ def available_listing(t: Tables, zip_code: str | None = None) -> DataFrame:
     locations = store_locations(t)
     if zip_code is not None and zip_code.strip():
         locations = locations.where(F.col("store_zip") == F.lit(zip_code.strip()))
-    return available_cars(t).drop("created_stamp").join(locations, "store_id").select(*LISTING_COLUMNS)
+    cars = available_cars(t).drop("created_stamp")
+    return salted_join(cars, locations, "store_id", "vehicle_id").select(*LISTING_COLUMNS)
 
 
 def available_vehicles(t: Tables, zip_code: str | None = None) -> DataFrame:
@@ -138,7 +140,7 @@ def admin_vehicle_list(t: Tables) -> DataFrame:
         "vehicle_id", "brand", "model", "year", "price", "body_style", "fuel_type", "store_id"
     )
     return listing_order(
-        cars.join(stores, "store_id").select(
+        salted_join(cars, stores, "store_id", "vehicle_id").select(
             "vehicle_id", "brand", "model", "year", "price", "body_style", "fuel_type", "store_name"
         )
     )

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from lotwise.functions.passwords import password_ok
 from lotwise.functions.text import folded, row_key
+from lotwise.operators.joins import salted_join
 from lotwise.model import (
     ENUMS,
     FOREIGN_KEYS,
@@ -204,10 +205,11 @@ def check_foreign_keys(t: Tables) -> DataFrame:
         child_key = folded(fk.column) if text else F.col(fk.column)
         parent_key = folded(fk.parent_column) if text else F.col(fk.parent_column)
         keys = parent.select(parent_key.alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
+        children = child.where(F.col(fk.column).isNotNull()).select(
+            table_row_key(fk.table).alias("row_key"), child_key.alias("_ref")
+        )
         parts.append(
-            child.where(F.col(fk.column).isNotNull())
-            .select(table_row_key(fk.table).alias("row_key"), child_key.alias("_ref"))
-            .join(keys, "_ref", "left_anti")
+            salted_join(children, keys, "_ref", "row_key", "left_anti")
             .select(
                 F.lit(fk.table).alias("table_name"),
                 "row_key",

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions.text import full_name
+from lotwise.operators.joins import salted_join
 from lotwise.operators.inventory import PROFILE_COLUMNS, canonical_body_style, store_profile
 from lotwise.sources.tables import Tables
 
@@ -43,7 +44,7 @@ def month_bounds(as_of: dt.date | str) -> tuple[dt.date, dt.date]:
 def sales_with_store(t: Tables, sales: DataFrame, *vehicle_columns: str) -> DataFrame:
     """Sales joined to their car and the car's existing store."""
     cars = t.vehicles.select("vehicle_id", "store_id", *vehicle_columns)
-    return sales.join(cars, "vehicle_id").join(t.stores.select("store_id"), "store_id", "left_semi")
+    return salted_join(sales.join(cars, "vehicle_id"), t.stores.select("store_id"), "store_id", "trans_id", "left_semi")
 
 
 def monthly_sales_by_body_type(t: Tables, as_of: dt.date | str | None = None) -> DataFrame:
@@ -120,12 +121,8 @@ def sale_details(t: Tables) -> DataFrame:
     )
     cars = t.vehicles.select("vehicle_id", "brand", "model", "year", "body_style", "store_id")
     stores = t.stores.select("store_id", "store_name")
-    return (
-        sales.join(buyers, "buyer_id")
-        .join(cars, "vehicle_id")
-        .join(stores, "store_id")
-        .select("store_id", *RECENT_COLUMNS)
-    )
+    with_car = sales.join(buyers, "buyer_id").join(cars, "vehicle_id")
+    return salted_join(with_car, stores, "store_id", "trans_id").select("store_id", *RECENT_COLUMNS)
 
 
 def newest_first() -> list[Column]:
