@@ -246,11 +246,10 @@ def check_manager_store_links(t: Tables) -> DataFrame:
     )
 
 
-def split_quarantine(t: Tables, audit: DataFrame | None = None) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """Per table, (clean rows, quarantined rows with their rules).
-
-    Exact repeated rows are kept once. A row is quarantined when the audit
-    names its key with a rule other than duplicate_key.
+def mark_quarantine(t: Tables, audit: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Per table, its distinct rows with ``rules``: the sorted
+    'rule:column' list of the audit's findings for the row's key (rules
+    other than duplicate_key), NULL for a clean row.
     """
     audit = data_quality_audit(t) if audit is None else audit
     bad = audit.where(F.col("rule").isin(list(QUARANTINE_RULES)))
@@ -262,8 +261,15 @@ def split_quarantine(t: Tables, audit: DataFrame | None = None) -> dict[str, tup
             .groupBy("row_key")
             .agg(F.array_sort(F.collect_set(F.concat_ws(":", "rule", "column_name"))).alias("rules"))
         )
-        marked = rows.join(flagged, rows["_row_key"].eqNullSafe(flagged["row_key"]), "left")
-        clean = marked.where(F.col("rules").isNull()).drop("_row_key", "row_key", "rules")
-        quarantined = marked.where(F.col("rules").isNotNull()).drop("_row_key", "row_key")
-        out[table] = (clean, quarantined)
+        out[table] = rows.join(flagged, rows["_row_key"].eqNullSafe(flagged["row_key"]), "left").drop(
+            "_row_key", "row_key"
+        )
     return out
+
+
+def split_quarantine(t: Tables, audit: DataFrame | None = None) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """Per table, (clean rows, quarantined rows with their rules)."""
+    return {
+        table: (marked.where(F.col("rules").isNull()).drop("rules"), marked.where(F.col("rules").isNotNull()))
+        for table, marked in mark_quarantine(t, audit).items()
+    }
