@@ -65,10 +65,10 @@ _OUTCOME_SCHEMA = T.StructType(
 def stream_purchase_ingest(
     spark: SparkSession, source: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Validate the sales feed as it arrives. Each micro-batch drops rows
-    whose trans_id already has an outcome, runs the batch validation, and
-    turns an insert of a car that an earlier micro-batch sold into
-    already_sold. The ledger holds every outcome with its purchases
+    """Validate the sales feed as it arrives. Streaming de-duplication on
+    trans_id drops exact copies across micro-batches; each micro-batch runs
+    the batch validation and turns an insert of a car that an earlier
+    micro-batch sold into already_sold. The ledger holds every outcome with its purchases
     columns; its inserted rows are the sales table."""
     out = _out(spark, out_dir, "stream_purchase_ingest")
     t = load_tables(spark, source)
@@ -78,8 +78,7 @@ def stream_purchase_ingest(
         if ledger.has(batch_id):
             return
         seen = ledger.read()
-        fresh = batch.dropDuplicates(["trans_id"]).join(seen.select("trans_id"), "trans_id", "left_anti")
-        result = changes.ingest_purchases(fresh, t.user_accounts, t.vehicles)
+        result = changes.ingest_purchases(batch, t.user_accounts, t.vehicles)
         rows = result.sales.withColumn("status", F.lit("inserted")).unionByName(result.rejected)
         claimed = (
             seen.where(F.col("status") == "inserted").select("vehicle_id").distinct().withColumn("_claimed", F.lit(True))
@@ -90,8 +89,10 @@ def stream_purchase_ingest(
         )
         ledger.write(batch_id, rows)
 
+    # Exact copies are dropped by the stream's own de-duplication state, so
+    # a copy arriving in a later micro-batch never reaches the handler.
     feed = read_stream(spark, source, "purchases", TABLE_SCHEMAS["purchases"], max_files_per_trigger)
-    run_until_caught_up(_start(feed, out, handle))
+    run_until_caught_up(_start(feed.dropDuplicates(["trans_id"]), out, handle))
     return ledger.read().select("trans_id", "vehicle_id", "status")
 
 
