@@ -64,6 +64,25 @@ def _conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def apply_defaults(df: DataFrame, table: str, now: dt.datetime | None = None) -> DataFrame:
+    """Shape new rows as rows of ``table``: columns the rows do not carry
+    become typed NULLs, ``created_stamp`` is filled with ``now`` (default:
+    the current time) where missing, and columns come in table order."""
+    schema = TABLE_SCHEMAS[table]
+    cols = []
+    for f in schema.fields:
+        if f.name in df.columns:
+            c = F.col(f.name)
+            if f.name == "created_stamp":
+                c = F.coalesce(c.cast(f.dataType), _now(now))
+            cols.append(c.cast(f.dataType).alias(f.name))
+        elif f.name == "created_stamp":
+            cols.append(_now(now).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
 # --------------------------------------------------------------------------
 # Accounts
 
@@ -188,16 +207,15 @@ def register_buyers(
         assign_ids(staged.where(F.col("status") == "inserted"), "request_seq", "user_id", next_id(users, "user_id")),
         stage,
     )
-    new_accounts = _conform(
+    new_accounts = apply_defaults(
         inserted.select(
             "user_id", "first_name", "last_name",
             F.lit(NEW_BUYER_PHONE).alias("phone"), "email", "password",
             F.lit(NEW_BUYER_ADDRESS_ID).cast("bigint").alias("address_id"),
             F.lit(NEW_BUYER_ROLE).alias("user_role"),
-            F.lit(None).cast("bigint").alias("store_id"),
-            _now(now).alias("created_stamp"),
         ),
         "user_accounts",
+        now,
     )
     outcomes = staged.select("request_seq", "status").join(
         inserted.select("request_seq", "user_id"), "request_seq", "left"
@@ -354,7 +372,7 @@ def add_vehicles(
         next_id(vehicles, "vehicle_id"),
     )
     inserted = _staged(inserted, stage)
-    new_vehicles = _conform(
+    new_vehicles = apply_defaults(
         inserted.select(
             "vehicle_id", "brand", "model",
             F.col("_year_v").alias("year"), F.col("_mileage_v").alias("mileage"),
@@ -365,9 +383,9 @@ def add_vehicles(
             *[declared_spelling(c, v).alias(c) for c, v in VEHICLE_ENUMS.items()],
             F.col("_mpg_v").alias("mpg"), F.col("_range_miles_v").alias("range_miles"),
             F.col("_store_v").alias("store_id"),
-            _now(now).alias("created_stamp"),
         ),
         "vehicles",
+        now,
     )
     outcomes = staged.select("submission_seq", "status").join(
         inserted.select("submission_seq", "vehicle_id"), "submission_seq", "left"
@@ -519,33 +537,54 @@ class AssignedStores:
     outcomes: DataFrame
 
 
-def assign_user_stores(users: DataFrame, stores: DataFrame) -> AssignedStores:
-    """Set each store manager's store_id from the stores table, as a keyed
-    update; when one user manages several stores the highest store_id
-    wins."""
-    batch = stores.select("store_id", F.col("manager_id").alias("user_id"))
+def update_user_stores(users: DataFrame, stores: DataFrame, batch: DataFrame, seq_col: str = "_seq") -> AssignedStores:
+    """Keyed update of user_accounts.store_id from a batch of
+    (user_id, store_id) rows; the last valid row per user (by ``seq_col``)
+    wins.
+
+    Status per batch row: not_found (no such user), invalid (a non-NULL
+    store_id that names no store), updated. Outcomes carry the user's
+    store_id before the update and the winning one.
+    """
     current = users.groupBy("user_id").agg(
         F.min("store_id").alias("previous_store_id"), F.lit(True).alias("_found")
     )
+    known = _flag(stores, "store_id", "_store_ok")
+    staged = (
+        batch.select(seq_col, "user_id", "store_id")
+        .join(current, "user_id", "left")
+        .join(known, "store_id", "left")
+        .withColumn(
+            "status",
+            F.when(F.col("_found").isNull(), F.lit("not_found"))
+            .when(F.col("store_id").isNotNull() & F.col("_store_ok").isNull(), F.lit("invalid"))
+            .otherwise(F.lit("updated")),
+        )
+    )
     winners = (
-        batch.join(current.select("user_id"), "user_id", "left_semi")
+        staged.where(F.col("status") == "updated")
         .groupBy("user_id")
-        .agg(F.max("store_id").alias("new_store_id"))
-    )
-    outcomes = (
-        batch.join(current, "user_id", "left")
-        .join(winners, "user_id", "left")
-        .select(
-            "store_id",
-            "user_id",
-            F.when(F.col("_found").isNull(), F.lit("not_found")).otherwise(F.lit("updated")).alias("status"),
-            "previous_store_id",
-            "new_store_id",
-        )
+        .agg(F.max_by("store_id", seq_col).alias("new_store_id"), F.lit(True).alias("_won"))
+    )
+    outcomes = staged.join(winners.drop("_won"), "user_id", "left").select(
+        seq_col, "user_id", "store_id", "status", "previous_store_id",
+        F.when(F.col("status") == "not_found", F.lit(None).cast("bigint")).otherwise(F.col("new_store_id")).alias(
+            "new_store_id"
+        ),
     )
     updated = (
         users.join(winners, "user_id", "left")
-        .withColumn("store_id", F.coalesce("new_store_id", "store_id"))
+        .withColumn("store_id", F.when(F.col("_won"), F.col("new_store_id")).otherwise(F.col("store_id")))
         .select(*users.columns)
     )
     return AssignedStores(updated, outcomes)
+
+
+def assign_user_stores(users: DataFrame, stores: DataFrame) -> AssignedStores:
+    """Close the manager-store cycle: the update batch is one row per store,
+    (manager_id, store_id) in store_id order, so when one user manages
+    several stores the highest store_id wins."""
+    batch = stores.select(F.col("store_id").alias("_seq"), F.col("manager_id").alias("user_id"), "store_id")
+    result = update_user_stores(users, stores, batch)
+    outcomes = result.outcomes.select("store_id", "user_id", "status", "previous_store_id", "new_store_id")
+    return AssignedStores(result.user_accounts, outcomes)

@@ -288,3 +288,25 @@ def test_add_vehicles_matches_row_by_row_rules(spark, sf001):
     screened = {r.submission_seq for r in changes.screen_vehicle_submissions(subs, t.stores).collect()}
     assert screened == {s for s, status in got.items() if status != "inserted"}
     assert math.isclose(len(inserted), sum(1 for v in expected.values() if v == "inserted"))
+
+
+def test_keyed_store_update_last_valid_row_wins(spark):
+    world = store_world(apartments=(None, None))
+    t = make_tables(spark, **world)
+    batch = spark.createDataFrame(
+        [(1, 10, 1), (2, 10, 99), (3, 10, 2), (4, 77, 1), (5, 2, None)], "_seq long, user_id long, store_id long"
+    )
+    result = changes.update_user_stores(t.user_accounts, t.stores, batch)
+    got = {r._seq: (r.status, r.new_store_id) for r in result.outcomes.collect()}
+    assert got == {1: ("updated", 2), 2: ("invalid", 2), 3: ("updated", 2), 4: ("not_found", None), 5: ("updated", None)}
+    users = {r.user_id: r.store_id for r in result.user_accounts.collect()}
+    assert users[10] == 2 and users[2] is None and users[1] == 1
+
+
+def test_apply_defaults_fills_missing_columns(spark):
+    df = spark.createDataFrame([(5, "Sunroof")], "feature_id long, feature_name string")
+    now = dt.datetime(2026, 2, 3, 4, 5, 6)
+    row = changes.apply_defaults(df, "vehicle_features", now).collect()[0]
+    assert tuple(row) == (5, "Sunroof", now)
+    cars = changes.apply_defaults(spark.createDataFrame([(1,)], "vehicle_id long"), "vehicles", now)
+    assert cars.columns[-1] == "created_stamp" and cars.collect()[0].brand is None
