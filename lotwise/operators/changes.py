@@ -464,13 +464,18 @@ class IngestedSales:
 
 
 def ingest_purchases(
-    purchases: DataFrame, users: DataFrame, vehicles: DataFrame, stage: Stage = None
+    purchases: DataFrame,
+    users: DataFrame,
+    vehicles: DataFrame,
+    stage: Stage = None,
+    sold: DataFrame | None = None,
 ) -> IngestedSales:
     """Validate the raw sales feed in trans_id order; sell each car once.
 
     Exact copies are one row. Status: invalid (NULL or non-positive price,
     NULL date, unknown buyer or car), already_sold (a lower trans_id for the
-    same car was inserted), inserted. Rejected rows do not claim the car.
+    same car was inserted, or the car is in the existing sales table
+    ``sold``), inserted. Rejected rows do not claim the car.
     """
     rows = purchases.dropDuplicates(["trans_id"])
     staged = rows.join(_flag(users, "buyer_id", "_buyer", "user_id"), "buyer_id", "left").join(
@@ -484,11 +489,16 @@ def ingest_purchases(
         | F.col("_car").isNull()
     )
     staged = staged.withColumn("_invalid", invalid)
+    if sold is not None:
+        staged = staged.join(_flag(sold, "vehicle_id", "_claimed"), "vehicle_id", "left")
+    else:
+        staged = staged.withColumn("_claimed", F.lit(None).cast("boolean"))
     first_ok = staged.where(~F.col("_invalid")).groupBy("vehicle_id").agg(F.min("trans_id").alias("_first"))
     staged = _staged(
         staged.join(first_ok, "vehicle_id", "left").withColumn(
             "status",
             F.when(F.col("_invalid"), F.lit("invalid"))
+            .when(F.col("_claimed"), F.lit("already_sold"))
             .when(F.col("_first") < F.col("trans_id"), F.lit("already_sold"))
             .otherwise(F.lit("inserted")),
         ),

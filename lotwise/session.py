@@ -58,10 +58,12 @@ def shared_root(spark: SparkSession) -> str:
     In local mode, where the machine is the whole cluster, an unset value is
     replaced by a fresh temporary folder; on a cluster it must be set.
     """
+    ctx_dir = spark.sparkContext.getCheckpointDir()
     root = _conf(spark, CHECKPOINT_CONF)
     if root:
+        if not ctx_dir:
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
-    ctx_dir = spark.sparkContext.getCheckpointDir()
     if ctx_dir:
         return ctx_dir.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from lotwise.model import REQUEST_SCHEMAS, TABLE_SCHEMAS
 from lotwise.operators import changes, inventory
 from lotwise.operators.inventory import PROFILE_COLUMNS, canonical_body_style, store_profile
-from lotwise.session import new_run_dir
+from lotwise.session import new_run_dir, shared_root
 from lotwise.sources.sinks import write_table
 from lotwise.sources.tables import load_tables, load_request_logs
 from lotwise.streaming.common import (
@@ -43,6 +43,13 @@ def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return out_dir or new_run_dir(spark, job)
 
 
+def _stage(spark: SparkSession):
+    """Cut lineage inside a micro-batch with a reliable checkpoint, so the
+    outputs written from one batch do not recompute it."""
+    shared_root(spark)
+    return lambda df: df.checkpoint(eager=True)
+
+
 def _start(stream: DataFrame, out: str, handler, mode: str = "append"):
     return (
         stream.writeStream.outputMode(mode)
@@ -77,17 +84,9 @@ def stream_purchase_ingest(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if ledger.has(batch_id):
             return
-        seen = ledger.read()
-        result = changes.ingest_purchases(batch, t.user_accounts, t.vehicles)
-        rows = result.sales.withColumn("status", F.lit("inserted")).unionByName(result.rejected)
-        claimed = (
-            seen.where(F.col("status") == "inserted").select("vehicle_id").distinct().withColumn("_claimed", F.lit(True))
-        )
-        rows = rows.join(claimed, "vehicle_id", "left").withColumn(
-            "status",
-            F.when((F.col("status") == "inserted") & F.col("_claimed"), F.lit("already_sold")).otherwise(F.col("status")),
-        )
-        ledger.write(batch_id, rows)
+        sold = ledger.read().where(F.col("status") == "inserted").select("vehicle_id")
+        result = changes.ingest_purchases(batch, t.user_accounts, t.vehicles, _stage(spark), sold)
+        ledger.write(batch_id, result.sales.withColumn("status", F.lit("inserted")).unionByName(result.rejected))
 
     # Exact copies are dropped by the stream's own de-duplication state, so
     # a copy arriving in a later micro-batch never reaches the handler.
@@ -290,7 +289,7 @@ def stream_register_buyers(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if outcomes.has(batch_id):
             return
-        result = changes.register_buyers(start.unionByName(accounts.read()), batch, now)
+        result = changes.register_buyers(start.unionByName(accounts.read()), batch, now, _stage(spark))
         accounts.write(batch_id, result.new_accounts)
         outcomes.write(batch_id, result.outcomes)
 
@@ -325,7 +324,7 @@ def stream_add_vehicles(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if outcomes.has(batch_id):
             return
-        result = changes.add_vehicles(t.vehicles.unionByName(new_cars.read()), t.stores, batch, now)
+        result = changes.add_vehicles(t.vehicles.unionByName(new_cars.read()), t.stores, batch, now, _stage(spark))
         new_cars.write(batch_id, result.new_vehicles)
         outcomes.write(batch_id, result.outcomes)
 
@@ -367,6 +366,7 @@ def stream_delete_unsold_vehicles(
             t.purchases,
             t.vehicle_feature_map.join(gone, "vehicle_id", "left_anti"),
             batch,
+            _stage(spark),
         )
         outcomes.write(batch_id, result.outcomes)
 
