@@ -35,6 +35,9 @@ from lotwise.sources.tables import Tables
 VIOLATION_COLUMNS = ("table_name", "row_key", "rule", "column_name")
 VIOLATION_SCHEMA = "table_name string, row_key string, rule string, column_name string"
 
+# Parent tables small enough to copy once per salt in reference checks.
+SALTED_PARENTS = ("stores", "zip_codes", "vehicle_features")
+
 # Rules that make a row unfit to load; a shared key alone does not.
 QUARANTINE_RULES = ("required", "too_long", "enum", "range", "weak_password", "orphan")
 
@@ -208,8 +211,15 @@ def check_foreign_keys(t: Tables) -> DataFrame:
         children = child.where(F.col(fk.column).isNotNull()).select(
             table_row_key(fk.table).alias("row_key"), child_key.alias("_ref")
         )
+        # Small parents (stores, ZIPs, features) are salted so a hot key is
+        # spread over tasks; large parents rely on adaptive skew splitting,
+        # as copying them per salt would cost more than it saves.
+        if fk.parent in SALTED_PARENTS:
+            orphans = salted_join(children, keys, "_ref", "row_key", "left_anti")
+        else:
+            orphans = children.join(keys, "_ref", "left_anti")
         parts.append(
-            salted_join(children, keys, "_ref", "row_key", "left_anti")
+            orphans
             .select(
                 F.lit(fk.table).alias("table_name"),
                 "row_key",
