@@ -203,7 +203,9 @@ def search_match_counts(
         .unionByName(q.select(F.col("yhi").alias("v")))
     )
     price_ranks, year_ranks = keep(price_ranks), keep(year_ranks)
-    lp, ly = max(1, (n_price - 1).bit_length()) if n_price else 0, max(1, (n_year - 1).bit_length()) if n_year else 0
+    # Prefix lengths run up to the rank count itself, so the levels must
+    # cover its highest bit.
+    lp, ly = max(1, n_price.bit_length()), max(1, n_year.bit_length())
 
     def rank_of(df: DataFrame, col: str, ranks: DataFrame, out: str) -> DataFrame:
         return df.join(ranks.select(F.col("v").alias(col), F.col("r").alias(out)), col, "left")
