@@ -57,3 +57,13 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str, fmt: str = "pa
     the plan that made it."""
     write_table(df, path, fmt)
     return spark.read.schema(df.schema).format(fmt).load(path)
+
+
+def write_result(df: DataFrame, path: str, format: str = "json") -> None:
+    """Write a result to a new folder: JSON records for reports (NULL
+    fields kept, secrets refused), or any table format such as Parquet for
+    changed tables."""
+    if format == "json":
+        write_report(df, path)
+    else:
+        write_table(df, path, format)
