@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lotwise.operators import inventory, sales
 from lotwise.plans.reports import REPORT_DAY
 from lotwise.session import new_run_dir
-from lotwise.sources.sinks import read_report, write_report
+from lotwise.sources.sinks import write_report
 from lotwise.sources.tables import load_tables, row_counts
 from lotwise.sources.views import register_views as _register
 
@@ -57,5 +57,5 @@ def refresh_dashboard(
     for name, df in dashboard_results(spark, source, as_of).items():
         path = f"{out}/{name}"
         write_report(df, path)
-        frames.append((name, read_report(spark, path, df.schema)))
+        frames.append((name, spark.read.schema(df.schema).json(path)))
     return row_counts(frames, name_col="report_name").withColumnRenamed("row_count", "rows_written")
