@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotwise.operators import changes, quality
 from lotwise.session import new_run_dir
-from lotwise.sources.sinks import write_and_read, write_table
+from lotwise.sources.sinks import write_and_read
 from lotwise.sources.tables import load_request_logs, load_tables, row_counts
 
 
