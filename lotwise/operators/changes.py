@@ -598,3 +598,14 @@ def assign_user_stores(users: DataFrame, stores: DataFrame) -> AssignedStores:
     result = update_user_stores(users, stores, batch)
     outcomes = result.outcomes.select("store_id", "user_id", "status", "previous_store_id", "new_store_id")
     return AssignedStores(result.user_accounts, outcomes)
+
+
+def append_sales(
+    sales: DataFrame, users: DataFrame, vehicles: DataFrame, batch: DataFrame, stage: Stage = None
+) -> IngestedSales:
+    """Append a batch of new sales rows to an existing sales table: the
+    batch is validated like the raw feed, and a car already in ``sales`` is
+    already_sold. The returned ``sales`` is the old table plus the
+    accepted rows."""
+    result = ingest_purchases(batch, users, vehicles, stage, sold=sales)
+    return IngestedSales(sales.unionByName(result.sales), result.outcomes, result.rejected)

@@ -310,3 +310,12 @@ def test_apply_defaults_fills_missing_columns(spark):
     assert tuple(row) == (5, "Sunroof", now)
     cars = changes.apply_defaults(spark.createDataFrame([(1,)], "vehicle_id long"), "vehicles", now)
     assert cars.columns[-1] == "created_stamp" and cars.collect()[0].brand is None
+
+
+def test_append_sales_respects_existing_sales(spark):
+    world = store_world()
+    t = make_tables(spark, vehicles=[car(1), car(2)], purchases=[sale(1, 1)], **world)
+    batch = make_tables(spark, purchases=[sale(5, 1), sale(6, 2), sale(7, 2)]).purchases
+    result = changes.append_sales(t.purchases, t.user_accounts, t.vehicles, batch)
+    assert outcome(result.outcomes, "trans_id") == {5: "already_sold", 6: "inserted", 7: "already_sold"}
+    assert sorted(r.trans_id for r in result.sales.collect()) == [1, 6]
