@@ -234,24 +234,14 @@ def search_match_counts(
     # A lower bound above the upper one leaves an empty range.
     q = q.withColumn("p_lo", F.least("p_lo", "p_hi")).withColumn("y_lo", F.least("y_lo", "y_hi"))
     group_cols = ["zip_key", "zip_any", "body_key", "body_any", "needle_key", "needle_any", "use_p", "use_y"]
-    # Every (filters, bounding) combination some search uses gets a dense
-    # number, so the block sums below group on numbers only.
-    from lotwise.operators.ids import assign_ids
-
-    wanted = q.select(*group_cols).distinct().withColumn(
-        "_order", F.xxhash64(*group_cols)
-    )
+    # Every (filters, bounding) combination some search uses gets a numeric
+    # id (a hash, plus a tie number among groups sharing the hash), so the
+    # block sums below group on numbers only.
     wanted = keep(
-        assign_ids(
-            wanted.select(*group_cols, F.row_number().over(
-                Window.partitionBy("_order").orderBy(*group_cols)
-            ).alias("_tie"), "_order").select(
-                *group_cols, (F.col("_order").cast("decimal(38,0)") * 1024 + F.col("_tie")).alias("_key")
-            ),
-            "_key",
-            "gid",
-            0,
-        ).drop("_key")
+        q.select(*group_cols)
+        .distinct()
+        .withColumn("_h", F.xxhash64(*group_cols))
+        .withColumn("_t", F.row_number().over(Window.partitionBy("_h").orderBy(*group_cols)))
     )
     # Text: which needles each car text contains.
     needles = q.where(~F.col("needle_any")).select(F.col("needle_key").alias("sub")).distinct()
@@ -308,17 +298,17 @@ def search_match_counts(
     # one dimension at a time, folding again after each step.
     filed = keep(
         filed.join(wanted, ["zip_key", "zip_any", "body_key", "body_any", "needle_key", "needle_any"])
-        .groupBy("gid", "use_p", "use_y", "r_p", "r_y")
+        .groupBy("_h", "_t", "use_p", "use_y", "r_p", "r_y")
         .agg(F.sum("n").alias("n"))
     )
     by_price = (
-        filed.select("gid", "use_y", "r_y", "n", F.explode(_point_blocks("r_p", lp, "use_p")).alias("bp"))
-        .groupBy("gid", "use_y", "r_y", "bp")
+        filed.select("_h", "_t", "use_y", "r_y", "n", F.explode(_point_blocks("r_p", lp, "use_p")).alias("bp"))
+        .groupBy("_h", "_t", "use_y", "r_y", "bp")
         .agg(F.sum("n").alias("n"))
     )
     totals = (
-        by_price.select("gid", "bp", "n", F.explode(_point_blocks("r_y", ly, "use_y")).alias("by"))
-        .groupBy("gid", "bp", "by")
+        by_price.select("_h", "_t", "bp", "n", F.explode(_point_blocks("r_y", ly, "use_y")).alias("by"))
+        .groupBy("_h", "_t", "bp", "by")
         .agg(F.sum("n").alias("n"))
     )
     corners = F.array(
@@ -329,13 +319,13 @@ def search_match_counts(
     )
     probes = (
         q.join(wanted, group_cols)
-        .select("search_seq", "gid", "use_p", "use_y", F.explode(corners).alias("_c"))
-        .select("search_seq", "gid", "use_p", "use_y", "_c.sign", "_c.xp", "_c.xy")
-        .select("search_seq", "gid", "use_y", "sign", "xy", F.explode(_dyadic_blocks("xp", lp, "use_p")).alias("bp"))
-        .select("search_seq", "gid", "sign", "bp", F.explode(_dyadic_blocks("xy", ly, "use_y")).alias("by"))
+        .select("search_seq", "_h", "_t", "use_p", "use_y", F.explode(corners).alias("_c"))
+        .select("search_seq", "_h", "_t", "use_p", "use_y", "_c.sign", "_c.xp", "_c.xy")
+        .select("search_seq", "_h", "_t", "use_y", "sign", "xy", F.explode(_dyadic_blocks("xp", lp, "use_p")).alias("bp"))
+        .select("search_seq", "_h", "_t", "sign", "bp", F.explode(_dyadic_blocks("xy", ly, "use_y")).alias("by"))
     )
     found = (
-        probes.join(totals, ["gid", "bp", "by"])
+        probes.join(totals, ["_h", "_t", "bp", "by"])
         .groupBy("search_seq")
         .agg(F.sum(F.col("sign") * F.col("n")).alias("matches"))
     )
