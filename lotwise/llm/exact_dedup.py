@@ -62,6 +62,8 @@ def digest_state(spark: SparkSession, landed: str, schema: T.StructType) -> Data
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    # Many small stores: do not reserve disk for each one's logs.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     state = (
         session.readStream.schema(schema)
         .parquet(landed)
