@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lotwise.llm import exact_dedup
+from lotwise.llm import decontaminate, exact_dedup, quality, simhash
 
 
 def _read(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -15,3 +16,38 @@ def exact_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """Which documents repeat another one's text, white space aside."""
     docs = _read(spark, source, "documents").select("doc_id", "text")
     return exact_dedup.exact_duplicates(docs).withColumnRenamed("digest", "text_sha256")
+
+
+def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
+    """How much of each document repeats benchmark passages of 13 words."""
+    docs = _read(spark, source, "documents").select("doc_id", "text")
+    found = decontaminate.contamination(docs, _read(spark, source, "benchmark"))
+    ids = F.sha2(F.concat_ws(",", "item_ids").cast("binary"), 256)
+    return found.select(
+        "doc_id", "n_words", "n_hit", "n_items", ids.alias("items_sha256"), "contaminated", "n_near_items"
+    )
+
+
+def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints are linked."""
+    found = simhash.near_duplicates(_read(spark, source, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """True for the fifth of the documents whose labels are never learned from."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+
+
+def quality_labels(spark: SparkSession, source: str) -> DataFrame:
+    """The labels that the quality classifier learns from."""
+    labels = _read(spark, source, "labels").where(~held_out())
+    return labels.select("doc_id", F.col("quality").alias("label"))
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones."""
+    docs = _read(spark, source, "documents").select("doc_id", "text")
+    learned = quality.train(docs, quality_labels(spark, source))
+    scored = docs.select("doc_id", held_out().alias("held_out"), quality.score(F.col("text"), learned).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
