@@ -27,28 +27,17 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.llm.staging import stage
+from lotwise.llm.words import words
 
-NOT_A_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 WINDOW = 13
 # Bytes of window text that one pass over the documents broadcasts.
 BLOCK_BYTES = 16_000_000
 
 
-def words(text: Column) -> Column:
-    """The words of a text in order; none for NULL."""
-    text = F.coalesce(text, F.lit(""))
-    # lower() also changes letters beyond A-Z, so it serves ASCII texts only.
-    low = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(
-        F.translate(text, UPPER, UPPER.lower())
-    )
-    return F.array_remove(F.split(low, NOT_A_WORD), "")
-
-
 def item_windows(items: DataFrame, window: int = WINDOW) -> DataFrame:
     """Distinct windows of the items: ``phrase`` (its words) and ``items``
     (the ids, as strings, of the items that hold it)."""

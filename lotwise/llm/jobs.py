@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.llm import decontaminate, exact_dedup, quality, simhash
+from lotwise.llm import decontaminate, exact_dedup, line_chunks, packing, page_text, privacy, quality, simhash, suffix_dedup, tokens
 
 
 def _read(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -51,3 +53,61 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     learned = quality.train(docs, quality_labels(spark, source))
     scored = docs.select("doc_id", held_out().alias("held_out"), quality.score(F.col("text"), learned).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def tokenizer(name: str) -> str:
+    """The definition of a tokenizer in the folder TOKENIZER_DIR names."""
+    return tokens.definition(os.path.join(os.environ["TOKENIZER_DIR"], name))
+
+
+def token_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Tokens of every document, and which documents exceed 512."""
+    count = tokens.token_count(F.col("text"), tokenizer("byte_bpe_50k.json"))
+    return (
+        _read(spark, source, "documents")
+        .select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), count.alias("n_tokens"))
+        .withColumn("over_limit", F.col("n_tokens") > 512)
+    )
+
+
+def packed_sequences(spark: SparkSession, source: str) -> DataFrame:
+    """All documents as sequences of power-of-two lengths, ids as checksums."""
+    return pack_documents(_read(spark, source, "documents"))
+
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    pieces = packing.pack(docs, tokenizer("word_bpe_49k.json"))
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def without_repeated_chunks(spark: SparkSession, source: str) -> DataFrame:
+    """Every document without the multi-line passages that earlier ones have."""
+    return line_chunks.drop_repeated_chunks(_read(spark, source, "documents").select("doc_id", "text"))
+
+
+def personal_data(spark: SparkSession, source: str) -> DataFrame:
+    """Personal data and revealing words in every document, by place."""
+    found = privacy.find_spans(_read(spark, source, "documents").select("doc_id", "text"))
+    base = F.filter("spans", lambda s: ~s["kind"].isin("removed", "generalised"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *[count(k) for k in ("email", "ip", "card", "phone")],
+        F.sha2(privacy.written(base).cast("binary"), 256).alias("base_sha256"),
+        privacy.written(F.col("spans")).alias("spans"),
+        *[count(k) for k in ("removed", "generalised")],
+    )
+
+
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """The main text of every web page."""
+    found = page_text.extract(_read(spark, source, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def without_repeated_strings(spark: SparkSession, source: str) -> DataFrame:
+    """What is left of every document without strings that earlier ones have."""
+    found = suffix_dedup.remove_repeats(_read(spark, source, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
