@@ -8,8 +8,8 @@ dot product with the learned weights gives the score.
 
 The weights are trained with follow-the-regularised-leader updates (FTRL-
 Proximal), on a sample of at most ``SAMPLE_ROWS`` labelled documents. Each task
-updates the model with its share of the sample, the tasks' states are averaged,
-and the next round starts from the average. The sample's ids and the weights
+updates the model with its share of the sample, the tasks' changes are averaged,
+and the next round starts from there. The sample's ids and the weights
 have a fixed largest size, so both can be sent to every task; no text is
 shuffled.
 
@@ -148,18 +148,21 @@ def update(z: np.ndarray, n: np.ndarray, buckets: np.ndarray, values: np.ndarray
 
 def _round(z: np.ndarray, n: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The state after this task's share of the sample."""
-        hasher, own_z, own_n, any_row = NgramHasher(), z.copy(), n.copy(), False
+        """What this task's share of the sample changes in the state."""
+        hasher, own_z, own_n = NgramHasher(), z.copy(), n.copy()
         for batch in batches:
             labels = batch.column(1).to_numpy()
             for rows, buckets, values in hasher.vectors(batch.column(0).to_pylist()):
                 bounds = np.flatnonzero(np.diff(rows, prepend=-1, append=-1))
                 for a, b in zip(bounds, bounds[1:]):
                     update(own_z, own_n, buckets[a:b], values[a:b], labels[rows[a]])
-                    any_row = True
-        used = np.flatnonzero(own_n) if any_row else []
+        changed = np.flatnonzero(own_n != n)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(used, pa.int64()), pa.array(own_z[used] if any_row else [], pa.float64()), pa.array(own_n[used] if any_row else [], pa.float64())],
+            [
+                pa.array(changed, pa.int32()),
+                pa.array((own_z - z)[changed], pa.float32()),
+                pa.array((own_n - n)[changed], pa.float32()),
+            ],
             names=["bucket", "z", "n"],
         )
 
@@ -178,23 +181,27 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     )
     tasks = max(1, sample.count() // ROWS_PER_TASK)
     texts = stage(
-        docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "label", F.xxhash64("doc_id").alias("h")).repartition(tasks, "h"),
+        docs.select("doc_id", "text")
+        .join(F.broadcast(sample), "doc_id")
+        .select("text", "label", F.xxhash64("doc_id").alias("h")),
         "quality-texts",
     )
     z, n = np.zeros(BUCKETS), np.zeros(BUCKETS)
     for _ in range(ROUNDS):
-        # One row per bucket and task at most.
-        state = (
-            texts.repartition(tasks, "h")
+        changes = (
+            texts.repartition(tasks)
             .sortWithinPartitions("h", "text")
             .select("text", "label")
-            .mapInArrow(_round(z, n), "bucket long, z double, n double")
+            .mapInArrow(_round(z, n), "bucket int, z float, n float")
             .groupBy("bucket")
-            .agg(F.sum("z").alias("z"), F.sum("n").alias("n"))
+            .agg(F.sum("z").alias("z"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("tasks"))
             .toArrow()
         )
-        at = state.column("bucket").to_numpy()
-        z[at], n[at] = state.column("z").to_numpy() / tasks, state.column("n").to_numpy() / tasks
+        bucket, dz, dn, learned = (c.to_numpy() for c in changes.columns)
+        # Every task that learned anything has changed the bias.
+        shares = max([1, *learned[bucket == BIAS]])
+        z[bucket] += dz / shares
+        n[bucket] += dn / shares
     return weights(z, n)
 
 
