@@ -19,7 +19,7 @@ document and get equal results.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.staging import stage
@@ -28,24 +28,32 @@ EVERY = 3
 KEY = ["doc_id", "version"]
 
 
-def chunks(lines: Column) -> Column:
-    """The lines as an array of chunks: arrays of lines."""
-    hashes = F.transform(lines, lambda line: F.xxhash64(line))
-    ends = F.filter(
-        F.sequence(F.lit(1), F.size(lines)),
-        lambda i: (i == F.size(lines))
-        | ((i > 1) & (F.pmod(F.xxhash64(F.get(hashes, i - 2), F.get(hashes, i - 1)), F.lit(EVERY)) == 0)),
-    )
-    return F.transform(
-        ends,
-        lambda end, k: F.slice(lines, F.coalesce(F.get(ends, k - 1), F.lit(0)) + 1, end - F.coalesce(F.get(ends, k - 1), F.lit(0))),
-    )
-
-
 def _chunked(docs: DataFrame) -> DataFrame:
+    """The documents' lines as an array of chunks, each an array of lines.
+
+    Each array is a column before the next step looks into it, so that it is
+    computed once and not for every line.
+    """
     text = F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", F.xxhash64(text).alias("version"), F.split(text, "\n").alias("lines")).select(
-        *KEY, chunks(F.col("lines")).alias("chunks")
+    size = F.size("lines")
+    return (
+        docs.select("doc_id", F.xxhash64(text).alias("version"), F.split(text, "\n").alias("lines"))
+        .withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
+        # Pairs of neighbouring hashes, so that no step looks up by place.
+        .withColumn("pairs", F.arrays_zip(F.slice("hashes", 1, F.greatest(size - 1, F.lit(0))).alias("a"), F.slice("hashes", 2, size).alias("b")))
+        .withColumn(
+            "ends",
+            F.array_compact(
+                F.concat(
+                    F.transform("pairs", lambda p, i: F.when(F.pmod(F.xxhash64(p["a"], p["b"]), F.lit(EVERY)) == 0, i + 2)),
+                    F.array(size),
+                )
+            ),
+        )
+        .withColumn("ends", F.array_distinct("ends"))
+        .withColumn("starts", F.concat(F.array(F.lit(0)), F.slice("ends", 1, F.size("ends") - 1)))
+        .withColumn("borders", F.arrays_zip(F.col("starts").alias("a"), F.col("ends").alias("b")))
+        .select(*KEY, F.transform("borders", lambda c: F.slice("lines", c["a"] + 1, c["b"] - c["a"])).alias("chunks"))
     )
 
 

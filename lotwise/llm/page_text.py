@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from lotwise.llm.page_blocks import Block, blocks, made_up_page
 
-PATH, WORDS, HIDDEN = 1024, 64, 16
+PATH, WORDS, HIDDEN = 1024, 32, 16
 SIZE = PATH + WORDS + 3
 SAMPLE_PAGES, SAMPLE_BLOCKS, SAMPLE_CHARS = 200, 10, 400
 TRAINING_PAGES, EPOCHS, PAGES_AT_ONCE = 4000, 5, 32
