@@ -69,7 +69,9 @@ def _repeats(chunked: DataFrame) -> DataFrame:
         passages.groupBy("hash").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first < last").drop("last"),
         "repeated-chunks",
     )
-    found = stage(passages.join(repeated, "hash"), "repeated-passages")
+    # A merge join at every size: how the cost grows is then seen on small
+    # tables already.
+    found = stage(passages.join(repeated.hint("merge"), "hash"), "repeated-passages")
     # Rows that repeat id and text bring the first passage more than once.
     first = found.where("at = first").select("hash", F.col("passage").alias("first_passage")).distinct()
     return (
@@ -90,7 +92,7 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     lines = F.flatten("chunks")
     kept = F.flatten(F.filter("chunks", lambda c, place: ~F.array_contains(removed, place)))
     return chunked.join(
-        repeats, F.col("doc_id").eqNullSafe(F.col("repeat_id")) & (F.col("version") == F.col("repeat_version")), "left"
+        repeats.hint("merge"), F.col("doc_id").eqNullSafe(F.col("repeat_id")) & (F.col("version") == F.col("repeat_version")), "left"
     ).select(
         "doc_id",
         F.array_join(kept, "\n").alias("text"),

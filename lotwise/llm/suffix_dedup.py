@@ -28,7 +28,7 @@ from __future__ import annotations
 
 import hashlib
 import pickle
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -42,7 +42,8 @@ SPAN = WIDTH - PIECE + 1  # places of the piece in a string
 BESIDE = SPAN // 2  # a string holds as many bytes before or after its piece
 PART_BYTES = 4_000_000
 TEXT_AT_ONCE = 2_000_000
-SEND_BYTES = 64_000_000
+SEND_BYTES = 48_000_000
+TAKE_BYTES = 4_000_000
 NO_ID = np.iinfo(np.int64).max
 MIX_1, MIX_2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -58,11 +59,11 @@ class Fragments(NamedTuple):
 
     def pick(self, chosen: np.ndarray) -> Fragments:
         begins = np.cumsum(self.length, dtype=np.int64) - self.length
-        text = self.text[ranges(begins[chosen], self.length[chosen])]
+        text = taken(self.text, begins[chosen], self.length[chosen])
         return Fragments(text, *(column[chosen] for column in self[1:]))
 
 
-def joined(some: list[Fragments]) -> Fragments:
+def joined(some: Iterable[Fragments]) -> Fragments:
     return Fragments(*map(np.concatenate, zip(*some)))
 
 
@@ -73,6 +74,19 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
 
 
+def taken(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The bytes in the given ranges, gathered a few at a time: the places
+    take eight times the memory of the bytes."""
+    ends = np.cumsum(lengths, dtype=np.int64)
+    out = np.empty(ends[-1] if len(ends) else 0, np.uint8)
+    first = done = 0
+    while first < len(ends):
+        last = max(first + 1, int(np.searchsorted(ends, done + TAKE_BYTES, "right")))
+        out[done : ends[last - 1]] = text[ranges(starts[first:last], lengths[first:last])]
+        first, done = last, ends[last - 1]
+    return out
+
+
 def next_eight(text: np.ndarray) -> np.ndarray:
     """For each place the 8 bytes from there on, as one number."""
     padded = np.concatenate([text, np.zeros(16, np.uint8)]).tobytes()
@@ -82,15 +96,27 @@ def next_eight(text: np.ndarray) -> np.ndarray:
     return out[: len(text)]
 
 
-def cut(text: np.ndarray, lengths: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> tuple[Fragments, np.ndarray]:
-    """The fragments of stretches of documents, and the hash of each one's
-    piece. ``offsets`` are the stretches' places in their documents."""
+def mix(eight: np.ndarray, places: list[np.ndarray]) -> np.ndarray:
+    """One hash of the bytes at several places."""
+    mixed = np.zeros(len(places[0]), np.uint64)
+    for place in places:
+        mixed = (mixed ^ eight[place]) * MIX_1
+        mixed ^= mixed >> np.uint64(29)
+    return mixed
+
+
+def cut(
+    text: np.ndarray, lengths: np.ndarray, ids: np.ndarray, offsets: np.ndarray
+) -> tuple[Fragments, np.ndarray, np.ndarray]:
+    """The fragments of stretches of documents, the hash of each one's piece,
+    and a hash of its bytes. ``offsets`` are the stretches' places in their
+    documents."""
     ends = np.cumsum(lengths, dtype=np.int64)
     begins = ends - lengths
     long = lengths >= WIDTH
     if not long.any():
         empty = np.empty(0, np.int64)
-        return Fragments(text[:0], empty, empty, empty, empty), empty.astype(np.uint64)
+        return Fragments(text[:0], empty, empty, empty, empty), *[empty.astype(np.uint64)] * 2
     eight = next_eight(text)
     later = np.append(eight[8:], np.zeros(8, np.uint64)) & np.uint64((1 << 8 * (PIECE - 8)) - 1)
     hashed = (eight * MIX_1 ^ (later * MIX_2 >> np.uint64(7))) * MIX_1 >> np.uint64(32)
@@ -111,25 +137,24 @@ def cut(text: np.ndarray, lengths: np.ndarray, ids: np.ndarray, offsets: np.ndar
     at, piece = starts[first], piece[first]
     length = starts[last] + WIDTH - at
     doc = np.searchsorted(ends, at, "right")
-    return Fragments(text[ranges(at, length)], length, piece - at, ids[doc], at - begins[doc] + offsets[doc]), hashed[piece]
+    end = at + length
+    content = mix(eight, [at, at + 8, at + 16, at + 24, at + 32, at + 40, end - 32, end - 24, end - 16, end - 8])
+    found = Fragments(taken(text, at, length), length, piece - at, ids[doc], at - begins[doc] + offsets[doc])
+    return found, hashed[piece], content
 
 
-def first_copies(found: Fragments, hashed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which fragments have no equal with a smaller id, and which have one."""
+def first_copies(found: Fragments, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which fragments have no equal with a smaller id, and which have one.
+    ``mixed`` hashes their bytes and only suggests equals."""
     begins = np.cumsum(found.length, dtype=np.int64) - found.length
-    eight = next_eight(found.text)
-    last = begins + found.length - 8
-    mixed = hashed.copy()
-    for place in (begins, begins + 16, begins + 32, begins + 42, last - 16, last - 8, last):
-        mixed = (mixed ^ eight[place]) * MIX_1
-        mixed ^= mixed >> np.uint64(29)
     order = np.lexsort((found.doc, mixed))
     group = np.cumsum(np.diff(mixed[order], prepend=mixed[order[:1]]) != 0)
     head = order[np.searchsorted(group, group)]
     copy = (found.doc[order] > found.doc[head]) & (found.length[order] == found.length[head])
     copies, heads = order[copy], head[copy]
-    same = found.text[ranges(begins[copies], found.length[copies])] == found.text[ranges(begins[heads], found.length[heads])]
     if len(copies):
+        size = found.length[copies]
+        same = taken(found.text, begins[copies], size) == taken(found.text, begins[heads], size)
         copies = copies[np.logical_and.reduceat(same, np.cumsum(found.length[copies]) - found.length[copies])]
     fresh = np.ones(len(found.doc), bool)
     fresh[copies] = False
@@ -147,10 +172,7 @@ def not_alone(found: Fragments) -> np.ndarray:
         (at - BESIDE, found.piece >= BESIDE),
     ):
         these = np.flatnonzero(fits)
-        mixed = np.zeros(len(these), np.uint64)
-        for i in (*range(0, PIECE + BESIDE - 8, 8), PIECE + BESIDE - 8):
-            mixed = (mixed ^ eight[side[these] + i]) * MIX_1
-            mixed ^= mixed >> np.uint64(29)
+        mixed = mix(eight, [side[these] + i for i in (*range(0, PIECE + BESIDE - 8, 8), PIECE + BESIDE - 8)])
         _, which, counts = np.unique(mixed, return_inverse=True, return_counts=True)
         shared[these[counts[which] > 1]] = True
     return np.flatnonzero(shared)
@@ -212,10 +234,11 @@ def repeated(found: Fragments) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return found.doc[own], places[hit[first]] + shift, places[hit[last]] + shift + WIDTH
 
 
-def _send(some: list[tuple[Fragments, np.ndarray]], parts: int) -> pa.RecordBatch:
+def _send(some: list[tuple[Fragments, np.ndarray, np.ndarray]], parts: int) -> pa.RecordBatch:
     """One compressed row per part, and the runs that are already known."""
-    found, hashed = joined([f for f, _ in some]), np.concatenate([h for _, h in some])
-    fresh, copies = first_copies(found, hashed)
+    fragments, hashes, contents = zip(*some)
+    found, hashed = joined(fragments), np.concatenate(hashes)
+    fresh, copies = first_copies(found, np.concatenate(contents))
     known = (found.doc[copies], found.start[copies], found.start[copies] + found.length[copies])
     part = (hashed[fresh] * MIX_2 >> np.uint64(33)).astype(np.int64) % parts
     order = np.argsort(part, kind="stable")

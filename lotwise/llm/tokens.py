@@ -1,9 +1,11 @@
 """Token ids and token counts of whole texts.
 
 Texts are cut where no token can cross: before a space that a character other
-than white space follows. A task encodes each distinct piece once, in batches
-of a fixed size in bytes, and puts the texts together from the pieces. Memory
-stays bounded for very long texts, and frequent words cost one look-up.
+than white space follows. A task encodes each distinct piece once and puts the
+texts together from the pieces. Pieces that differ only in the signs after a
+word share the word. New parts are encoded in batches of a fixed size in
+bytes. Memory stays bounded for very long texts, and frequent words cost one
+look-up.
 
 The tokenizer's definition travels with the job; executors need no file.
 Defined result for odd rows: a NULL text counts as empty and has no tokens.
@@ -13,9 +15,10 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
+from itertools import chain
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,9 +26,15 @@ from pyspark.sql import functions as F
 # Python's white space includes all that tokenizers treat as such, so a cut
 # is never made inside a run of white space.
 SAFE_CUT = re.compile(r"(?= \S)")
+OTHER_SPACE = re.compile(r" (?!\S)")
+# Tokens also end between a letter and these signs; special tokens use others.
+SIGNS = ",.!?*%$#&;:"
+# Words of Latin letters that normalisation leaves apart from each other. They
+# are one unit to every tokenizer here, and can go straight to its model.
+LETTERS = re.compile(r" ?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u024F]+")
 SLICE_CHARS = 1 << 20
 BATCH_BYTES = 1 << 18
-KEPT_PIECES = 300_000
+KEPT_PIECES = 1_000_000
 
 
 def definition(path: str) -> str:
@@ -44,6 +53,26 @@ def slices(text: str) -> Iterator[str]:
         at = end
 
 
+class Spelling(dict):
+    """Characters as the tokenizer's model sees them, each looked up once."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, char: str) -> str:
+        if char == " ":  # seen with the letter after it
+            self[char] = self._seen(" a")[:-1]
+        else:
+            self[char] = self._seen(char)
+        return self[char]
+
+    def _seen(self, text: str) -> str:
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return self.tokenizer.pre_tokenizer.pre_tokenize_str(text)[0][0]
+
+
 class PieceEncoder:
     """Encodes texts to packed little-endian 32-bit ids, without adding any
     special token."""
@@ -53,37 +82,59 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known: dict[str, bytes] = {}
+        self.spelling = Spelling(self.tokenizer)
+        self.known: dict[str, bytes] = {}  # pieces, without the space before them
+        self.parts: dict[str, bytes] = {}  # pieces without the signs after them, and the signs
 
     def encode(self, text: str | None) -> bytes:
-        return b"".join(part for piece in slices(text or "") for part in self._encode(piece))
+        return b"".join(part for some in slices(text or "") for part in self._encode(some))
 
     def count(self, text: str | None) -> int:
-        return sum(sum(map(len, self._encode(piece))) for piece in slices(text or "")) // 4
+        return sum(sum(map(len, self._encode(some))) for some in slices(text or "")) // 4
 
     def _encode(self, text: str) -> Iterator[bytes]:
-        pieces = SAFE_CUT.split(text)
+        if OTHER_SPACE.search(text):
+            first, *pieces = SAFE_CUT.split(text)
+            pieces = [piece[1:] for piece in pieces]
+        else:
+            first, *pieces = text.split(" ")
         missing = set(pieces).difference(self.known)
         if missing:
             if len(self.known) > KEPT_PIECES:
                 self.known.clear()
+                self.parts.clear()
                 missing = set(pieces)
-            self._learn(missing)
-        return map(self.known.__getitem__, pieces)
+            self.known.update(zip(missing, self._learn([" " + piece for piece in missing])))
+        return chain(self._learn([first]), map(self.known.__getitem__, pieces))
 
-    def _learn(self, pieces: set[str]) -> None:
-        batch, size = [], 0
+    def _learn(self, pieces: list[str]) -> list[bytes]:
+        made_of, rest = [], set()
+        model, spelt = self.tokenizer.model, self.spelling.__getitem__
         for piece in pieces:
-            batch.append(piece)
-            size += len(piece)
+            stem = piece.rstrip(SIGNS)
+            parts = (stem, piece[len(stem) :]) if stem != piece and stem[-1:].isalpha() else (piece,)
+            made_of.append(parts)
+            for part in parts:
+                if part in self.parts:
+                    continue
+                if LETTERS.fullmatch(part):
+                    ids = [token.id for token in model.tokenize("".join(map(spelt, part)))]
+                    self.parts[part] = struct.pack(f"<{len(ids)}I", *ids)
+                else:
+                    rest.add(part)
+        batch, size = [], 0
+        for part in rest:
+            batch.append(part)
+            size += len(part)
             if size > BATCH_BYTES:
-                self._learn_batch(batch)
+                self._encode_batch(batch)
                 batch, size = [], 0
-        self._learn_batch(batch)
+        self._encode_batch(batch)
+        return [b"".join(map(self.parts.__getitem__, parts)) for parts in made_of]
 
-    def _learn_batch(self, batch: list[str]) -> None:
-        for piece, found in zip(batch, self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, "<u4").tobytes()
+    def _encode_batch(self, batch: list[str]) -> None:
+        for part, found in zip(batch, self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)):
+            self.parts[part] = struct.pack(f"<{len(found.ids)}I", *found.ids)
 
 
 def token_count(text: Column, tokenizer: str) -> Column:
