@@ -56,12 +56,6 @@ def declared_spelling(c: str | Column, values: Iterable[str]) -> Column:
     return expr.otherwise(c)
 
 
-def is_declared(c: str | Column, values: Iterable[str]) -> Column:
-    """True when ``c`` equals one of ``values`` ignoring case and accents;
-    NULL for a NULL value."""
-    return folded(c).isin(list(values))
-
-
 def full_name(first: str | Column, last: str | Column) -> Column:
     """first + ' ' + last; NULL when either part is NULL."""
     return F.concat(col_of(first), F.lit(" "), col_of(last))

@@ -27,7 +27,7 @@ from lotwise.functions.numbers import (
     rounded_integer,
 )
 from lotwise.functions.passwords import password_ok
-from lotwise.functions.text import blank_to_null, declared_spelling, folded, full_name, is_blank
+from lotwise.functions.text import blank_to_null, declared_spelling, folded, full_name, is_blank, trim_space
 from lotwise.model import (
     MAX_LENGTH,
     NEW_BUYER_ADDRESS_ID,
@@ -37,6 +37,7 @@ from lotwise.model import (
     VEHICLE_ENUMS,
 )
 from lotwise.operators.ids import assign_ids, next_id
+from lotwise.operators.joins import salted_join
 from lotwise.operators.inventory import sold_vehicle_ids
 
 
@@ -100,34 +101,37 @@ def match_accounts(users: DataFrame, requests: DataFrame) -> DataFrame:
 
     An account matches when its email equals the sent one ignoring case and
     accents and its password equals the sent one exactly; the lowest
-    matching user_id wins. Accounts are first reduced to one row per
-    (email key, password), so the join never multiplies attempts.
+    matching user_id wins. Accounts are read once and reduced to one row per
+    (email key, password), so the join never multiplies attempts. Attempts
+    with a missing field are not joined at all.
     """
-    logins = login_attempts(requests).select("request_seq", "email", "password")
-    missing = is_blank("email") | is_blank("password")
-    candidates = (
+    account = F.struct("user_id", full_name("first_name", "last_name").alias("name"), "user_role")
+    accounts = (
         users.where(F.col("email").isNotNull() & F.col("password").isNotNull())
         .groupBy(folded("email").alias("_key"), F.col("password").alias("_pw"))
-        .agg(F.min("user_id").alias("user_id"))
-    )
-    people = users.groupBy("user_id").agg(
-        F.min(full_name("first_name", "last_name")).alias("name"), F.min("user_role").alias("user_role")
-    )
-    staged = logins.withColumn("_missing", missing).withColumn("_key", folded("email"))
-    matched = staged.join(
-        candidates,
-        (staged["_key"] == candidates["_key"]) & (staged["password"] == candidates["_pw"]) & ~staged["_missing"],
-        "left",
-    ).select("request_seq", "_missing", "user_id")
-    return matched.join(people, "user_id", "left").select(
+        .agg(F.min(account).alias("_account"))
+    )
+    missing = is_blank("email") | is_blank("password")
+    # Without a key of its own, every incomplete attempt would meet the others
+    # in one task.
+    own = F.concat(F.lit("\0"), F.col("request_seq").cast("string"))
+    logins = login_attempts(requests).select(
+        "request_seq",
+        missing.alias("_missing"),
+        folded(F.when(missing, own).otherwise(F.col("email"))).alias("_sent_key"),
+        F.when(missing, own).otherwise(F.col("password")).alias("_sent_pw"),
+    )
+    return logins.join(
+        accounts, (F.col("_sent_key") == F.col("_key")) & (F.col("_sent_pw") == F.col("_pw")), "left"
+    ).select(
         "request_seq",
         F.when(F.col("_missing"), F.lit("missing_fields"))
-        .when(F.col("user_id").isNull(), F.lit("no_match"))
+        .when(F.col("_account").isNull(), F.lit("no_match"))
         .otherwise(F.lit("matched"))
         .alias("status"),
-        "user_id",
-        "name",
-        "user_role",
+        "_account.user_id",
+        "_account.name",
+        "_account.user_role",
     )
 
 
@@ -179,9 +183,14 @@ class Registered:
 
 
 def register_buyers(
-    users: DataFrame, requests: DataFrame, now: dt.datetime | None = None, stage: Stage = None
+    users: DataFrame,
+    requests: DataFrame,
+    now: dt.datetime | None = None,
+    stage: Stage = None,
+    first_id: int | None = None,
 ) -> Registered:
     """Add buyer accounts for new emails; one outcome per registration.
+    New ids start at ``first_id`` (default: after the largest in ``users``).
 
     Status, first that applies: missing_fields, duplicate_email (the email,
     ignoring case and accents, belongs to an account or to an earlier post
@@ -202,11 +211,12 @@ def register_buyers(
         .when(F.col("_weak"), F.lit("weak_password"))
         .otherwise(F.lit("inserted"))
     )
-    staged = _staged(staged.withColumn("status", status).drop("_key"), stage)
-    inserted = _staged(
-        assign_ids(staged.where(F.col("status") == "inserted"), "request_seq", "user_id", next_id(users, "user_id")),
-        stage,
-    )
+    # Only numbers and outcomes are materialised: a password must not stay
+    # behind in an intermediate file.
+    staged = _staged(staged.select("request_seq", status.alias("status")), stage)
+    start = next_id(users, "user_id") if first_id is None else first_id
+    ids = assign_ids(staged.where(F.col("status") == "inserted").select("request_seq"), "request_seq", "user_id", start)
+    inserted = registrations(requests).join(ids, "request_seq")
     new_accounts = apply_defaults(
         inserted.select(
             "user_id", "first_name", "last_name",
@@ -217,9 +227,7 @@ def register_buyers(
         "user_accounts",
         now,
     )
-    outcomes = staged.select("request_seq", "status").join(
-        inserted.select("request_seq", "user_id"), "request_seq", "left"
-    )
+    outcomes = staged.join(ids, "request_seq", "left")
     return Registered(users.unionByName(new_accounts), outcomes, new_accounts)
 
 
@@ -244,19 +252,20 @@ def parse_submissions(subs: DataFrame, stores: DataFrame) -> DataFrame:
 
     Numbers are decimal literals after trimming; whole-number columns round
     half away from zero, prices to cents. Checks other than 'required' skip
-    NULL and '' values; a mileage of '' reads as 0. Each field is converted
+    NULL and '' values; a mileage of '' or white space reads as 0. Each field is converted
     once in a first projection, and the checks read the converted columns.
     """
     numeric = ("year", "mileage", "price", "store_id", *_OPTIONAL_NUMBERS)
     converted = subs.select(
         "*",
         *[is_number_text(c).alias(f"_isnum_{c}") for c in numeric],
+        (trim_space("mileage") == "").alias("_no_mileage"),
         *[rounded_integer(number_value(c)).alias(f"_whole_{c}") for c in numeric],
         F.round(number_value("price"), 2).alias("_cents_price"),
     )
     converted = converted.withColumn("_store_v", F.col("_whole_store_id").try_cast("bigint"))
     known = _flag(stores, "_store_v", "_store_ok", "store_id")
-    staged = converted.join(known, "_store_v", "left")
+    staged = salted_join(converted, known, "_store_v", "submission_seq", "left")
 
     def whole(c: str) -> Column:
         return F.col(f"_whole_{c}")
@@ -274,7 +283,8 @@ def parse_submissions(subs: DataFrame, stores: DataFrame) -> DataFrame:
     failures = [_fail(is_blank(c), "required", c) for c in _REQUIRED_SUBMISSION]
     failures.append(_fail(F.col("mileage").isNull(), "required", "mileage"))
     for c in numeric:
-        failures.append(_fail(present(c) & ~isnum(c), "not_a_number", c))
+        typed = ~F.col("_no_mileage") if c == "mileage" else present(c)
+        failures.append(_fail(typed & ~isnum(c), "not_a_number", c))
     lim = MAX_LENGTH["vehicles"]
     for c in ("brand", "model", "exterior_color", "interior_color"):
         failures.append(_fail(F.char_length(c) > lim[c], "too_long", c))
@@ -316,7 +326,7 @@ def parse_submissions(subs: DataFrame, stores: DataFrame) -> DataFrame:
         "_store_v",
         listed.alias("_failures"),
         whole("year").try_cast("int").alias("_year_v"),
-        F.when(F.col("mileage") == F.lit(""), F.lit(0)).otherwise(whole("mileage").try_cast("int")).alias("_mileage_v"),
+        F.when(F.col("_no_mileage"), F.lit(0)).otherwise(whole("mileage").try_cast("int")).alias("_mileage_v"),
         cents.try_cast("decimal(10,2)").alias("_price_v"),
         *[whole(c).try_cast("int").alias(f"_{c}_v") for c in _OPTIONAL_NUMBERS],
     )
@@ -346,12 +356,14 @@ def add_vehicles(
     subs: DataFrame,
     now: dt.datetime | None = None,
     stage: Stage = None,
+    first_id: int | None = None,
 ) -> AddedVehicles:
     """Check and convert add-car posts; insert the valid ones with new ids.
 
     Status: missing_fields, else invalid (any other failed check), else
     inserted. New cars take the declared enum spellings, and blank optional
-    fields become NULL.
+    fields become NULL. New ids start at ``first_id`` (default: after the
+    largest in ``vehicles``).
     """
     parsed = parse_submissions(subs, stores)
     status = (
@@ -369,9 +381,8 @@ def add_vehicles(
         ),
         "submission_seq",
         "vehicle_id",
-        next_id(vehicles, "vehicle_id"),
+        next_id(vehicles, "vehicle_id") if first_id is None else first_id,
     )
-    inserted = _staged(inserted, stage)
     new_vehicles = apply_defaults(
         inserted.select(
             "vehicle_id", "brand", "model",

@@ -131,8 +131,29 @@ def newest_first() -> list[Column]:
 
 def recent_transactions(t: Tables, limit: int = RECENT_SALES_LIMIT) -> DataFrame:
     """The ``limit`` latest sales, newest purchase date first, ties broken
-    by the higher trans_id. Planned as a per-partition top-k and a merge."""
-    return sale_details(t).orderBy(*newest_first()).limit(limit).select(*RECENT_COLUMNS)
+    by the higher trans_id.
+
+    Only keys and dates are joined and ranked, as a per-partition top-k and a
+    merge; names and car details are attached to the few rows that remain.
+    """
+    cars = salted_join(
+        t.vehicles.select("vehicle_id", "store_id"), t.stores.select("store_id"), "store_id", "vehicle_id", "left_semi"
+    )
+    latest = (
+        distinct_sales(t.purchases, "buyer_id", "vehicle_id", "purchase_date")
+        .join(t.user_accounts.select(F.col("user_id").alias("buyer_id")), "buyer_id", "left_semi")
+        .join(cars, "vehicle_id", "left_semi")
+        .orderBy(*newest_first())
+        .limit(limit)
+        .select("trans_id", "buyer_id", "vehicle_id")
+    )
+    top = F.broadcast(latest)
+    few = t.replace(
+        purchases=t.purchases.join(top.select("trans_id"), "trans_id", "left_semi"),
+        user_accounts=t.user_accounts.join(top.select(F.col("buyer_id").alias("user_id")), "user_id", "left_semi"),
+        vehicles=t.vehicles.join(top.select("vehicle_id"), "vehicle_id", "left_semi"),
+    )
+    return sale_details(few).orderBy(*newest_first()).limit(limit).select(*RECENT_COLUMNS)
 
 
 def recent_transactions_by_store(t: Tables, limit: int = RECENT_SALES_LIMIT) -> DataFrame:

@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
-from decimal import Decimal, InvalidOperation
+from decimal import ROUND_DOWN, Decimal, localcontext
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotwise.functions.numbers import DECIMALS, WHOLE_DIGITS, WIDE_DECIMAL, search_bound
+from lotwise.functions.text import blank_to_null, is_blank, trim_space
+
 _NUMBER = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
 
 
@@ -29,11 +32,18 @@ def parse_bound(value: object) -> Decimal | None:
         text = str(value).strip()
         if not _NUMBER.match(text):
             return None
-        try:
-            d = Decimal(text)
-        except InvalidOperation:
-            return None
-    return None if d == 0 else d
+        d = Decimal(text)
+    return None if d == 0 else _storable(d)
+
+
+def _storable(d: Decimal) -> Decimal:
+    """A number that compares with every stored one as ``d`` does and fits a
+    decimal column (see :data:`lotwise.functions.numbers.WIDE_DECIMAL`)."""
+    if d.adjusted() >= WHOLE_DIGITS:
+        return Decimal(10**WHOLE_DIGITS - 1).copy_sign(d)
+    with localcontext(prec=60, Emin=-(10**9), Emax=10**9):
+        cut = d.quantize(Decimal(1).scaleb(-DECIMALS), ROUND_DOWN)
+        return cut if cut == d else cut + Decimal(1).scaleb(-DECIMALS - 1).copy_sign(d)
 
 
 def haystack(brand: str | Column = "brand", model: str | Column = "model") -> Column:
@@ -164,16 +174,13 @@ def search_match_counts(
     cells and the parsed searches), which several steps read.
     """
     keep = stage or (lambda df: df)
-    from lotwise.functions.numbers import search_bound
-    from lotwise.functions.text import blank_to_null, is_blank, trim_space
-
     cells = (
         listing.select(
             F.col("store_zip").alias("zip"),
             F.col("body_style").alias("body"),
             haystack().alias("hay"),
-            F.coalesce(F.col("price"), F.lit(0)).cast("decimal(38,6)").alias("p"),
-            F.coalesce(F.col("year"), F.lit(0)).cast("decimal(38,6)").alias("y"),
+            F.coalesce(F.col("price"), F.lit(0)).cast(WIDE_DECIMAL).alias("p"),
+            F.coalesce(F.col("year"), F.lit(0)).cast(WIDE_DECIMAL).alias("y"),
         )
         .groupBy("zip", "body", "hay", "p", "y")
         .agg(F.count(F.lit(1)).alias("n"))

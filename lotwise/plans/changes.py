@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwise.operators import changes, inventory
+from lotwise.operators import changes, inventory, loadable, pricing
 from lotwise.session import new_run_dir, shared_root
 from lotwise.sources.sinks import write_and_read, write_table
 from lotwise.sources.tables import Tables, load_request_logs, load_tables, row_counts
@@ -165,3 +165,28 @@ def inventory_after_changes(spark: SparkSession, source: str, out_dir: str | Non
     deleted = changes.delete_unsold_vehicles(cars, t.purchases, t.vehicle_feature_map, logs.removal_requests, stage)
     final_cars = write_and_read(spark, deleted.vehicles, f"{out}/vehicles.parquet")
     return inventory.available_inventory_by_body_type(t.replace(vehicles=final_cars))
+
+
+def loadable_snapshot(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
+    """Write the part of the tables that a database with all declared
+    constraints accepts, and the removed rows with their reason."""
+    out = _out(spark, out_dir, "loadable_snapshot")
+    kept, removed = loadable.loadable(load_tables(spark, source), checkpointed(spark))
+    for name, df in kept.items():
+        write_table(df, f"{out}/{name}.parquet")
+    return write_and_read(spark, removed, f"{out}/removed")
+
+
+# Sales from this day on are left to judge the estimates by.
+LEARN_BEFORE = dt.date(2026, 4, 1)
+
+
+def estimate_car_prices(
+    spark: SparkSession, source: str, out_dir: str | None = None, before: dt.date = LEARN_BEFORE
+) -> DataFrame:
+    """Estimate a sale price for every car; what was learned is written to
+    ``price_effects``, for pricing new listings with ``estimate_prices``."""
+    out = _out(spark, out_dir, "estimate_car_prices")
+    t = load_tables(spark, source)
+    learned = write_and_read(spark, pricing.learn_prices(t, before), f"{out}/price_effects")
+    return pricing.estimate_prices(t.vehicles, learned)

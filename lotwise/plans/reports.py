@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwise.operators import exports, inventory, sales, search
+from lotwise.operators import exports, inventory, sales, search, trends
 from lotwise.sources.tables import load_tables
 
 # The day the dashboard reports on; the monthly report covers its calendar
@@ -134,3 +134,35 @@ def search_match_counts(spark: SparkSession, source: str) -> DataFrame:
     return search.search_match_counts(
         listing, load_request_logs(spark, source).search_requests, stage=lambda df: df.checkpoint()
     )
+
+
+# The last day of the data that the standing trend reports cover.
+TREND_DAY = dt.date(2026, 6, 30)
+
+
+def store_month_sales_revenue(spark: SparkSession, source: str) -> DataFrame:
+    return trends.store_month_sales_revenue(load_tables(spark, source))
+
+
+def stale_inventory(spark: SparkSession, source: str, as_of: dt.date = TREND_DAY) -> DataFrame:
+    return trends.stale_inventory(load_tables(spark, source), as_of)
+
+
+def late_sales_report(spark: SparkSession, source: str, max_days: int = 7) -> DataFrame:
+    return trends.late_sales_report(load_tables(spark, source), max_days)
+
+
+def buyer_purchase_history(spark: SparkSession, source: str) -> DataFrame:
+    return trends.buyer_purchase_history(load_tables(spark, source))
+
+
+def feature_popularity(spark: SparkSession, source: str) -> DataFrame:
+    return trends.feature_popularity(load_tables(spark, source))
+
+
+def store_stock_movements(spark: SparkSession, source: str, last_month: dt.date = TREND_DAY) -> DataFrame:
+    return trends.store_stock_movements(load_tables(spark, source), last_month)
+
+
+def model_turnover(spark: SparkSession, source: str) -> DataFrame:
+    return trends.model_turnover(load_tables(spark, source))

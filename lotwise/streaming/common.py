@@ -60,46 +60,79 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise exc
 
 
-class BatchLedger:
-    """Append-only table written once per micro-batch."""
+def consume(batch: DataFrame) -> None:
+    """Run a micro-batch that is already recorded. A stateful stream only
+    saves its state for a batch that has been read."""
+    batch.write.format("noop").mode("overwrite").save()
+
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+class BatchLedger:
+    """Append-only table written once per micro-batch.
+
+    Every ``merge_every`` batches all rows so far are also written as one
+    folder, so a reader opens few folders however long the stream runs.
+    ``merge`` may reduce the rows on the way (for example to the newest row
+    per key).
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+        merge_every: int = 20,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.merge = merge or (lambda df: df)
+        self.merge_every = merge_every
 
-    def _fs(self):
-        return _hadoop_path(self.spark, self.root)
-
-    def committed(self) -> dict[int, str]:
-        """Batch id -> the committed folder for it (the first by name when a
-        batch was committed twice)."""
-        fs, root = self._fs()
+    def _folders(self, kind: str, after: int = -1) -> dict[int, str]:
+        """Batch id -> complete folder (the first by name when one batch has
+        several), for ids above ``after``."""
+        fs, root = _hadoop_path(self.spark, self.root)
         if not fs.exists(root):
             return {}
-        jvm = self.spark._jvm
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
         found: dict[int, str] = {}
-        for status in sorted(fs.listStatus(root), key=lambda s: s.getPath().getName()):
-            name = status.getPath().getName()
-            if not name.startswith("batch="):
+        for name in sorted(status.getPath().getName() for status in fs.listStatus(root)):
+            if not name.startswith(f"{kind}="):
                 continue
-            if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                continue
-            batch = int(name[len("batch="):].split("-")[0])
-            found.setdefault(batch, status.getPath().toString())
+            batch = int(name[len(kind) + 1 :].split("-")[0])
+            if batch > after and batch not in found and fs.exists(path(f"{self.root}/{name}/_SUCCESS")):
+                found[batch] = f"{self.root}/{name}"
         return found
 
+    def _parts(self, before: int | None = None) -> tuple[int, list[str]]:
+        """The folders that hold the batches below ``before``, and how many of
+        them are single batches."""
+        inside = lambda folders: {k: v for k, v in folders.items() if before is None or k < before}
+        merged = inside(self._folders("upto"))
+        newest = max(merged, default=-1)
+        single = inside(self._folders("batch", newest))
+        return len(single), [*([merged[newest]] if merged else []), *single.values()]
+
     def has(self, batch_id: int) -> bool:
-        return batch_id in self.committed()
+        return batch_id in self._folders("batch", batch_id - 1)
 
     def write(self, batch_id: int, df: DataFrame) -> None:
+        """Record a batch; a replayed one is read but not written again."""
         if self.has(batch_id):
+            consume(df)
             return
-        path = f"{self.root}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        self._save("batch", batch_id, df)
+        if self._parts(batch_id + 1)[0] >= self.merge_every:
+            self._save("upto", batch_id, self.merge(self.read(batch_id + 1)))
+
+    def _save(self, kind: str, batch_id: int, df: DataFrame) -> None:
+        path = f"{self.root}/{kind}={batch_id:012d}-{uuid.uuid4().hex[:8]}"
         df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
 
-    def read(self) -> DataFrame:
-        paths = list(self.committed().values())
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or those of the batches below ``before``."""
+        _, paths = self._parts(before)
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -110,9 +143,9 @@ def latest_per_key(changes: DataFrame, keys: list[str], batch_col: str = "batch_
     wrote them."""
     values = [c for c in changes.columns if c not in keys and c != batch_col]
     latest = changes.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(batch_col)).alias("_v")
+        F.max_by(F.struct(*values), F.col(batch_col)).alias("_v"), F.max(batch_col).alias(batch_col)
     )
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values], batch_col)
 
 
 def foreach_batch_into(ledger: BatchLedger, with_batch_id: bool = True) -> Callable[[DataFrame, int], None]:

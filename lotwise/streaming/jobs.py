@@ -19,18 +19,23 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lotwise.model import REQUEST_SCHEMAS, TABLE_SCHEMAS
 from lotwise.operators import changes, inventory
+from lotwise.functions.numbers import leading_integer
+from lotwise.functions.text import folded
+from lotwise.operators.ids import next_id
 from lotwise.operators.inventory import PROFILE_COLUMNS, canonical_body_style, store_profile
+from lotwise.operators.joins import salted_join
 from lotwise.session import new_run_dir, shared_root
 from lotwise.sources.sinks import write_table
 from lotwise.sources.tables import load_tables
 from lotwise.streaming.common import (
     BatchLedger,
+    consume,
     foreach_batch_into,
     latest_per_key,
     read_stream,
@@ -50,6 +55,14 @@ def _stage(spark: SparkSession):
     return lambda df: df.checkpoint(eager=True)
 
 
+def _only(df: DataFrame, keys: DataFrame, key: str | Column, name: str) -> DataFrame:
+    """Rows of a lookup table that the micro-batch asks for: the batch is the
+    small side, so the table is filtered where it is read."""
+    wanted = keys.select(F.col(name).alias("_wanted")).where("_wanted is not null").distinct()
+    key = F.col(key) if isinstance(key, str) else key
+    return df.join(wanted, key == F.col("_wanted"), "left_semi")
+
+
 def _start(stream: DataFrame, out: str, handler, mode: str = "append"):
     return (
         stream.writeStream.outputMode(mode)
@@ -83,9 +96,17 @@ def stream_purchase_ingest(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if ledger.has(batch_id):
+            consume(batch)
             return
-        sold = ledger.read().where(F.col("status") == "inserted").select("vehicle_id")
-        result = changes.ingest_purchases(batch, t.user_accounts, t.vehicles, _stage(spark), sold)
+        batch = batch.checkpoint()
+        sold = ledger.read(batch_id).where(F.col("status") == "inserted").select("vehicle_id")
+        result = changes.ingest_purchases(
+            batch,
+            _only(t.user_accounts, batch, "user_id", "buyer_id"),
+            _only(t.vehicles, batch, "vehicle_id", "vehicle_id"),
+            _stage(spark),
+            _only(sold, batch, "vehicle_id", "vehicle_id"),
+        )
         ledger.write(batch_id, result.sales.withColumn("status", F.lit("inserted")).unionByName(result.rejected))
 
     # Exact copies are dropped by the stream's own de-duplication state, so
@@ -109,8 +130,9 @@ def _sale_counts_stream(spark: SparkSession, source: str, t, by_body: bool, max_
         .dropDuplicates(["trans_id"])
         .where(F.col("purchase_date").isNotNull())
         .join(cars, "vehicle_id")
-        .join(t.stores.select("store_id"), "store_id", "left_semi")
     )
+    # Streams run without adaptive execution, which would split a hot store.
+    sales = salted_join(sales, t.stores.select("store_id"), "store_id", "trans_id", "left_semi")
     keys = ["store_id"] + (["body_style"] if by_body else [])
     return sales.groupBy(
         *keys,
@@ -134,11 +156,12 @@ def _counts_ledger_schema(by_body: bool) -> T.StructType:
 
 def _current_counts(spark: SparkSession, source: str, out: str, by_body: bool, max_files: int | None) -> DataFrame:
     t = load_tables(spark, source)
-    ledger = BatchLedger(spark, f"{out}/counts", _counts_ledger_schema(by_body))
+    keys = ["store_id"] + (["body_style"] if by_body else []) + ["sale_year", "sale_month"]
+    newest = lambda df: latest_per_key(df, keys)
+    ledger = BatchLedger(spark, f"{out}/counts", _counts_ledger_schema(by_body), newest)
     stream = _sale_counts_stream(spark, source, t, by_body, max_files)
     run_until_caught_up(_start(stream, out, foreach_batch_into(ledger), mode="update"))
-    keys = ["store_id"] + (["body_style"] if by_body else []) + ["sale_year", "sale_month"]
-    return latest_per_key(ledger.read(), keys)
+    return newest(ledger.read())
 
 
 def stream_monthly_sales_counts(
@@ -227,9 +250,10 @@ def stream_available_inventory(
             F.max("body_style").alias("body_style"),
         )
     )
-    ledger = BatchLedger(spark, f"{out}/cars", _STATUS_SCHEMA)
+    newest = lambda df: latest_per_key(df, ["vehicle_id"])
+    ledger = BatchLedger(spark, f"{out}/cars", _STATUS_SCHEMA, newest)
     run_until_caught_up(_start(per_car, out, foreach_batch_into(ledger), mode="update"))
-    current = latest_per_key(ledger.read(), ["vehicle_id"]).where(
+    current = newest(ledger.read()).where(
         (F.col("has_car") == 1) & (F.col("sold") == 0)
     )
     counts = current.groupBy("store_id", "body_style").agg(F.count(F.lit(1)).alias("available_vehicles"))
@@ -266,10 +290,27 @@ _REG_OUTCOME = T.StructType(
         T.StructField("request_seq", T.LongType()),
         T.StructField("status", T.StringType()),
         T.StructField("user_id", T.LongType()),
+        T.StructField("row", TABLE_SCHEMAS["user_accounts"]),
     ]
 )
 
 
+def _inserted(ledger: BatchLedger, before: int | None = None) -> DataFrame:
+    """The table rows that the recorded batches inserted."""
+    return ledger.read(before).where(F.col("status") == "inserted").select("row.*")
+
+
+def _with_rows(outcomes: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Outcomes with the row each one inserted, so that one write records
+    both."""
+    inserted = rows.select(F.col(key), F.struct(*rows.columns).alias("row"))
+    return outcomes.join(inserted, key, "left")
+
+
+def _snapshot(out: str) -> str:
+    return f"{out}/snapshot-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
+
+
 def stream_register_buyers(
     spark: SparkSession,
     source: str,
@@ -280,22 +321,28 @@ def stream_register_buyers(
     """Apply registration posts as they arrive. Each micro-batch runs the
     batch registration against the starting accounts plus those inserted by
     earlier micro-batches, so an email is claimed once and ids continue in
-    request_seq order."""
+    request_seq order. The account table with the new buyers is written at
+    the end."""
     out = _out(spark, out_dir, "stream_register_buyers")
     start = load_tables(spark, source).user_accounts
-    accounts = BatchLedger(spark, f"{out}/new_accounts", TABLE_SCHEMAS["user_accounts"])
-    outcomes = BatchLedger(spark, f"{out}/outcomes", _REG_OUTCOME)
+    first_id = next_id(start, "user_id")
+    ledger = BatchLedger(spark, f"{out}/outcomes", _REG_OUTCOME)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if outcomes.has(batch_id):
+        if ledger.has(batch_id):
             return
-        result = changes.register_buyers(start.unionByName(accounts.read()), batch, now, _stage(spark))
-        accounts.write(batch_id, result.new_accounts)
-        outcomes.write(batch_id, result.outcomes)
+        added = _inserted(ledger, batch_id)
+        emails = batch.select(folded("email").alias("email"))
+        accounts = _only(start.unionByName(added), emails, folded("email"), "email")
+        result = changes.register_buyers(
+            accounts, batch, now, _stage(spark), max(first_id, next_id(added, "user_id"))
+        )
+        ledger.write(batch_id, _with_rows(result.outcomes, result.new_accounts, "user_id"))
 
     posts = read_stream(spark, source, "account_requests", REQUEST_SCHEMAS["account_requests"], max_files_per_trigger)
     run_until_caught_up(_start(posts.where(F.col("kind") == "register"), out, handle))
-    return outcomes.read()
+    write_table(start.unionByName(_inserted(ledger)), f"{_snapshot(out)}/user_accounts.parquet")
+    return ledger.read().drop("row")
 
 
 _ADD_OUTCOME = T.StructType(
@@ -303,6 +350,7 @@ _ADD_OUTCOME = T.StructType(
         T.StructField("submission_seq", T.LongType()),
         T.StructField("status", T.StringType()),
         T.StructField("vehicle_id", T.LongType()),
+        T.StructField("row", TABLE_SCHEMAS["vehicles"]),
     ]
 )
 
@@ -315,24 +363,28 @@ def stream_add_vehicles(
     now: dt.datetime | None = None,
 ) -> DataFrame:
     """Apply add-car posts as they arrive; ids continue from the largest id
-    among the starting cars and those inserted so far."""
+    among the starting cars and those inserted so far. The car table with the
+    new cars is written at the end."""
     out = _out(spark, out_dir, "stream_add_vehicles")
     t = load_tables(spark, source)
-    new_cars = BatchLedger(spark, f"{out}/new_vehicles", TABLE_SCHEMAS["vehicles"])
-    outcomes = BatchLedger(spark, f"{out}/outcomes", _ADD_OUTCOME)
+    first_id = next_id(t.vehicles, "vehicle_id")
+    ledger = BatchLedger(spark, f"{out}/outcomes", _ADD_OUTCOME)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if outcomes.has(batch_id):
+        if ledger.has(batch_id):
             return
-        result = changes.add_vehicles(t.vehicles.unionByName(new_cars.read()), t.stores, batch, now, _stage(spark))
-        new_cars.write(batch_id, result.new_vehicles)
-        outcomes.write(batch_id, result.outcomes)
+        added = _inserted(ledger, batch_id)
+        result = changes.add_vehicles(
+            added, t.stores, batch, now, _stage(spark), max(first_id, next_id(added, "vehicle_id"))
+        )
+        ledger.write(batch_id, _with_rows(result.outcomes, result.new_vehicles, "vehicle_id"))
 
     posts = read_stream(
         spark, source, "vehicle_submissions", REQUEST_SCHEMAS["vehicle_submissions"], max_files_per_trigger
     )
     run_until_caught_up(_start(posts, out, handle))
-    return outcomes.read()
+    write_table(t.vehicles.unionByName(_inserted(ledger)), f"{_snapshot(out)}/vehicles.parquet")
+    return ledger.read().drop("row")
 
 
 _DEL_OUTCOME = T.StructType(
@@ -354,17 +406,18 @@ def stream_delete_unsold_vehicles(
     t = load_tables(spark, source)
     outcomes = BatchLedger(spark, f"{out}/outcomes", _DEL_OUTCOME)
 
-    def deleted_ids() -> DataFrame:
-        return outcomes.read().where(F.col("status") == "deleted").select("vehicle_id")
+    def deleted_ids(before: int | None = None) -> DataFrame:
+        return outcomes.read(before).where(F.col("status") == "deleted").select("vehicle_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if outcomes.has(batch_id):
             return
-        gone = deleted_ids()
+        asked = batch.select(leading_integer("vehicle_ref").alias("vehicle_id"))
+        gone = _only(deleted_ids(batch_id), asked, "vehicle_id", "vehicle_id")
         result = changes.delete_unsold_vehicles(
-            t.vehicles.join(gone, "vehicle_id", "left_anti"),
-            t.purchases,
-            t.vehicle_feature_map.join(gone, "vehicle_id", "left_anti"),
+            _only(t.vehicles, asked, "vehicle_id", "vehicle_id").join(gone, "vehicle_id", "left_anti"),
+            _only(t.purchases, asked, "vehicle_id", "vehicle_id"),
+            t.vehicle_feature_map,
             batch,
             _stage(spark),
         )
@@ -373,7 +426,7 @@ def stream_delete_unsold_vehicles(
     posts = read_stream(spark, source, "removal_requests", REQUEST_SCHEMAS["removal_requests"], max_files_per_trigger)
     run_until_caught_up(_start(posts, out, handle))
     gone = deleted_ids()
-    snap = f"{out}/snapshot-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
+    snap = _snapshot(out)
     write_table(t.vehicles.join(gone, "vehicle_id", "left_anti"), f"{snap}/vehicles.parquet")
     write_table(t.vehicle_feature_map.join(gone, "vehicle_id", "left_anti"), f"{snap}/vehicle_feature_map.parquet")
     return outcomes.read()

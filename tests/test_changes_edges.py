@@ -184,7 +184,7 @@ def test_assign_user_stores(spark):
 def test_assign_ids_is_dense_and_ordered(spark):
     seqs = [5, 3, 1000, 7, 2, 999999, 11, 12, 13, 40]
     df = spark.createDataFrame([(s,) for s in seqs], "seq long").repartition(5)
-    got = {r.seq: r.id for r in assign_ids(df, "seq", "id", 100, buckets=4).collect()}
+    got = {r.seq: r.id for r in assign_ids(df, "seq", "id", 100).collect()}
     assert got == {s: 100 + i for i, s in enumerate(sorted(seqs))}
 
 

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotwise.functions.display import money_text, month_label, powertrain_text, us_date_text
-from lotwise.functions.numbers import leading_integer, number_value, search_bound
+from lotwise.operators.search import parse_bound
+from lotwise.functions.numbers import leading_integer, number_value, rounded_integer, search_bound
 from lotwise.functions.passwords import password_ok
 from lotwise.operators import exports, inventory, sales
 from lotwise.plans import dashboard, reports
@@ -59,6 +60,21 @@ def test_number_parsing(spark):
     ]
 
 
+def test_numbers_of_any_length_keep_their_side(spark):
+    texts = ["1e33", "1e-7", "-1e99999999999", "2100.4999999", "2100." + "4" + "9" * 40, "1" + "0" * 200 + "e-199"]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(texts)], "i int, x string")
+    value = number_value("x")
+    got = {
+        r.x: (r.high, r.low, r.whole)
+        for r in df.select("x", (value > 10**8).alias("high"), (value > 0).alias("low"), rounded_integer(value).alias("whole")).collect()
+    }
+    assert got["1e33"][:2] == (True, True)
+    assert got["1e-7"][:2] == (False, True)
+    assert got["-1e99999999999"][:2] == (False, False)
+    assert [int(got[x][2]) for x in texts[3:]] == [2100, 2100, 10]
+    assert [parse_bound(x) for x in texts] == [r[0] for r in df.select(search_bound("x")).collect()]
+
+
 def test_password_policy(spark):
     # Made-up passwords.
     df = spark.createDataFrame([("Admin123!",), ("admin123!",), ("Admin1234",), ("Ab1!",), ("ÀBCdef1x",)], "p string")

@@ -18,10 +18,10 @@ from lotwise.sources.tables import load_request_logs, load_tables
 
 @settings(max_examples=10, deadline=None)
 @given(st.lists(st.integers(min_value=-(2**40), max_value=2**40), min_size=0, max_size=60, unique=True),
-       st.integers(min_value=1, max_value=9), st.integers(min_value=1, max_value=7))
-def test_assign_ids_matches_sorted_order(spark, seqs, buckets, parts):
+       st.integers(min_value=1, max_value=7))
+def test_assign_ids_matches_sorted_order(spark, seqs, parts):
     df = spark.createDataFrame([(s,) for s in seqs], "seq long").repartition(parts)
-    got = {r.seq: r.id for r in assign_ids(df, "seq", "id", 7, buckets=buckets).collect()}
+    got = {r.seq: r.id for r in assign_ids(df, "seq", "id", 7).collect()}
     assert got == {s: 7 + i for i, s in enumerate(sorted(seqs))}
 
 

@@ -25,6 +25,10 @@ JOBS = {
     "standardize_vehicle_enums": reports.standardize_vehicle_enums,
     "store_month_sales_counts": reports.store_month_sales_counts,
     "monthly_sales_all_months": reports.monthly_sales_all_months,
+    **{name: getattr(reports, name) for name in (
+        "store_month_sales_revenue", "stale_inventory", "late_sales_report", "buyer_purchase_history",
+        "feature_popularity", "store_stock_movements", "model_turnover",
+    )},
     "store_inventory_balance": reports.store_inventory_balance,
     "vehicle_listing_export": reports.vehicle_listing_export,
     "transaction_export": reports.transaction_export,

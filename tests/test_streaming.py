@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lotwise.operators import changes, inventory, sales
 from lotwise.sources.tables import load_request_logs, load_tables
 from lotwise.streaming import jobs
+from lotwise.streaming.common import BatchLedger
 
 TABLES = (
     "zip_codes", "addresses", "user_accounts", "stores", "vehicles", "vehicle_features",
@@ -23,6 +24,22 @@ def rows(df, *cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
+def stop_at_write(monkeypatch, job, when):
+    """Run a job that stops just before or just after it records its first
+    micro-batch, as when the driver is lost there."""
+    save = BatchLedger._save
+
+    def failing(self, *args):
+        if when == "after":
+            save(self, *args)
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(BatchLedger, "_save", failing)
+        with pytest.raises(Exception, match="stopped for the test"):
+            job()
+
+
 FORM_FEEDS = {
     "account_requests": "request_seq",
     "vehicle_submissions": "submission_seq",
@@ -93,10 +110,11 @@ def _move_part(root, table, i):
             os.replace(os.path.join(src_dir, name), os.path.join(root, f"{table}.parquet", f"part-{i:03d}-{name}"))
 
 
-def test_live_inventory_with_cars_and_sales_streaming(spark, two_feeds):
+def test_live_inventory_with_cars_and_sales_streaming(spark, two_feeds, monkeypatch):
     root, full, land_rest = two_feeds
     out = tempfile.mkdtemp(prefix="lotwise-inventory-")
-    jobs.stream_available_inventory(spark, root, out, 1)
+    stop_at_write(monkeypatch, lambda: jobs.stream_available_inventory(spark, root, out, 1), "after")
+    jobs.stream_available_inventory(spark, root, out, 1)  # the first restart succeeds
     land_rest()
     final = jobs.stream_available_inventory(spark, root, out, 1)
     t = load_tables(spark, full)
@@ -104,7 +122,7 @@ def test_live_inventory_with_cars_and_sales_streaming(spark, two_feeds):
         inventory.available_inventory_by_body_type(t), "store_id", "body_style", "available_vehicles")
 
 
-def test_sales_streams_resume_and_match_batch(spark, sales_feed):
+def test_sales_streams_resume_and_match_batch(spark, sales_feed, monkeypatch):
     root, full, land_rest = sales_feed
     out = {name: tempfile.mkdtemp(prefix=f"lotwise-{name}-") for name in ("ingest", "monthly", "high")}
     run = {
@@ -113,7 +131,8 @@ def test_sales_streams_resume_and_match_batch(spark, sales_feed):
         "high": lambda: jobs.stream_high_performing_stores(spark, root, out["high"], 1),
     }
     for job in run.values():
-        job()  # first run: half of the feed
+        stop_at_write(monkeypatch, job, "after")
+        job()  # first restart: half of the feed
     land_rest()
     final = {name: job() for name, job in run.items()}  # restart: the rest
     t = load_tables(spark, full)
@@ -129,7 +148,7 @@ def test_sales_streams_resume_and_match_batch(spark, sales_feed):
     assert again.count() == final["ingest"].count()
 
 
-def test_form_streams_resume_and_match_batch(spark, landing):
+def test_form_streams_resume_and_match_batch(spark, landing, monkeypatch):
     root, full, land_rest = landing
     out = {name: tempfile.mkdtemp(prefix=f"lotwise-{name}-") for name in ("match", "register", "add", "delete")}
     run = {
@@ -138,8 +157,11 @@ def test_form_streams_resume_and_match_batch(spark, landing):
         "add": lambda: jobs.stream_add_vehicles(spark, root, out["add"], 1),
         "delete": lambda: jobs.stream_delete_unsold_vehicles(spark, root, out["delete"], 1),
     }
-    for job in run.values():
-        job()  # first run: half of every feed
+    for name, job in run.items():
+        if name != "match":
+            stop_at_write(monkeypatch, job, "before")
+            stop_at_write(monkeypatch, job, "after")
+        job()  # first full run: half of every feed
     land_rest()
     final = {name: job() for name, job in run.items()}  # restart: the rest
 
@@ -155,3 +177,17 @@ def test_form_streams_resume_and_match_batch(spark, landing):
     assert rows(final["delete"], "removal_seq", "vehicle_id", "status") == rows(
         changes.delete_unsold_vehicles(t.vehicles, t.purchases, t.vehicle_feature_map, logs.removal_requests).outcomes,
         "removal_seq", "vehicle_id", "status")
+    snapshots = sorted(n for n in os.listdir(out["register"]) if n.startswith("snapshot-"))
+    accounts = spark.read.parquet(os.path.join(out["register"], snapshots[-1], "user_accounts.parquet"))
+    assert rows(accounts, "user_id", "email") == rows(
+        changes.register_buyers(t.user_accounts, logs.account_requests).user_accounts, "user_id", "email")
+
+
+def test_ledger_merges_its_batches(spark):
+    ledger = BatchLedger(spark, tempfile.mkdtemp(prefix="lotwise-ledger-"), spark.range(0).schema, merge_every=3)
+    for i in range(7):
+        ledger.write(i, spark.range(i, i + 1))
+        ledger.write(i, spark.range(100, 101))  # a replay adds nothing
+    assert rows(ledger.read(), "id") == [(i,) for i in range(7)]
+    assert rows(ledger.read(before=4), "id") == [(i,) for i in range(4)]
+    assert len(ledger._parts()[1]) <= 3
