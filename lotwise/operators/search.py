@@ -12,7 +12,7 @@ import re
 from collections.abc import Callable
 from decimal import ROUND_DOWN, Decimal, localcontext
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions.numbers import DECIMALS, WHOLE_DIGITS, WIDE_DECIMAL, search_bound
@@ -250,7 +250,9 @@ def search_match_counts(
         .withColumn("_h", F.xxhash64(*group_cols))
         .withColumn("_t", F.row_number().over(Window.partitionBy("_h").orderBy(*group_cols)))
     )
-    # Text: which needles each car text contains.
+    # Car texts that contain the same search texts are one class from here on:
+    # cells are folded by class before any search text is attached, so the
+    # rows grow with the classes and not with cars times texts.
     needles = q.where(~F.col("needle_any")).select(F.col("needle_key").alias("sub")).distinct()
     longest = needles.agg(F.max(F.length("sub"))).first()[0] or 0
     hays = cells.select("hay").distinct()
@@ -267,47 +269,43 @@ def search_match_counts(
             ))).otherwise(F.array().cast("array<string>"))
         ).alias("sub"),
     ).distinct()
-    matches = subs.join(needles, "sub").select("hay", F.col("sub").alias("needle_key"))
-
+    classes = subs.join(needles, "sub").groupBy("hay").agg(F.sort_array(F.collect_list("sub")).alias("found"))
     ranked_cells = rank_of(rank_of(cells, "p", price_ranks, "r_p"), "y", year_ranks, "r_y")
-    by_text = ranked_cells.join(matches, "hay").withColumn("needle_any", F.lit(False))
-    any_text = ranked_cells.withColumn("needle_key", F.lit(_ANY)).withColumn("needle_any", F.lit(True))
-    filed = by_text.unionByName(any_text)
-    filed = filed.select(
-        "*",
-        F.explode(
-            F.array(
-                F.struct(F.col("zip").alias("zip_key"), F.lit(False).alias("zip_any")),
-                F.struct(F.lit(_ANY).alias("zip_key"), F.lit(True).alias("zip_any")),
-            )
-        ).alias("_z"),
-    ).select(
-        "*",
-        F.explode(
-            F.array(
-                F.struct(F.col("body").alias("body_key"), F.lit(False).alias("body_any")),
-                F.struct(F.lit(_ANY).alias("body_key"), F.lit(True).alias("body_any")),
-            )
-        ).alias("_b"),
-    ).select(
-        F.col("_z.zip_key").alias("zip_key"),
-        F.col("_z.zip_any").alias("zip_any"),
-        F.col("_b.body_key").alias("body_key"),
-        F.col("_b.body_any").alias("body_any"),
-        "needle_key",
-        "needle_any",
-        "r_p",
-        "r_y",
-        "n",
+    folded_cells = keep(
+        ranked_cells.join(classes, "hay", "left")
+        .groupBy("zip", "body", "found", "r_p", "r_y")
+        .agg(F.sum("n").alias("n"))
     )
-    # Keep only the groups some search asks about, for each way of bounding,
-    # fold cells that now share a group, then file them under their blocks
-    # one dimension at a time, folding again after each step.
+    # A kind of search is the set of filters it uses. Per kind, cells that differ
+    # in nothing the kind asks about are folded before search texts are attached.
+    flags = ["zip_any", "body_any", "needle_any", "use_p", "use_y"]
+    kinds = wanted.select(*flags).distinct().collect()  # at most 32
+    if not kinds:
+        return searches.select("search_seq", F.lit(0).cast("bigint").alias("matches"))
+
+    def asked_of_cell(kind: Row) -> Column:
+        no_rank, no_text = F.lit(0).cast("bigint"), F.array(F.lit(_ANY))
+        return F.struct(
+            *[F.lit(kind[c]).alias(c) for c in flags],
+            (F.lit(_ANY) if kind.zip_any else F.col("zip")).alias("zip_key"),
+            (F.lit(_ANY) if kind.body_any else F.col("body")).alias("body_key"),
+            (no_text if kind.needle_any else F.col("found")).alias("found"),
+            (F.col("r_p") if kind.use_p else no_rank).alias("r_p"),
+            (F.col("r_y") if kind.use_y else no_rank).alias("r_y"),
+        )
+
     filed = keep(
-        filed.join(wanted, ["zip_key", "zip_any", "body_key", "body_any", "needle_key", "needle_any"])
+        folded_cells.select("n", F.explode(F.array(*map(asked_of_cell, kinds))).alias("k"))
+        .select("n", "k.*")
+        .groupBy(*flags, "zip_key", "body_key", "found", "r_p", "r_y")
+        .agg(F.sum("n").alias("n"))
+        .withColumn("needle_key", F.explode("found"))
+        .join(wanted, ["zip_key", "body_key", "needle_key", *flags])
         .groupBy("_h", "_t", "use_p", "use_y", "r_p", "r_y")
         .agg(F.sum("n").alias("n"))
     )
+    # Cells are filed under their blocks one dimension at a time, folding again
+    # after each step.
     by_price = (
         filed.select("_h", "_t", "use_y", "r_y", "n", F.explode(_point_blocks("r_p", lp, "use_p")).alias("bp"))
         .groupBy("_h", "_t", "use_y", "r_y", "bp")

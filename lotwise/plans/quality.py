@@ -66,39 +66,23 @@ def quarantine_invalid_rows(spark: SparkSession, source: str, out_dir: str | Non
     the counts per table.
 
     The audit is written first, so the split reads it instead of
-    recomputing it. Each table is written once, partitioned by
-    ``quarantined``: ``<table>.parquet/quarantined=false`` is the clean
-    copy and ``quarantined=true`` holds the rejected rows with their rules.
-    The counts come from the written files.
+    recomputing it. Clean rows go to ``clean/<table>.parquet`` with the
+    table's own columns, the others to ``quarantine/<table>.parquet`` with
+    the rules they break. The counts come from the written files.
     """
     out_dir = out_dir or new_run_dir(spark, "quarantine_invalid_rows")
     t = load_tables(spark, source)
     audit = write_and_read(spark, quality.data_quality_audit(t), f"{out_dir}/violations")
-    counted = []
-    for table, marked in quality.mark_quarantine(t, audit).items():
-        path = f"{out_dir}/split/{table}.parquet"
-        marked.withColumn("quarantined", F.col("rules").isNotNull()).write.mode("errorifexists").partitionBy(
-            "quarantined"
-        ).parquet(path)
-        counted.append(
-            spark.read.parquet(path).select(
-                F.lit(table).alias("table_name"),
-                (F.col("quarantined").cast("string") == F.lit("true")).alias("quarantined"),
-            )
+    counts = []
+    for table, (clean, rejected) in quality.split_quarantine(t, audit).items():
+        clean = write_and_read(spark, clean, f"{out_dir}/clean/{table}.parquet")
+        rejected = write_and_read(spark, rejected, f"{out_dir}/quarantine/{table}.parquet")
+        counts.append(
+            clean.agg(F.count(F.lit(1)).alias("clean_rows"))
+            .join(rejected.agg(F.count(F.lit(1)).alias("quarantined_rows")))
+            .select(F.lit(table).alias("table_name"), "clean_rows", "quarantined_rows")
         )
-    union = counted[0]
-    for part in counted[1:]:
-        union = union.unionByName(part)
-    counts = union.groupBy("table_name").agg(
-        F.count(F.when(~F.col("quarantined"), 1)).alias("clean_rows"),
-        F.count(F.when(F.col("quarantined"), 1)).alias("quarantined_rows"),
-    )
-    names = row_counts([(n, df) for n, df in t.items()]).select("table_name")
-    return names.join(counts, "table_name", "left").select(
-        "table_name",
-        F.coalesce("clean_rows", F.lit(0)).alias("clean_rows"),
-        F.coalesce("quarantined_rows", F.lit(0)).alias("quarantined_rows"),
-    )
+    return quality.union_all(counts)
 
 
 def load_tables_report(spark: SparkSession, source: str) -> DataFrame:
