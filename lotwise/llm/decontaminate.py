@@ -34,7 +34,7 @@ from lotwise.llm.staging import stage
 from lotwise.llm.words import words
 
 WINDOW = 13
-# Bytes of window text that one pass over the documents broadcasts.
+# Characters of windows and item ids that one pass over the documents broadcasts.
 BLOCK_BYTES = 16_000_000
 
 
@@ -139,7 +139,7 @@ def matches(docs: DataFrame, items: DataFrame, window: int = WINDOW, near_share:
     windows = stage(
         item_windows(items, window).withColumn("phrase_id", F.monotonically_increasing_id()), "item-windows"
     )
-    size = windows.agg(F.sum(F.length(F.concat_ws(" ", "phrase")))).first()[0] or 0
+    size = windows.agg(F.sum(F.length(F.concat_ws(" ", "phrase", "items")))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     found = [
         _search(docs, windows.where(F.pmod(F.xxhash64("phrase_id"), F.lit(blocks)) == b), window, near_share)

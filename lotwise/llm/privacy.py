@@ -143,14 +143,13 @@ def disclosures(near: DataFrame, counts: DataFrame) -> DataFrame:
         .where(F.col("different") >= SUPPORT)
     )
     beside = near.groupBy("entity").agg(F.count(F.lit(1)).alias("beside"))
-    total = counts.agg(F.sum("count").alias("total"))
-    information = -F.log2(F.least(F.col("beside") / F.col("total"), F.lit(0.5)))
+    total = counts.agg(F.sum("count")).first()[0] or 1
+    information = -F.log2(F.least(F.col("beside") / F.lit(total), F.lit(0.5)))
     # A word near two mentions of an entity is seen twice.
     share = F.least(F.col("together") / F.col("count"), F.lit(1.0))
     return (
         pairs.join(beside, "entity")
         .join(counts.withColumnRenamed("word", "term"), "term")
-        .join(F.broadcast(total))
         .select("entity", "term", (1 + F.log2(share) / information).alias("disclosure"))
     )
 
@@ -164,7 +163,7 @@ def find_spans(docs: DataFrame) -> DataFrame:
         "personal-data",
     )
     near = scanned.select("row_no", F.inline("near"))
-    counts = docs.select(F.explode(words(F.col("text"))).alias("word")).groupBy("word").count()
+    counts = stage(docs.select(F.explode(words(F.col("text"))).alias("word")).groupBy("word").count(), "word-counts")
     revealing = disclosures(near, counts).where(F.col("disclosure") >= GENERALISE)
     terms = (
         near.join(revealing, ["entity", "term"])
