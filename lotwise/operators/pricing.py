@@ -31,9 +31,9 @@ def learn_prices(t: Tables, before: dt.date) -> DataFrame:
     cars = t.vehicles.select("vehicle_id", *[_value(e).alias(e) for e in EFFECTS])
     sales = accepted_sales(t).where(F.col("purchase_date") < F.lit(before))
     rest = sales.join(cars, "vehicle_id").select(*EFFECTS, F.log("sale_price").alias("rest"))
-    mean = rest.agg(F.coalesce(F.avg("rest"), F.lit(0.0)).alias("log_price"))
-    learned = mean.select(F.lit("all").alias("effect"), F.lit("").alias("value"), "log_price")
-    rest = rest.join(F.broadcast(mean)).select(*EFFECTS, (F.col("rest") - F.col("log_price")).alias("rest"))
+    mean = rest.agg(F.avg("rest")).first()[0] or 0.0
+    learned = t.vehicles.sparkSession.createDataFrame([("all", "", mean)], "effect string, value string, log_price double")
+    rest = rest.withColumn("rest", F.col("rest") - mean)
     for effect in EFFECTS:
         sizes = rest.where(F.col(effect).isNotNull()).groupBy(effect).agg(
             (F.sum("rest") / (F.count(F.lit(1)) + CAUTION)).alias("log_price")
@@ -47,10 +47,10 @@ def learn_prices(t: Tables, before: dt.date) -> DataFrame:
 
 def estimate_prices(vehicles: DataFrame, learned: DataFrame) -> DataFrame:
     """``vehicle_id`` and ``estimated_price`` of every car."""
-    mean = learned.where("effect = 'all'").select(F.col("log_price").alias("_all"))
-    cars = vehicles.select("vehicle_id", *[_value(e).alias(e) for e in EFFECTS]).join(F.broadcast(mean))
+    mean = learned.where("effect = 'all'").first().log_price
+    cars = vehicles.select("vehicle_id", *[_value(e).alias(e) for e in EFFECTS])
     for effect in EFFECTS:
         sizes = learned.where(F.col("effect") == effect).select(F.col("value").alias(effect), F.col("log_price").alias(f"_{effect}"))
         cars = cars.join(sizes, effect, "left")
-    log_price = sum((F.coalesce(f"_{e}", F.lit(0.0)) for e in EFFECTS), F.col("_all"))
+    log_price = sum((F.coalesce(f"_{e}", F.lit(0.0)) for e in EFFECTS), F.lit(mean))
     return cars.select("vehicle_id", F.exp(log_price).alias("estimated_price"))

@@ -77,12 +77,14 @@ def quarantine_invalid_rows(spark: SparkSession, source: str, out_dir: str | Non
     for table, (clean, rejected) in quality.split_quarantine(t, audit).items():
         clean = write_and_read(spark, clean, f"{out_dir}/clean/{table}.parquet")
         rejected = write_and_read(spark, rejected, f"{out_dir}/quarantine/{table}.parquet")
-        counts.append(
-            clean.agg(F.count(F.lit(1)).alias("clean_rows"))
-            .join(rejected.agg(F.count(F.lit(1)).alias("quarantined_rows")))
-            .select(F.lit(table).alias("table_name"), "clean_rows", "quarantined_rows")
-        )
-    return quality.union_all(counts)
+        one, none = F.count(F.lit(1)), F.lit(0).cast("bigint")
+        counts.append(clean.agg(one.alias("clean"), none.alias("rejected")).select(F.lit(table).alias("table_name"), "*"))
+        counts.append(rejected.agg(none.alias("clean"), one.alias("rejected")).select(F.lit(table).alias("table_name"), "*"))
+    return (
+        quality.union_all(counts)
+        .groupBy("table_name")
+        .agg(F.sum("clean").alias("clean_rows"), F.sum("rejected").alias("quarantined_rows"))
+    )
 
 
 def load_tables_report(spark: SparkSession, source: str) -> DataFrame:

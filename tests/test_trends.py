@@ -3,10 +3,12 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from lotwise.operators import changes, inventory, pricing, quality, trends
 from lotwise.plans import changes as jobs
+from lotwise.sources.sinks import SecretColumnError, write_result
 from lotwise.sources.tables import load_request_logs, load_tables
 
 from .tables import car, make_tables, sale, store_world
@@ -57,3 +59,13 @@ def test_ranks_of_equal_days_follow_the_sale_number(spark):
     t = make_tables(spark, vehicles=[car(1), car(2), car(3)], purchases=[sale(9, 1), sale(7, 2), sale(8, 3, price=None)], **store_world())
     got = {r.trans_id: r.purchase_number for r in trends.buyer_purchase_history(t).collect()}
     assert got == {7: 1, 9: 2}
+
+
+def test_results_are_written_as_records_or_tables(spark):
+    out = tempfile.mkdtemp(prefix="lotwise-result-")
+    df = spark.createDataFrame([(1, None), (2, "b")], "id long, name string")
+    write_result(df, f"{out}/report")
+    write_result(df, f"{out}/table", "parquet")
+    assert spark.read.schema(df.schema).json(f"{out}/report").count() == spark.read.parquet(f"{out}/table").count() == 2
+    with pytest.raises(SecretColumnError):
+        write_result(df.withColumnRenamed("name", "password"), f"{out}/secret")
