@@ -4,7 +4,7 @@ Every string of ``WIDTH`` bytes that also starts in a document with a smaller
 id is removed, wherever it stands. Equal strings are found with suffix arrays
 by bucket-pointer refinement, spread over the cluster in three steps:
 
-1. Each string of ``WIDTH`` bytes is filed under one of its 12-byte pieces,
+1. Each string of ``WIDTH`` bytes is filed under one of its 10-byte pieces,
    the one with the smallest hash. Equal strings choose the same piece, and
    neighbouring strings mostly do, so they travel together as one fragment.
    Of equal fragments only those of the smallest id travel on; the others are
@@ -37,13 +37,14 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WIDTH, PIECE = 50, 12
+WIDTH, PIECE = 50, 10
 SPAN = WIDTH - PIECE + 1  # places of the piece in a string
 BESIDE = SPAN // 2  # a string holds as many bytes before or after its piece
 PART_BYTES = 4_000_000
 TEXT_AT_ONCE = 2_000_000
 SEND_BYTES = 48_000_000
 TAKE_BYTES = 4_000_000
+RUN_BITS = 8  # for a run's length: fragments are shorter than 256 bytes
 NO_ID = np.iinfo(np.int64).max
 MIX_1, MIX_2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -105,6 +106,11 @@ def mix(eight: np.ndarray, places: list[np.ndarray]) -> np.ndarray:
     return mixed
 
 
+def content_hash(eight: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of most bytes of each fragment; equal fragments have the same."""
+    return mix(eight, [*(begins + i for i in range(0, 41, 8)), *(ends - i for i in (32, 24, 16, 8))])
+
+
 def cut(
     text: np.ndarray, lengths: np.ndarray, ids: np.ndarray, offsets: np.ndarray
 ) -> tuple[Fragments, np.ndarray, np.ndarray]:
@@ -137,8 +143,7 @@ def cut(
     at, piece = starts[first], piece[first]
     length = starts[last] + WIDTH - at
     doc = np.searchsorted(ends, at, "right")
-    end = at + length
-    content = mix(eight, [at, at + 8, at + 16, at + 24, at + 32, at + 40, end - 32, end - 24, end - 16, end - 8])
+    content = content_hash(eight, at, at + length)
     found = Fragments(taken(text, at, length), length, piece - at, ids[doc], at - begins[doc] + offsets[doc])
     return found, hashed[piece], content
 
@@ -162,8 +167,9 @@ def first_copies(found: Fragments, mixed: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def not_alone(found: Fragments) -> np.ndarray:
-    """Fragments that share, with another one, the piece and the bytes on one
-    side of it. Every string of ``WIDTH`` bytes has one of the two sides."""
+    """Fragments that share, with one of another document, the piece and the
+    bytes on one side of it. Every string of ``WIDTH`` bytes has one of the two
+    sides."""
     begins = np.cumsum(found.length, dtype=np.int64) - found.length
     eight, at = next_eight(found.text), begins + found.piece
     shared = np.zeros(len(at), bool)
@@ -173,8 +179,12 @@ def not_alone(found: Fragments) -> np.ndarray:
     ):
         these = np.flatnonzero(fits)
         mixed = mix(eight, [side[these] + i for i in (*range(0, PIECE + BESIDE - 8, 8), PIECE + BESIDE - 8)])
-        _, which, counts = np.unique(mixed, return_inverse=True, return_counts=True)
-        shared[these[counts[which] > 1]] = True
+        order = np.argsort(mixed)
+        heads = np.flatnonzero(np.diff(mixed[order], prepend=~mixed[order[:1]]) != 0)
+        if len(heads):
+            doc = found.doc[these[order]]
+            several = np.minimum.reduceat(doc, heads) != np.maximum.reduceat(doc, heads)
+            shared[these[order[np.repeat(several, np.diff(heads, append=len(order)))]]] = True
     return np.flatnonzero(shared)
 
 
@@ -185,7 +195,7 @@ def buckets(text: np.ndarray, depth: int) -> np.ndarray:
     A bucket's number is the place of its first suffix in the sorted order.
     """
     first = next_eight(text)
-    order = np.argsort(first, kind="stable")
+    order = np.argsort(first)
     begins = np.diff(first[order], prepend=~first[order[:1]]) != 0
     heads = np.flatnonzero(begins)
     bucket = np.empty(len(text) + depth, np.int64)
@@ -200,7 +210,7 @@ def buckets(text: np.ndarray, depth: int) -> np.ndarray:
         alone = new_bucket & np.append(new_bucket[1:], True)
         order, old = order[~alone], old[~alone]
         later = bucket[order + step]
-        sub = np.lexsort((later, old))
+        sub = np.argsort(old * len(bucket) + later)  # later is at least -1, old at most len - 1
         order, old, later = order[sub], old[sub], later[sub]
         heads = np.flatnonzero((np.diff(old, prepend=-1) != 0) | (np.diff(later, prepend=-2) != 0))
         of_old = np.searchsorted(old, old[heads])
@@ -210,18 +220,35 @@ def buckets(text: np.ndarray, depth: int) -> np.ndarray:
     return bucket[: len(text)]
 
 
-def repeated(found: Fragments) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs (id, start, end) of strings that a smaller id has as well."""
+Runs = tuple[np.ndarray, np.ndarray, np.ndarray]  # id, start and end of each
+
+
+def whole(found: Fragments, chosen: np.ndarray) -> Runs:
+    """The given fragments as runs."""
+    start = found.start[chosen]
+    return found.doc[chosen], start, start + found.length[chosen]
+
+
+def repeated(found: Fragments) -> Iterator[Runs]:
+    """Runs of strings that a smaller id has as well. Equal fragments are
+    settled first; only what overlaps in part is left to the suffixes."""
+    ends = np.cumsum(found.length, dtype=np.int64)
+    fresh, copies = first_copies(found, content_hash(next_eight(found.text), ends - found.length, ends))
+    yield whole(found, copies)
+    found = found.pick(fresh)
     found = found.pick(not_alone(found))
-    if not len(found.doc):
-        return found.doc, found.doc, found.doc
+    if len(found.doc):
+        yield _repeated_strings(found)
+
+
+def _repeated_strings(found: Fragments) -> Runs:
     begins = np.cumsum(found.length, dtype=np.int64) - found.length
     strings = found.length.astype(np.int64) - WIDTH + 1
     places = ranges(begins, strings)
     bucket = buckets(found.text, WIDTH)[places]
     owner = np.repeat(np.arange(len(found.doc)), strings)
     doc = found.doc[owner]
-    order = np.argsort(bucket, kind="stable")
+    order = np.argsort(bucket)
     heads = np.flatnonzero(np.diff(bucket[order], prepend=-1) != 0)
     least = np.minimum.reduceat(doc[order], heads)
     removed = np.empty(len(doc), bool)
@@ -234,12 +261,21 @@ def repeated(found: Fragments) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return found.doc[own], places[hit[first]] + shift, places[hit[last]] + shift + WIDTH
 
 
+def planes(numbers: np.ndarray) -> np.ndarray:
+    """All first bytes, then all second ones and so on, which packs well."""
+    return np.ascontiguousarray(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T)
+
+
+def from_planes(packed: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(packed.T).view("<i8").ravel()
+
+
 def _send(some: list[tuple[Fragments, np.ndarray, np.ndarray]], parts: int) -> pa.RecordBatch:
     """One compressed row per part, and the runs that are already known."""
     fragments, hashes, contents = zip(*some)
     found, hashed = joined(fragments), np.concatenate(hashes)
     fresh, copies = first_copies(found, np.concatenate(contents))
-    known = (found.doc[copies], found.start[copies], found.start[copies] + found.length[copies])
+    known = whole(found, copies)
     part = (hashed[fresh] * MIX_2 >> np.uint64(33)).astype(np.int64) % parts
     order = np.argsort(part, kind="stable")
     heads = np.flatnonzero(np.diff(part[order], prepend=-1) != 0)
@@ -253,8 +289,8 @@ def _send(some: list[tuple[Fragments, np.ndarray, np.ndarray]], parts: int) -> p
             ordered.text[ends[a] : ends[b]],
             ordered.length[a:b].astype(np.uint8),
             ordered.piece[a:b].astype(np.uint8),
-            np.diff(doc, prepend=0),
-            ordered.start[a:b].astype(np.uint32),
+            planes(np.diff(doc, prepend=0)),
+            planes(ordered.start[a:b]),
         )
         rows.append((int(part[order[a]]), pack(pickle.dumps((content, None), 5))))
     return pa.RecordBatch.from_arrays(
@@ -298,29 +334,32 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     some: list[Fragments] = []
     current = None
 
-    def result(doc, start, end) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (doc, start, end)], names=["doc_id", "start", "end"])
+    def result(runs: Runs) -> pa.RecordBatch:
+        doc, start, end = runs
+        return pa.RecordBatch.from_arrays([pa.array(doc, pa.int64()), pa.array(start << RUN_BITS | end - start, pa.int64())], names=["doc_id", "run"])
 
     unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         for part, content in zip(batch.column(0).to_pylist(), batch.column(1)):
             if part != current and some:
-                yield result(*repeated(joined(some)))
+                yield from map(result, repeated(joined(some)))
                 some = []
             current = part
             sent, known = pickle.loads(unpack(content.as_py()))
             if known:
-                yield result(*known)
+                yield result(known)
             else:
                 text, length, piece, doc, start = sent
-                some.append(Fragments(text, length.astype(np.int64), piece.astype(np.int64), np.cumsum(doc), start.astype(np.int64)))
+                doc, start = np.cumsum(from_planes(doc)), from_planes(start)
+                some.append(Fragments(text, length.astype(np.int64), piece.astype(np.int64), doc, start))
     if some:
-        yield result(*repeated(joined(some)))
+        yield from map(result, repeated(joined(some)))
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``start`` and ``end`` (in bytes) of runs to remove; runs of
-    one document may overlap. A NULL id is given as the largest number."""
+    """``doc_id`` and ``run`` of the runs to remove: the first byte, then
+    ``RUN_BITS`` bits for the length. Runs of one document may overlap. A NULL
+    id is given as the largest number."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 4 * size // PART_BYTES + 1  # fragments overlap: about four times the text
     return (
@@ -328,7 +367,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         .mapInArrow(_fragments(parts), "part long, content binary")
         .repartition("part")
         .sortWithinPartitions("part")
-        .mapInArrow(_runs, "doc_id long, start long, end long")
+        .mapInArrow(_runs, "doc_id long, run long")
     )
 
 
@@ -348,7 +387,7 @@ def without(text: bytes, starts: list[int], ends: list[int]) -> tuple[bytes, int
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes``, ``n_removed``,
     ``n_spans`` (maximal removed runs) and ``kept`` (the bytes that stay)."""
-    runs = repeated_runs(docs).groupBy(F.col("doc_id").alias("run_id")).agg(F.collect_list(F.struct("start", "end")).alias("runs"))
+    runs = repeated_runs(docs).groupBy(F.col("doc_id").alias("run_id")).agg(F.collect_list("run").alias("runs"))
 
     @F.arrow_udf("binary")
     def packed(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -361,7 +400,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         unpack, rows = zstandard.ZstdDecompressor().decompress, []
         for text, found in zip(texts, runs):
             found, text = found.as_py() or [], unpack(text.as_py())
-            kept, spans = without(text, [r["start"] for r in found], [r["end"] for r in found])
+            starts = [r >> RUN_BITS for r in found]
+            kept, spans = without(text, starts, [a + r % (1 << RUN_BITS) for a, r in zip(starts, found)])
             rows.append((len(text), spans, kept))
         columns = zip(("n_bytes", "n_spans", "kept"), (pa.int64(), pa.int64(), pa.binary()), zip(*rows))
         return pa.StructArray.from_arrays(*zip(*[(pa.array(values, kind), name) for name, kind, values in columns]))
