@@ -41,9 +41,9 @@ WIDTH, PIECE = 50, 10
 SPAN = WIDTH - PIECE + 1  # places of the piece in a string
 BESIDE = SPAN // 2  # a string holds as many bytes before or after its piece
 PART_BYTES = 4_000_000
-TEXT_AT_ONCE = 2_000_000
-SEND_BYTES = 48_000_000
-TAKE_BYTES = 4_000_000
+TEXT_AT_ONCE = 1_000_000
+SEND_BYTES = 28_000_000
+TAKE_BYTES = 1_000_000
 RUN_BITS = 8  # for a run's length: fragments are shorter than 256 bytes
 NO_ID = np.iinfo(np.int64).max
 MIX_1, MIX_2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
