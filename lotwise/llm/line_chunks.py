@@ -1,16 +1,18 @@
 """Removal of multi-line passages that other documents already have.
 
-A document's lines are hashed, and a second hash rolls over pairs of
-neighbouring line hashes. Where that hash falls into one of ``EVERY`` classes
-a chunk ends. Chunk borders therefore depend on the lines around them alone:
-lines put in or taken out elsewhere do not move them, and a passage shared by
-two documents is cut the same way in both. Of all chunks of two lines or more
-with equal bytes, the first (by document id, then place) stays; the others are
-removed. Hashes only find candidates: the bytes are compared before removal.
-
-Everything is DataFrame work inside the JVM. Counts per chunk hash are formed
-before the shuffle, so a passage that a third of all documents share is a
-handful of rows; adaptive execution splits its copies when texts are compared.
+Every two neighbouring lines that stand together at an earlier place (by
+document id, then place) are removed. A passage of two lines or more is thus
+removed whole, wherever it begins and ends and whatever stands around it; a
+single line between lines of its own stays. The first place of every line is
+kept, so no line disappears from the corpus.
+
+Hashes of neighbouring lines find the candidates. Their bytes are compared
+before removal: pairs of different lines that share a hash all stay.
+
+Everything is DataFrame work inside the JVM. First places are formed per hash
+before the shuffle, so lines that a third of all documents share are a handful
+of rows; adaptive execution splits their copies when they are marked. Only
+hashes travel to find repeats; texts travel once, to meet their marks.
 
 Defined results for odd rows: a NULL text counts as empty, which is one empty
 line; a NULL id comes first; rows that repeat both id and text count as one
@@ -19,84 +21,96 @@ document and get equal results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.staging import stage
 
-EVERY = 3
 KEY = ["doc_id", "version"]
+MARKS = "array<struct<place: int, hash: long, later: boolean>>"
 
 
-def _chunked(docs: DataFrame) -> DataFrame:
-    """The documents' lines as an array of chunks, each an array of lines.
-
-    Each array is a column before the next step looks into it, so that it is
-    computed once and not for every line.
-    """
-    text = F.coalesce("text", F.lit(""))
-    size = F.size("lines")
-    return (
-        docs.select("doc_id", F.xxhash64(text).alias("version"), F.split(text, "\n").alias("lines"))
-        .withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
-        # Pairs of neighbouring hashes, so that no step looks up by place.
-        .withColumn("pairs", F.arrays_zip(F.slice("hashes", 1, F.greatest(size - 1, F.lit(0))).alias("a"), F.slice("hashes", 2, size).alias("b")))
-        .withColumn(
-            "ends",
-            F.array_compact(
-                F.concat(
-                    F.transform("pairs", lambda p, i: F.when(F.pmod(F.xxhash64(p["a"], p["b"]), F.lit(EVERY)) == 0, i + 2)),
-                    F.array(size),
-                )
-            ),
-        )
-        .withColumn("ends", F.array_distinct("ends"))
-        .withColumn("starts", F.concat(F.array(F.lit(0)), F.slice("ends", 1, F.size("ends") - 1)))
-        .withColumn("borders", F.arrays_zip(F.col("starts").alias("a"), F.col("ends").alias("b")))
-        .select(*KEY, F.transform("borders", lambda c: F.slice("lines", c["a"] + 1, c["b"] - c["a"])).alias("chunks"))
-    )
+def _neighbours(array: str) -> tuple[Column, Column]:
+    """The array without its last and without its first element."""
+    size = F.size(array)
+    return F.slice(array, 1, F.greatest(size - 1, F.lit(0))), F.slice(array, 2, size)
 
 
-def _repeats(chunked: DataFrame) -> DataFrame:
-    """The chunks to remove: the document's key and ``removed``, their places."""
-    passages = (
-        chunked.select(*KEY, F.posexplode("chunks").alias("place", "chunk"))
-        .where(F.size("chunk") > 1)
-        .select(F.struct(*KEY, "place").alias("at"), F.array_join("chunk", "\n").alias("passage"))
-        .withColumn("hash", F.xxhash64("passage", F.length("passage")))
+def _marks(docs: DataFrame) -> DataFrame:
+    """For each document of several lines its ``marks``, one for each pair of
+    neighbouring lines: the hash if it is repeated, and whether it was seen
+    earlier."""
+    a, b = _neighbours("hashes")
+    pairs = stage(
+        docs.select(*KEY, F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line)).alias("hashes"))
+        .select(*KEY, F.posexplode(F.arrays_zip(a.alias("a"), b.alias("b"))).alias("place", "pair"))
+        .select(F.struct(*KEY, "place").alias("at"), F.xxhash64("pair.a", "pair.b").alias("hash")),
+        "line-pairs",
     )
-    repeated = stage(
-        passages.groupBy("hash").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first < last").drop("last"),
-        "repeated-chunks",
+    repeated = (
+        pairs.groupBy(F.col("hash").alias("repeated"))
+        .agg(F.min("at").alias("first"), F.max("at").alias("last"))
+        .where("first < last")
+        .drop("last")
     )
     # A merge join at every size: how the cost grows is then seen on small
     # tables already.
-    found = stage(passages.join(repeated.hint("merge"), "hash"), "repeated-passages")
-    # Rows that repeat id and text bring the first passage more than once.
-    first = found.where("at = first").select("hash", F.col("passage").alias("first_passage")).distinct()
+    mark = F.struct("at.place", F.col("repeated").alias("hash"), F.coalesce(F.col("at") > F.col("first"), F.lit(False)).alias("later"))
     return (
-        found.where("at > first")
-        .join(first, "hash")
-        .where("passage = first_passage")
-        .groupBy(*[F.col(f"at.{k}").alias(k) for k in KEY])
-        .agg(F.collect_set("at.place").alias("removed"))
+        pairs.join(repeated.hint("merge"), F.col("hash") == F.col("repeated"), "left")
+        .groupBy(*[F.col(f"at.{k}").alias(f"marked_{k}") for k in KEY])
+        # A set, as rows can repeat both id and text.
+        .agg(F.sort_array(F.collect_set(mark)).alias("marks"))
     )
 
 
+def _different(marked: DataFrame) -> list[int]:
+    """The hashes that pairs of different lines share: next to none."""
+    a, b = _neighbours("lines")
+    return [
+        row["hash"]
+        for row in marked.where(F.exists("marks", lambda m: m["hash"].isNotNull()))
+        .select("marks", F.split("text", "\n").alias("lines"))
+        .select(F.inline(F.arrays_zip(F.col("marks.hash").alias("hash"), a.alias("a"), b.alias("b"))))
+        .where("hash is not null")
+        .distinct()
+        .groupBy("hash")
+        .count()
+        .where("count > 1")
+        .collect()
+    ]
+
+
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id``, ``text`` without repeated chunks,
-    ``n_lines``, ``n_removed`` (lines) and ``n_chunks_removed``."""
-    chunked = _chunked(docs)
-    repeats = _repeats(chunked).withColumnRenamed("doc_id", "repeat_id").withColumnRenamed("version", "repeat_version")
-    removed = F.coalesce("removed", F.array().cast("array<int>"))
-    lines = F.flatten("chunks")
-    kept = F.flatten(F.filter("chunks", lambda c, place: ~F.array_contains(removed, place)))
-    return chunked.join(
-        repeats.hint("merge"), F.col("doc_id").eqNullSafe(F.col("repeat_id")) & (F.col("version") == F.col("repeat_version")), "left"
-    ).select(
-        "doc_id",
-        F.array_join(kept, "\n").alias("text"),
-        F.size(lines).cast("long").alias("n_lines"),
-        (F.size(lines) - F.size(kept)).cast("long").alias("n_removed"),
-        F.size(removed).cast("long").alias("n_chunks_removed"),
+    """One row per document: ``doc_id``, ``text`` without repeated passages,
+    ``n_lines``, ``n_removed`` (lines) and ``n_chunks_removed`` (the repeated
+    passages they made up)."""
+    text = F.coalesce("text", F.lit(""))
+    keyed = docs.select("doc_id", F.xxhash64(text).alias("version"), text.alias("text"))
+    marked = stage(
+        keyed.join(
+            _marks(keyed).hint("merge"),
+            F.col("doc_id").eqNullSafe(F.col("marked_doc_id")) & (F.col("version") == F.col("marked_version")),
+            "left",
+        ).select("doc_id", "text", F.coalesce("marks", F.array().cast(MARKS)).alias("marks")),
+        "marked-lines",
+    )
+    different = F.array(*map(F.lit, _different(marked))).cast("array<long>")
+    no = F.array(F.lit(False))
+    # A line goes with the line before it or with the one after it.
+    lines = F.arrays_zip(
+        F.split("text", "\n").alias("line"), F.concat(no, "again").alias("before"), F.concat("again", no).alias("after")
+    )
+    gone = lambda line: line["before"] | line["after"]
+    return (
+        marked.withColumn("again", F.transform("marks", lambda m: m["later"] & ~F.array_contains(different, F.coalesce(m["hash"], F.lit(0)))))
+        .select("doc_id", lines.alias("lines"))
+        .select("doc_id", "lines", F.filter("lines", lambda line: ~gone(line)).alias("kept"))
+        .select(
+            "doc_id",
+            F.array_join("kept.line", "\n").alias("text"),
+            F.size("lines").cast("long").alias("n_lines"),
+            (F.size("lines") - F.size("kept")).cast("long").alias("n_removed"),
+            F.size(F.filter("lines", lambda line: line["after"] & ~line["before"])).cast("long").alias("n_chunks_removed"),
+        )
     )

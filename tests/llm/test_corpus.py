@@ -197,7 +197,7 @@ def test_repeated_chunks(spark, docs, texts, nothing):
     assert got[0].text == rows[0][1] and got[0].n_removed == 0
     for i in (1, 2, 3):
         left = got[i].text.split("\n")
-        assert got[i].n_removed >= 15 and len(left) + got[i].n_removed == got[i].n_lines == 43
+        assert got[i].n_removed >= 30 and len(left) + got[i].n_removed == got[i].n_lines == 43
         assert {f"own start {i}", f"own end {i}"} <= set(left)
     result = {r.doc_id: r for r in line_chunks.drop_repeated_chunks(docs).collect()}
     assert len(result) == len(texts) + 1 and result[texts.index(None)].text == ""
@@ -207,6 +207,26 @@ def test_repeated_chunks(spark, docs, texts, nothing):
     assert line_chunks.drop_repeated_chunks(nothing).count() == 0
 
 
+def test_repeated_passages_go_whole_whatever_stands_around_them(spark, docs, texts):
+    r = random.Random(8)
+    passages = [[f"passage {p} line {i}" for i in range(n)] for p, n in enumerate([2, 2, 3, 4, 6])]
+    rows = []
+    for i in range(30):
+        lines = [f"own {i} {k}" for k in range(r.randint(1, 4))]
+        for passage in r.sample(passages, 2):
+            lines += [*passage, f"own {i} after {passage[0]}"]
+        rows.append((i, "\n".join(lines)))
+    seen = set()
+    got = {x.doc_id: x for x in line_chunks.drop_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows:
+        lines = text.split("\n")
+        pairs = list(zip(lines, lines[1:]))
+        gone = {at + k for at, pair in enumerate(pairs) if pair in seen for k in (0, 1)}
+        seen |= set(pairs)
+        assert got[i].text.split("\n") == [line for at, line in enumerate(lines) if at not in gone]
+        assert got[i].n_removed == len(gone) and got[i].n_chunks_removed == sum(at - 1 not in gone for at in gone)
+
+
 def _tokenizer(name):
     return tokens.definition(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
