@@ -10,8 +10,9 @@ measured over the whole corpus as the share of e's information that t carries:
 with P(e) the share of all words that stand near e, and PMI from the share of
 t's occurrences that do. It is 1 for a word that is only ever used near e. A
 word at or above ``REMOVE`` is removed there, one at or above ``GENERALISE``
-is replaced by its general kind. Only a word seen with the entity in at least
-``SUPPORT`` different surroundings counts, so copies of one text prove nothing.
+is replaced by its general kind. The share of t's occurrences is smoothed: seen
+with e in n different surroundings, it counts n / (n + 1) of what it is. A word
+seen once can thus reveal a rare entity, and copies of one text add nothing.
 
 Defined results for odd rows: a NULL text counts as empty and has no spans;
 repeated rows are counted and reported each by itself.
@@ -42,7 +43,6 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 REACH = 8  # words on either side of an entity
 REACH_CHARS = 400
-SUPPORT = 3
 REMOVE, GENERALISE = 0.9, 0.75
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
@@ -133,20 +133,18 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def disclosures(near: DataFrame, counts: DataFrame) -> DataFrame:
     """``entity``, ``term`` and ``disclosure`` for the words seen with an
-    entity in enough different surroundings. ``counts`` has every word of the
-    corpus with its ``count``."""
+    entity. ``counts`` has every word of the corpus with its ``count``."""
     pairs = (
         near.groupBy("entity", "term", "around")
         .count()
         .groupBy("entity", "term")
         .agg(F.sum("count").alias("together"), F.count("around").alias("different"))
-        .where(F.col("different") >= SUPPORT)
     )
     beside = near.groupBy("entity").agg(F.count(F.lit(1)).alias("beside"))
     total = counts.agg(F.sum("count")).first()[0] or 1
     information = -F.log2(F.least(F.col("beside") / F.lit(total), F.lit(0.5)))
     # A word near two mentions of an entity is seen twice.
-    share = F.least(F.col("together") / F.col("count"), F.lit(1.0))
+    share = F.least(F.col("together") / F.col("count"), F.lit(1.0)) * F.col("different") / (F.col("different") + 1)
     return (
         pairs.join(beside, "entity")
         .join(counts.withColumnRenamed("word", "term"), "term")

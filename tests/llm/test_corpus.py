@@ -300,6 +300,19 @@ def test_revealing_words_are_found_and_clean_texts_left_alone(spark):
     assert "[EMAIL]" in cleaned[3] and "Zorbanek" not in cleaned[3] and cleaned[100] == rows[8][1]
 
 
+def test_words_beside_a_single_mention_can_reveal_it(spark):
+    """The people and addresses are made up."""
+    r = random.Random(9)
+    common = lambda n: " ".join(r.choice(["day", "note", "thing", "road", "and", "with", "from", "early"]) for _ in range(n))
+    copied = f"{common(20)} Vintrell bob@mail.example {common(20)}"
+    rows = [(0, f"{common(20)} Zorbanek ann@mail.example {common(20)}"), *((i, copied) for i in range(1, 5))]
+    rows += [(100 + i, common(1000)) for i in range(100)]
+    found = {x.doc_id: x.spans for x in privacy.find_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, name in enumerate(["Zorbanek", *["Vintrell"] * 4]):
+        assert [(s.kind, rows[i][1][s.start : s.end]) for s in found[i]][0] == ("removed", name)
+        assert len(found[i]) == 2
+
+
 def test_quality_scores_on_held_out_rows(spark, docs, nothing):
     r = random.Random(4)
     word = lambda: "".join(r.choice(["ka", "lo", "mi", "ter", "son"]) for _ in range(r.randint(1, 4)))
