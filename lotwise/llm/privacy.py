@@ -8,9 +8,9 @@ measured over the whole corpus as the share of e's information that t carries:
     disclosure = PMI(e; t) / IC(e),   IC(e) = -log2 P(e)
 
 with P(e) the share of all words that stand near e, and PMI from the share of
-t's occurrences that do. It is 1 for a word that is only ever used near e. A
-word at or above ``REMOVE`` is removed there, one at or above ``GENERALISE``
-is replaced by its general kind. The share of t's occurrences is smoothed: seen
+t's occurrences that do. It is 1 for a word that is only ever used near e. In
+every document that mentions e, a word at or above ``REMOVE`` is removed
+wherever it stands, one at or above ``GENERALISE`` replaced by its general kind. The share of t's occurrences is smoothed: seen
 with e in n different surroundings, it counts n / (n + 1) of what it is. A word
 seen once can thus reveal a rare entity, and copies of one text add nothing.
 
@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 import pyarrow as pa
@@ -46,7 +46,7 @@ REACH_CHARS = 400
 REMOVE, GENERALISE = 0.9, 0.75
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
-NEAR = "array<struct<entity: long, around: long, term: string, start: int, end: int>>"
+NEAR = "array<struct<entity: long, around: long, term: string>>"
 
 
 def _local_start(text: str, low: int, at: int) -> int:
@@ -93,42 +93,66 @@ def entities(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def surroundings(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[int, int, str, int, int]]:
-    """The words near each entity: hash of the entity, hash of what stands
-    directly around it, the word, its start and its end."""
-    near, starts = [], [s[1] for s in spans]
+def _outside(spans: list[tuple[str, int, int]]) -> Callable[[int, int], bool]:
+    """Whether a word from a to b touches none of the spans."""
+    starts = [s[1] for s in spans]
 
     def free(a: int, b: int) -> bool:
         i = bisect_right(starts, b - 1)
         return all(end <= a for _, _, end in spans[max(0, i - 4) : i])
 
-    for kind, start, end in spans:
+    return free
+
+
+def _entity(text: str, span: tuple[str, int, int]) -> int:
+    kind, start, end = span
+    return xxhash.xxh64_intdigest(f"{kind}:{text[start:end]}") >> 1
+
+
+def surroundings(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[int, int, str]]:
+    """The words near each entity: hash of the entity, hash of what stands
+    directly around it, and the word."""
+    near, free = [], _outside(spans)
+    for span in spans:
+        _, start, end = span
         low = max(0, start - REACH_CHARS)
         before = [m.span() for m in WORD.finditer(text, low, start) if m.start() > low or not low][-REACH:]
         after = [m.span() for m in islice(WORD.finditer(text, end), REACH)]
-        tokens = [(text[a:b].translate(LOWERED), a, b) for a, b in before + after if free(a, b)]
-        around = " ".join(t for t, _, _ in tokens[max(0, len(before) - 3) : len(before) + 3])
-        hashed = [xxhash.xxh64_intdigest(x) >> 1 for x in (f"{kind}:{text[start:end]}", around)]
-        near += [(*hashed, t, a, b) for t, a, b in tokens]
+        tokens = [text[a:b].translate(LOWERED) for a, b in before + after if free(a, b)]
+        around = " ".join(tokens[max(0, len(before) - 3) : len(before) + 3])
+        hashed = _entity(text, span), xxhash.xxh64_intdigest(around) >> 1
+        near += [(*hashed, t) for t in tokens]
     return near
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts without personal data are not needed any more and left out."""
     spans_type = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-    near_type = pa.list_(
-        pa.struct([("entity", pa.int64()), ("around", pa.int64()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-    )
+    near_type = pa.list_(pa.struct([("entity", pa.int64()), ("around", pa.int64()), ("term", pa.string())]))
     names = [f.name for f in near_type.value_type]
     for batch in batches:
-        spans, near = [], []
+        texts, spans, held, near = [], [], [], []
         for text in batch.column(1):
             text = text.as_py() or ""
             found = entities(text)
+            texts.append(text if found else None)
             spans.append([{"kind": k, "start": a, "end": b} for k, a, b in found])
+            held.append(list({_entity(text, span) for span in found}))
             near.append([dict(zip(names, row)) for row in surroundings(text, found)])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(spans, spans_type), pa.array(near, near_type)], names=["doc_id", "spans", "near"]
-        )
+        columns = [pa.array(texts, pa.string()), pa.array(spans, spans_type), pa.array(held, pa.list_(pa.int64())), pa.array(near, near_type)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "text", "spans", "held", "near"])
+
+
+def with_terms(text: str, spans: list[dict], terms: dict[str, str]) -> list[dict]:
+    """The spans and every place of the given words outside them, by start.
+    ``terms`` has the kind of span for each word."""
+    free = _outside([(s["kind"], s["start"], s["end"]) for s in spans])
+    found = [
+        {"kind": terms[term], "start": m.start(), "end": m.end()}
+        for m in WORD.finditer(text)
+        if (term := m[0].translate(LOWERED)) in terms and free(*m.span())
+    ]
+    return sorted(spans + found, key=lambda s: (s["start"], KINDS.index(s["kind"])))
 
 
 def disclosures(near: DataFrame, counts: DataFrame) -> DataFrame:
@@ -157,34 +181,37 @@ def find_spans(docs: DataFrame) -> DataFrame:
     the revealing words as ``kind``, ``start``, ``end`` (in characters)."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     scanned = stage(
-        texts.mapInArrow(_scan, f"doc_id long, spans {SPANS}, near {NEAR}").withColumn("row_no", F.monotonically_increasing_id()),
+        texts.mapInArrow(_scan, f"doc_id long, text string, spans {SPANS}, held array<long>, near {NEAR}").withColumn(
+            "row_no", F.monotonically_increasing_id()
+        ),
         "personal-data",
     )
-    near = scanned.select("row_no", F.inline("near"))
     counts = stage(docs.select(F.explode(words(F.col("text"))).alias("word")).groupBy("word").count(), "word-counts")
-    revealing = disclosures(near, counts).where(F.col("disclosure") >= GENERALISE)
+    revealing = disclosures(scanned.select(F.inline("near")), counts).where(F.col("disclosure") >= GENERALISE)
+    mentioning = scanned.where("text is not null")
+    # By word first: a word reveals few entities, but an entity that many
+    # documents mention can have very many revealing words.
     terms = (
-        near.join(revealing, ["entity", "term"])
-        .groupBy("row_no", "start", "end")
+        mentioning.select("row_no", F.explode(F.array_distinct(words(F.col("text")))).alias("term"))
+        .join(revealing, "term")
+        .join(mentioning.select("row_no", F.explode("held").alias("entity")), ["row_no", "entity"])
+        .groupBy("row_no", "term")
         .agg(F.max("disclosure").alias("disclosure"))
-        .select(
-            "row_no",
-            F.struct(
-                F.when(F.col("disclosure") >= REMOVE, "removed").otherwise("generalised").alias("kind"), "start", "end"
-            ).alias("span"),
-        )
+        .select("row_no", F.struct("term", F.when(F.col("disclosure") >= REMOVE, "removed").otherwise("generalised").alias("kind")).alias("term"))
         .groupBy("row_no")
-        .agg(F.collect_list("span").alias("terms"))
-    )
-    order = F.array(*[F.lit(k) for k in KINDS])
-    merged = F.concat("spans", F.coalesce("terms", F.array().cast(SPANS)))
-    keyed = F.transform(
-        merged, lambda s: F.struct(s["start"].alias("start"), F.array_position(order, s["kind"]).alias("rank"), s.alias("span"))
+        .agg(F.collect_list("term").alias("terms"))
     )
+
+    @F.arrow_udf(SPANS)
+    def merged(texts: pa.Array, spans: pa.Array, terms: pa.Array) -> pa.Array:
+        rows = zip(texts, spans.to_pylist(), terms)
+        return pa.array([with_terms(t.as_py(), s, {x["term"]: x["kind"] for x in found.as_py()}) for t, s, found in rows], spans.type)
+
+    revealed = mentioning.join(terms, "row_no").select("row_no", merged("text", "spans", "terms").alias("all_spans"))
     return (
         scanned.select("row_no", "doc_id", "spans")
-        .join(terms, "row_no", "left")
-        .select("doc_id", F.transform(F.array_sort(keyed), lambda s: s["span"]).alias("spans"))
+        .join(revealed, "row_no", "left")
+        .select("doc_id", F.coalesce("all_spans", "spans").alias("spans"))
     )
 
 

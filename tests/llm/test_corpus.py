@@ -313,6 +313,21 @@ def test_words_beside_a_single_mention_can_reveal_it(spark):
         assert len(found[i]) == 2
 
 
+def test_revealing_words_go_everywhere_in_a_document_with_the_data(spark):
+    """The person and the address are made up."""
+    r = random.Random(10)
+    common = lambda n: " ".join(r.choice(["day", "note", "thing", "road", "and", "with", "from", "early"]) for _ in range(n))
+    rows = [(i, f"About ZORBANEK\n{common(100)} Zorbanek ann@mail.example {common(100)} zorbanek") for i in range(4)]
+    rows += [(4, f"Zorbanek {common(100)} ann@mail.example {common(20)}")]
+    rows += [(100 + i, common(1000)) for i in range(100)]
+    found = {x.doc_id: x.spans for x in privacy.find_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows[:5]:
+        places = [(m.start(), m.end()) for m in re.finditer("(?i)zorbanek", text)]
+        assert len(places) == (3 if i < 4 else 1)
+        assert [(s.start, s.end) for s in found[i] if text[s.start : s.end].lower() == "zorbanek"] == places
+    assert not any(found[i] for i, _ in rows[5:])
+
+
 def test_quality_scores_on_held_out_rows(spark, docs, nothing):
     r = random.Random(4)
     word = lambda: "".join(r.choice(["ka", "lo", "mi", "ter", "son"]) for _ in range(r.randint(1, 4)))
