@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.llm import decontaminate, exact_dedup, line_chunks, packing, page_text, privacy, quality, simhash, suffix_dedup, tokens
+from lotwise.llm import (
+    decontaminate,
+    exact_dedup,
+    line_chunks,
+    packing,
+    page_text,
+    privacy,
+    quality,
+    rule_ledger,
+    simhash,
+    suffix_dedup,
+    term_shares,
+    tokens,
+    vector_codes,
+)
 
 
 def _read(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -111,3 +126,35 @@ def without_repeated_strings(spark: SparkSession, source: str) -> DataFrame:
     """What is left of every document without strings that earlier ones have."""
     found = suffix_dedup.remove_repeats(_read(spark, source, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def rule_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Measurements of every document and whether the quality rules keep it."""
+    entries = rule_ledger.ledger(_read(spark, source, "documents").select("doc_id", "text"))
+    return entries.select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        (~rule_ledger.passes("base")).alias("base_failed"),
+        rule_ledger.passes().alias("kept"),
+        "failed",
+    )
+
+
+def source_divergence(spark: SparkSession, source: str) -> DataFrame:
+    """How the sources of each language differ in their use of words."""
+    found = term_shares.divergence(_read(spark, source, "documents"))
+    return found.select("lang", "source", "part", "item", "value", "rank")
+
+
+def compressed_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """Every usable embedding as a code of four bytes, with its error."""
+    coded, books = vector_codes.compress(_read(spark, source, "embeddings").select("vec_id", "label", "embedding"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    two_digits = F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0"))
+    return vector_codes.with_group_error(coded, "label").select(
+        "vec_id", F.array_join(two_digits, "").alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.session import new_run_dir
 
@@ -21,3 +21,10 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     it is read.
     """
     return df.sparkSession.read.schema(df.schema).parquet(stage_files(df, name))
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`stage_files` returned, once nothing reads it
+    any more."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
