@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.llm.tokens import PieceEncoder
+from lotwise.llm.tokens import kept_encoder
 
 LONGEST = 2048
 FLUSH_BYTES = 8_000_000
@@ -39,7 +39,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, longest: int = LONGES
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, rows, size = PieceEncoder(tokenizer), [], 0
+        encoder, rows, size = kept_encoder(tokenizer), [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = encoder.encode(text.as_py()) + end

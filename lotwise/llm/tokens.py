@@ -16,8 +16,10 @@ from __future__ import annotations
 import os
 import re
 import struct
+import sys
 from collections.abc import Iterator
 from itertools import chain
+from types import ModuleType
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -31,7 +33,7 @@ OTHER_SPACE = re.compile(r" (?!\S)")
 SIGNS = ",.!?*%$#&;:"
 # Words of Latin letters that normalisation leaves apart from each other. They
 # are one unit to every tokenizer here, and can go straight to its model.
-LETTERS = re.compile(r" ?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u024F]+")
+LETTERS = re.compile(r"[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u024F]+")
 SLICE_CHARS = 1 << 20
 BATCH_BYTES = 1 << 18
 KEPT_PIECES = 1_000_000
@@ -83,8 +85,11 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.spelling = Spelling(self.tokenizer)
-        self.known: dict[str, bytes] = {}  # pieces, without the space before them
-        self.parts: dict[str, bytes] = {}  # pieces without the signs after them, and the signs
+        # Pieces without the space before them. Those not used for long are
+        # forgotten with the older half.
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.signs: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
         return b"".join(part for some in slices(text or "") for part in self._encode(some))
@@ -98,43 +103,58 @@ class PieceEncoder:
             pieces = [piece[1:] for piece in pieces]
         else:
             first, *pieces = text.split(" ")
-        missing = set(pieces).difference(self.known)
-        if missing:
-            if len(self.known) > KEPT_PIECES:
-                self.known.clear()
-                self.parts.clear()
-                missing = set(pieces)
-            self.known.update(zip(missing, self._learn([" " + piece for piece in missing])))
-        return chain(self._learn([first]), map(self.known.__getitem__, pieces))
-
-    def _learn(self, pieces: list[str]) -> list[bytes]:
-        made_of, rest = [], set()
+        found = list(map(self.known.get, pieces))
+        if None in found:
+            if len(self.known) > KEPT_PIECES // 2:
+                self.known, self.older = {}, self.known
+            self._learn(set(pieces).difference(self.known))
+            found = map(self.known.__getitem__, pieces)
+        return chain(self._encode_batch([first]), found)
+
+    def _learn(self, pieces: set[str]) -> None:
+        known, older, signed, rest = self.known, self.older, [], set()
         model, spelt = self.tokenizer.model, self.spelling.__getitem__
         for piece in pieces:
+            if piece in older:
+                known[piece] = older[piece]
+                continue
             stem = piece.rstrip(SIGNS)
-            parts = (stem, piece[len(stem) :]) if stem != piece and stem[-1:].isalpha() else (piece,)
-            made_of.append(parts)
-            for part in parts:
-                if part in self.parts:
-                    continue
-                if LETTERS.fullmatch(part):
-                    ids = [token.id for token in model.tokenize("".join(map(spelt, part)))]
-                    self.parts[part] = struct.pack(f"<{len(ids)}I", *ids)
-                else:
-                    rest.add(part)
+            if stem != piece and stem[-1:].isalpha():
+                signed.append((piece, stem, piece[len(stem) :]))
+            else:
+                stem = piece
+            if stem in known:
+                continue
+            if LETTERS.fullmatch(stem):
+                ids = [token.id for token in model.tokenize("".join(map(spelt, " " + stem)))]
+                known[stem] = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                rest.add(stem)
         batch, size = [], 0
-        for part in rest:
-            batch.append(part)
-            size += len(part)
+        for stem in rest:
+            batch.append(stem)
+            size += len(stem)
             if size > BATCH_BYTES:
-                self._encode_batch(batch)
+                known.update(zip(batch, self._encode_batch([" " + some for some in batch])))
                 batch, size = [], 0
-        self._encode_batch(batch)
-        return [b"".join(map(self.parts.__getitem__, parts)) for parts in made_of]
+        known.update(zip(batch, self._encode_batch([" " + some for some in batch])))
+        new = list({signs for _, _, signs in signed}.difference(self.signs))
+        self.signs.update(zip(new, self._encode_batch(new)))
+        for piece, stem, signs in signed:
+            known[piece] = known[stem] + self.signs[signs]
 
-    def _encode_batch(self, batch: list[str]) -> None:
-        for part, found in zip(batch, self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)):
-            self.parts[part] = struct.pack(f"<{len(found.ids)}I", *found.ids)
+    def _encode_batch(self, batch: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+        return [struct.pack(f"<{len(one.ids)}I", *one.ids) for one in found]
+
+
+def kept_encoder(tokenizer: str) -> PieceEncoder:
+    """The encoder of this Python process. Spark runs many tasks in one process,
+    and each finds the pieces that those before it have learned."""
+    held = sys.modules.setdefault("lotwise_kept_encoders", ModuleType("lotwise_kept_encoders"))
+    if getattr(held, "tokenizer", None) != tokenizer:
+        held.tokenizer, held.encoder = tokenizer, PieceEncoder(tokenizer)
+    return held.encoder
 
 
 def token_count(text: Column, tokenizer: str) -> Column:
@@ -143,7 +163,7 @@ def token_count(text: Column, tokenizer: str) -> Column:
 
     @F.arrow_udf("long")
     def counted(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = PieceEncoder(tokenizer)
+        encoder = kept_encoder(tokenizer)
         for texts in arrays:
             yield pa.array([encoder.count(t.as_py()) for t in texts], pa.int64())
 
