@@ -155,6 +155,42 @@ def _ranks(values: DataFrame) -> tuple[DataFrame, int]:
     return ranked, distinct.count()
 
 
+def parsed_searches(searches: DataFrame, *others: str) -> DataFrame:
+    """The filters each logged search sets; NULL where it sets none."""
+    return searches.select(
+        "search_seq",
+        *others,
+        blank_to_null(trim_space("zip_code")).alias("zip"),
+        blank_to_null(F.lower(trim_space("text"))).alias("needle"),
+        F.when(~is_blank("body_style"), F.col("body_style")).alias("body"),
+        search_bound("min_price").alias("lo"),
+        search_bound("max_price").alias("hi"),
+        search_bound("year_from").alias("ylo"),
+        search_bound("year_to").alias("yhi"),
+    )
+
+
+def contained_texts(hays: DataFrame, needles: DataFrame) -> DataFrame:
+    """``hay`` and ``sub`` for every distinct car text (``hay``) and search text
+    (``sub``) that stands in it: each car text is cut into its substrings, up
+    to the longest search text, and these are joined to the search texts."""
+    longest = needles.agg(F.max(F.length("sub"))).first()[0] or 0
+    length = F.length("hay")
+    subs = hays.distinct().select(
+        "hay",
+        F.explode(
+            F.when(length > 0, F.flatten(F.transform(
+                F.sequence(F.lit(1), length),
+                lambda i: F.transform(
+                    F.sequence(F.lit(1), F.least(F.lit(max(longest, 1)), length - i + 1)),
+                    lambda n: F.substring(F.col("hay"), i, n),
+                ),
+            ))).otherwise(F.array().cast("array<string>"))
+        ).alias("sub"),
+    ).distinct()
+    return subs.join(needles, "sub")
+
+
 def search_match_counts(
     listing: DataFrame, searches: DataFrame, stage: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataFrame:
@@ -186,17 +222,7 @@ def search_match_counts(
         .agg(F.count(F.lit(1)).alias("n"))
     )
     cells = keep(cells)
-    q = searches.select(
-        "search_seq",
-        blank_to_null(trim_space("zip_code")).alias("zip"),
-        blank_to_null(F.lower(trim_space("text"))).alias("needle"),
-        F.when(~is_blank("body_style"), F.col("body_style")).alias("body"),
-        search_bound("min_price").alias("lo"),
-        search_bound("max_price").alias("hi"),
-        search_bound("year_from").alias("ylo"),
-        search_bound("year_to").alias("yhi"),
-    )
-    q = keep(q)
+    q = keep(parsed_searches(searches))
 
     # Rank spaces shared by car values and search bounds.
     price_ranks, n_price = _ranks(
@@ -254,22 +280,7 @@ def search_match_counts(
     # cells are folded by class before any search text is attached, so the
     # rows grow with the classes and not with cars times texts.
     needles = q.where(~F.col("needle_any")).select(F.col("needle_key").alias("sub")).distinct()
-    longest = needles.agg(F.max(F.length("sub"))).first()[0] or 0
-    hays = cells.select("hay").distinct()
-    length = F.length("hay")
-    subs = hays.select(
-        "hay",
-        F.explode(
-            F.when(length > 0, F.flatten(F.transform(
-                F.sequence(F.lit(1), length),
-                lambda i: F.transform(
-                    F.sequence(F.lit(1), F.least(F.lit(max(longest, 1)), length - i + 1)),
-                    lambda n: F.substring(F.col("hay"), i, n),
-                ),
-            ))).otherwise(F.array().cast("array<string>"))
-        ).alias("sub"),
-    ).distinct()
-    classes = subs.join(needles, "sub").groupBy("hay").agg(F.sort_array(F.collect_list("sub")).alias("found"))
+    classes = contained_texts(cells.select("hay"), needles).groupBy("hay").agg(F.sort_array(F.collect_list("sub")).alias("found"))
     ranked_cells = rank_of(rank_of(cells, "p", price_ranks, "r_p"), "y", year_ranks, "r_y")
     folded_cells = keep(
         ranked_cells.join(classes, "hay", "left")

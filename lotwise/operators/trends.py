@@ -178,9 +178,9 @@ def _medians(df: DataFrame, group: str, value: str, tie: str, name: str) -> Data
     return ranked.where(middle).groupBy(group).agg(F.avg(value).alias(name))
 
 
-def model_turnover(t: Tables) -> DataFrame:
-    """Per brand and model with a sale: cars sold, how fast, how far below the
-    asking price, and how many are left."""
+def _models(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Brands and models as on their first car (``_first``), and the cars with
+    the id of that car (``group_id``)."""
     named = t.vehicles.where("brand is not null and model is not null").withColumns(
         {"_brand": folded("brand"), "_model": folded("model")}
     )
@@ -188,6 +188,13 @@ def model_turnover(t: Tables) -> DataFrame:
     cars = named.join(models, ["_brand", "_model"]).select(
         "vehicle_id", "price", "created_stamp", F.col("_first.vehicle_id").alias("group_id")
     )
+    return models, cars
+
+
+def model_turnover(t: Tables) -> DataFrame:
+    """Per brand and model with a sale: cars sold, how fast, how far below the
+    asking price, and how many are left."""
+    models, cars = _models(t)
     sales = accepted_sales(t).select("vehicle_id", "purchase_date", "sale_price").join(cars, "vehicle_id").select(
         "group_id",
         "vehicle_id",
@@ -211,3 +218,29 @@ def model_turnover(t: Tables) -> DataFrame:
             F.coalesce("available_cars", F.lit(0)).alias("available_cars"),
         )
     )
+
+
+def time_to_sell_curves(t: Tables, as_of: dt.date) -> DataFrame:
+    """Per brand and model, the share of cars still unsold after n days (the
+    Kaplan-Meier estimate): a car without a sale up to ``as_of`` counts as at
+    risk for the days it has been listed, and then as gone unsold."""
+    models, cars = _models(t)
+    listed = utc_date("created_stamp")
+    sales = accepted_sales(t).where(F.col("purchase_date") <= F.lit(as_of)).select("vehicle_id", "purchase_date")
+    lasted = F.greatest(F.date_diff(F.coalesce("purchase_date", F.lit(as_of)), listed), F.lit(0))
+    by_days = (
+        cars.where(listed <= F.lit(as_of))
+        .join(sales, "vehicle_id", "left")
+        .groupBy("group_id", lasted.alias("days"))
+        .agg(F.count(F.lit(1)).alias("cars"), F.count("purchase_date").alias("sold"))
+    )
+    # One row per model and number of days from here on.
+    later = Window.partitionBy("group_id").orderBy("days").rowsBetween(0, Window.unboundedFollowing)
+    so_far = Window.partitionBy("group_id").orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        by_days.withColumn("at_risk", F.sum("cars").over(later))
+        .where("sold > 0")
+        .withColumn("unsold_share", F.product(F.lit(1.0) - F.col("sold") / F.col("at_risk")).over(so_far))
+        .join(models.select(F.col("_first.vehicle_id").alias("group_id"), "_first.brand", "_first.model"), "group_id")
+        .select("brand", "model", "days", "at_risk", "sold", "unsold_share")
+    )

@@ -12,8 +12,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwise.operators import exports, inventory, sales, search, trends
-from lotwise.sources.tables import load_tables
+from lotwise.operators import accounts, alerts, exports, inventory, sales, search, spelling, trends
+from lotwise.session import shared_root
+from lotwise.sources.tables import load_request_logs, load_tables
 
 # The day the dashboard reports on; the monthly report covers its calendar
 # month.
@@ -125,10 +126,6 @@ def search_listing_export(
 
 def search_match_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count the unsold cars each logged dashboard search finds."""
-    from lotwise.sources.tables import load_request_logs
-
-    from lotwise.session import shared_root
-
     shared_root(spark)
     listing = inventory.available_listing(load_tables(spark, source))
     return search.search_match_counts(
@@ -166,3 +163,24 @@ def store_stock_movements(spark: SparkSession, source: str, last_month: dt.date
 
 def model_turnover(spark: SparkSession, source: str) -> DataFrame:
     return trends.model_turnover(load_tables(spark, source))
+
+
+def time_to_sell_curves(spark: SparkSession, source: str, as_of: dt.date = TREND_DAY) -> DataFrame:
+    return trends.time_to_sell_curves(load_tables(spark, source), as_of)
+
+
+def saved_search_alerts(spark: SparkSession, source: str, day: dt.date = TREND_DAY, limit: int = 10) -> DataFrame:
+    """The cars newly listed on ``day`` that each logged search meets."""
+    listing = alerts.new_listings(load_tables(spark, source), day)
+    return alerts.saved_search_alerts(listing, load_request_logs(spark, source).search_requests, limit)
+
+
+def search_spelling_suggestions(spark: SparkSession, source: str) -> DataFrame:
+    """The nearest brand or model for searched texts that no unsold car has."""
+    shared_root(spark)
+    listing = inventory.available_listing(load_tables(spark, source))
+    return spelling.search_spelling_suggestions(listing, load_request_logs(spark, source).search_requests)
+
+
+def linked_accounts(spark: SparkSession, source: str) -> DataFrame:
+    return accounts.linked_accounts(load_tables(spark, source).user_accounts)
