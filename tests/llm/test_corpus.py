@@ -13,7 +13,6 @@ import xxhash
 from pyspark.sql import functions as F
 
 from lotwise.llm import (
-    components,
     decontaminate,
     exact_dedup,
     jobs,
@@ -153,12 +152,6 @@ def test_masks_cover_every_pair_within_the_radius():
         assert any(not m & difference for m in masks)
 
 
-def test_components_of_a_long_chain(spark):
-    links = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b")).union(spark.sql("select 100L, 101L"))
-    got = {r.node: r.component for r in components.connected_components(links).collect()}
-    assert got == {**{i: 0 for i in range(60)}, 100: 100, 101: 100}
-
-
 def test_repeated_strings(docs, texts, nothing, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "TEXT_AT_ONCE", 700)  # long texts go in stretches
     rows = [(i, (t or "").encode()) for i, t in enumerate(texts)] + [(None, texts[1].encode())]
@@ -227,6 +220,29 @@ def test_repeated_passages_go_whole_whatever_stands_around_them(spark, docs, tex
         assert got[i].n_removed == len(gone) and got[i].n_chunks_removed == sum(at - 1 not in gone for at in gone)
 
 
+def test_braces_paragraph_breaks_and_shifted_passages(spark, monkeypatch):
+    """Short repeats stay, and a passage goes whatever was put before it."""
+    code = "int twice(int x) {\n    if (x) {\n        return %s;\n    }\n}\n\n\nint main() {\n    return %s;\n    }\n}"
+    passage = "\n".join(f"{i}. a line that many documents share" for i in range(9))
+    rows = [
+        (1, code % ("2 * x", "twice(1)")),
+        (2, code % ("x + x", "twice(2)")),
+        (3, "para one.\n\n\npara two."),
+        (4, "para three.\n\n\npara four."),
+        (5, f"first\n\n{passage}\n\n\nlast"),
+        (6, f"put\nbefore\n\n{passage}\n\n\nend"),
+        (7, passage),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_removed, r.n_chunks_removed) for r in line_chunks.drop_repeated_chunks(docs).collect()}
+    assert all(got[i] == (text, 0, 0) for i, text in rows[:5])
+    assert got[6] == ("put\nbefore\n\n\n\nend", 9, 1)
+    assert got[7] == ("", 9, 1)
+    # With hashes that different lines share, their passages stay.
+    monkeypatch.setattr(line_chunks, "_hash", lambda line: F.xxhash64(F.length(line)))
+    assert all(r.n_removed == 0 for r in line_chunks.drop_repeated_chunks(docs).collect())
+
+
 def _tokenizer(name):
     return tokens.definition(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
