@@ -10,10 +10,11 @@ source and its language. Two passes over the texts count the terms:
    with the hashes telling the place. A hash gives every word some place, so
    the term stored there is compared before its count rises.
 
-The hashes are sent to the tasks in blocks of a fixed size; a vocabulary above
-that size takes another pass for each block. Tasks hand on their arrays
-whenever these reach a fixed size. From then on only arrays travel, never
-words.
+The hashes are sent to all tasks as long as they stay below a fixed size, and
+from then on only arrays travel, never words. The words of a larger vocabulary
+are added up by source and meet the hash of their shard in the task that holds
+it. Either way the second pass reads each text once, and tasks hand on what
+they have counted whenever it reaches a fixed size.
 
 Terms are runs of ASCII letters and other non-ASCII characters, with A-Z
 lower-cased. Shares are in billionths with one added to every count, and all
@@ -27,22 +28,27 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.llm.slices import slices
 from lotwise.llm.staging import stage
+from lotwise.operators.joins import salted_join
 
 SHARD_TERMS = 1024
-# Characters of terms whose hashes one pass over the texts sends to each task.
-BLOCK_CHARS = 32_000_000
-# Distinct words and array elements that a task holds before it hands them on.
-HELD_WORDS = 500_000
-HELD_COUNTS = 8_000_000
+# Bytes of hashes that are sent to every task.
+SENT_BYTES = 64_000_000
+# Distinct words, words, and places of terms that a task holds before it hands
+# them on.
+HELD_WORDS = 400_000
+HELD_TEXT = 2_000_000
+HELD_PLACES = 16_000_000
 BILLION = 1_000_000_000
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 # Shifts of a bucket that are tried at once.
@@ -63,14 +69,22 @@ def hashes(words: list[bytes]) -> np.ndarray:
 # ---------------------------------------------------------------- hashing
 
 
-def _places(h: np.ndarray, shift: np.ndarray | int, size: int) -> np.ndarray:
+def _modulo(h: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+    return (h % np.asarray(size, np.uint64)).astype(np.int64)
+
+
+def _places(h: np.ndarray, shift: np.ndarray, size: np.ndarray | int) -> np.ndarray:
     """The place of each hash after its bucket's shift."""
-    mixed = (h ^ (np.asarray(shift, np.uint64) * MIX)) * np.uint64(0xD6E8FEB86659FD93)
-    return ((mixed ^ (mixed >> np.uint64(32))) % np.uint64(size)).astype(np.int64)
+    mixed = (h ^ (shift.astype(np.uint64) * MIX)) * np.uint64(0xD6E8FEB86659FD93)
+    return _modulo(mixed ^ (mixed >> np.uint64(32)), size)
+
 
+def _buckets(h: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+    return _modulo(h >> np.uint64(40), size // 3 + 1)
 
-def _buckets(h: np.ndarray, size: int) -> np.ndarray:
-    return ((h >> np.uint64(40)) % np.uint64(size // 3 + 1)).astype(np.int64)
+
+def _shards(h: np.ndarray, count: int) -> np.ndarray:
+    return _modulo(h & np.uint64(0xFFFFFF), count)
 
 
 def perfect_hash(words: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
@@ -98,31 +112,44 @@ def perfect_hash(words: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
     return shifts, stored
 
 
-class Shards:
-    """The perfect hashes of one language, looked up for many words at once."""
+class Vocabulary:
+    """The perfect hashes of one language in flat arrays: a shard's terms, and
+    the shifts of its buckets, follow those of the shard before."""
 
-    def __init__(self, count: int) -> None:
-        self.count = count
-        self.rows: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    def __init__(self, shards: pa.Table) -> None:
+        self.count = shards.column("shards")[0].as_py()
+        self.held = shards.column("shard").to_numpy()
+        shifts, terms = (shards.column(c).combine_chunks() for c in ("shifts", "terms"))
+        self.shifts, self.terms = shifts.flatten().to_numpy(), terms.flatten()
+        self.size, self.first, self.first_shift = (np.zeros(self.count, np.int64) for _ in range(3))
+        self.size[self.held] = terms.value_lengths().to_numpy()
+        self.first[self.held] = np.diff(terms.offsets.to_numpy(), prepend=0)[:-1].cumsum()
+        self.first_shift[self.held] = np.diff(shifts.offsets.to_numpy(), prepend=0)[:-1].cumsum()
 
-    def find(self, words: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each shard the places of the words that it stores, and where
-        these are in ``words``."""
+    def find(self, words: list[bytes]) -> np.ndarray:
+        """The place of each word among all terms; -1 if it is none of them."""
         h = hashes(words)
-        shard = _shard_of(h, self.count)
-        order = np.argsort(shard, kind="stable")
-        held = np.array(words, object)
-        for group in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
-            if not len(group) or shard[group[0]] not in self.rows:
-                continue
-            shifts, stored = self.rows[shard[group[0]]]
-            place = _places(h[group], shifts[_buckets(h[group], len(stored))], len(stored))
-            same = stored[place] == held[group]
-            yield int(shard[group[0]]), place[same], group[same]
+        shard = _shards(h, self.count)
+        known = np.flatnonzero(self.size[shard])
+        h, shard = h[known], shard[known]
+        size = self.size[shard]
+        place = self.first[shard] + _places(h, self.shifts[self.first_shift[shard] + _buckets(h, size)], size)
+        same = pc.equal(self.terms.take(pa.array(place)), pa.array(words, pa.binary()).take(pa.array(known)))
+        found = np.full(len(words), -1)
+        found[known] = np.where(same.to_numpy(zero_copy_only=False), place, -1)
+        return found
+
+    def by_shard(self, counts: np.ndarray) -> Iterator[tuple[int, bytes]]:
+        """The shards in which something was counted, with their counts."""
+        for shard in self.held:
+            part = counts[self.first[shard] : self.first[shard] + self.size[shard]]
+            if part.any():
+                yield int(shard), part.astype(np.int64).tobytes()
 
 
-def _shard_of(h: np.ndarray, count: int) -> np.ndarray:
-    return ((h & np.uint64(0xFFFFFF)) % np.uint64(count)).astype(np.int64)
+def _vocabularies(shards: pa.Table) -> dict[str, Vocabulary]:
+    langs = pc.unique(shards.column("lang"))
+    return {lang.as_py(): Vocabulary(shards.filter(pc.equal(shards.column("lang"), lang))) for lang in langs}
 
 
 # ---------------------------------------------------------------- first pass
@@ -135,15 +162,9 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     def made() -> Iterator[pa.RecordBatch]:
         for lang, seen in held.items():
             words = list(seen)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([lang] * len(words), pa.string()),
-                    pa.array(words, pa.binary()),
-                    pa.array(hashes(words).astype(np.int64)),
-                    pa.array(seen.values(), pa.int64()),
-                ],
-                names=["lang", "term", "h", "docs"],
-            )
+            columns = [pa.array([lang] * len(words), pa.string()), pa.array(words, pa.binary())]
+            columns += [pa.array(hashes(words).astype(np.int64)), pa.array(seen.values(), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "term", "h", "docs"])
         held.clear()
 
     for batch in batches:
@@ -175,7 +196,7 @@ def hashed_shards(frequent: DataFrame) -> DataFrame:
         )
 
     return (
-        frequent.join(sizes, "lang")
+        salted_join(frequent, sizes, "lang", "h")
         .withColumn("shards", F.expr(f"vocabulary div {SHARD_TERMS} + 1"))
         .withColumn("shard", F.expr("(h & 16777215) % shards"))
         .groupBy("lang", "shard")
@@ -186,50 +207,93 @@ def hashed_shards(frequent: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- second pass
 
 
-def _recount(block: pa.Table):
-    """Count the terms of a block of shards in one task."""
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, dict]]:
+    """The words of a task's texts, some texts at a time: the number of each
+    different word by language, and arrays of these numbers by source."""
+    numbers: dict[str, defaultdict] = defaultdict(lambda: defaultdict(count().__next__))
+    found: dict[tuple[str, str], list[np.ndarray]] = defaultdict(list)
+    size = 0
+    for batch in batches:
+        for lang, source, text in zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist(), batch.column("text")):
+            for some in terms(text.as_py()):
+                found[lang, source].append(np.fromiter(map(numbers[lang].__getitem__, some), np.int32, len(some)))
+                size += len(some)
+            if size > HELD_TEXT or sum(map(len, numbers.values())) > HELD_WORDS:
+                yield numbers, found
+                numbers.clear()
+                found.clear()
+                size = 0
+    yield numbers, found
+
+
+def _recount(shards: pa.Table):
+    """Count the frequent terms in one task, in dense arrays."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, Shards] = {}
-        for row in block.to_pylist():
-            shards = known.setdefault(row["lang"], Shards(row["shards"]))
-            shards.rows[row["shard"]] = np.array(row["shifts"], np.int64), np.array(row["terms"], object)
-        words: dict[tuple[str, str], Counter] = defaultdict(Counter)
-        slots: dict[tuple[str, str, int], np.ndarray] = {}
-
-        def count() -> Iterator[pa.RecordBatch]:
-            for (lang, source), seen in words.items():
-                if lang not in known:
-                    continue
-                times = np.fromiter(seen.values(), np.int64, len(seen))
-                for shard, place, at in known[lang].find(list(seen)):
-                    key = lang, source, shard
-                    if key not in slots:
-                        slots[key] = np.zeros(len(known[lang].rows[shard][1]), np.int64)
-                    slots[key][place] += times[at]
-                if len(slots) * SHARD_TERMS > HELD_COUNTS:
-                    yield made()
-            words.clear()
-
-        def made() -> pa.RecordBatch:
-            keys = list(zip(*slots)) or [(), (), ()]
-            columns = [pa.array(keys[0], pa.string()), pa.array(keys[1], pa.string()), pa.array(keys[2], pa.int64())]
-            columns.append(pa.array([s.tobytes() for s in slots.values()], pa.binary()))
-            slots.clear()
-            return pa.RecordBatch.from_arrays(columns, names=["lang", "source", "shard", "counts"])
-
-        for batch in batches:
-            for lang, source, text in zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist(), batch.column("text")):
-                for some in terms(text.as_py()):
-                    words[lang, source].update(some)
-            if sum(map(len, words.values())) > HELD_WORDS:
-                yield from count()
-        yield from count()
-        yield made()
+        known = _vocabularies(shards)
+        # The places of the terms that each source uses. Its dense array is made
+        # when they are handed on, so there is only one at a time.
+        held: dict[tuple[str, str], list[np.ndarray]] = defaultdict(list)
+
+        def made() -> Iterator[pa.RecordBatch]:
+            kinds = [pa.string(), pa.string(), pa.int64(), pa.binary()]
+            while held:
+                (lang, source), places = held.popitem()
+                slots = np.bincount(np.concatenate(places), minlength=len(known[lang].terms))
+                columns = list(zip(*((lang, source, *part) for part in known[lang].by_shard(slots)))) or [()] * 4
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, k) for c, k in zip(columns, kinds)], names=["lang", "source", "shard", "counts"]
+                )
+
+        size = 0
+        for numbers, found in _numbered(batches):
+            place = {lang: known[lang].find(list(words)) for lang, words in numbers.items() if lang in known}
+            for (lang, source), parts in found.items():
+                if lang in known:
+                    at = place[lang][np.concatenate(parts)]
+                    held[lang, source].append(at[at >= 0].astype(np.int32))
+                    size += len(at)
+            if size > HELD_PLACES:
+                yield from made()
+                size = 0
+        yield from made()
 
     return run
 
 
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often a task's sources use each word."""
+    for numbers, found in _numbered(batches):
+        for (lang, source), parts in found.items():
+            times = np.bincount(np.concatenate(parts), minlength=len(numbers[lang]))
+            words = [word for word, n in zip(numbers[lang], times) if n]
+            columns = [pa.array([lang] * len(words), pa.string()), pa.array([source] * len(words), pa.string())]
+            columns += [pa.array(words, pa.binary()), pa.array(hashes(words).astype(np.int64)), pa.array(times[times > 0])]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "source", "term", "h", "n"])
+
+
+def _fill(words: pa.Table, shard: pa.Table) -> pa.Table:
+    """The dense arrays of one shard, from the words that its sources use."""
+    rows = []
+    if len(words) and len(shard):
+        terms = Vocabulary(shard.rename_columns([c.removeprefix("stored_") for c in shard.column_names]))
+        at, n = terms.find(words.column("term").to_pylist()), words.column("n").to_numpy()
+        sources = words.column("source").to_numpy()
+        for source in set(sources[at >= 0]):
+            mine = (sources == source) & (at >= 0)
+            counts = np.zeros(len(terms.terms), np.int64)
+            counts[at[mine]] = n[mine]
+            rows.append((words.column("lang")[0].as_py(), source, shard.column("stored_shard")[0].as_py(), counts.tobytes()))
+    kinds = [pa.string(), pa.string(), pa.int64(), pa.binary()]
+    columns = list(zip(*rows)) or [()] * 4
+    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names=["lang", "source", "shard", "counts"])
+
+
+def _stored(shards: DataFrame) -> DataFrame:
+    """The shards with names of their own, for grouping beside other tables."""
+    return shards.withColumnsRenamed({"lang": "stored_lang", "shard": "stored_shard"})
+
+
 def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One array for each key; equal keys follow each other."""
     key, total = None, None
@@ -255,15 +319,22 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def term_counts(docs: DataFrame, shards: DataFrame) -> DataFrame:
     """``counts`` (packed 64-bit numbers by place) and their sum ``n`` for each
     ``lang``, ``source`` and ``shard`` in which the source has a term."""
-    sizes = F.aggregate("terms", F.lit(0), lambda n, t: n + F.octet_length(t) + 40)
-    blocks = (shards.agg(F.sum(sizes)).first()[0] or 0) // BLOCK_CHARS + 1
-    found = None
-    for b in range(blocks):
-        block = shards.where(F.pmod(F.xxhash64("lang", "shard"), F.lit(blocks)) == b).toArrow()
-        part = docs.mapInArrow(_recount(block), "lang string, source string, shard long, counts binary")
-        found = found.unionByName(part) if found else part
+    schema = "lang string, source string, shard long, counts binary"
     keys = ["lang", "source", "shard"]
-    return found.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_summed, "lang string, source string, shard long, counts binary, n long")
+    size = shards.agg(F.sum(F.aggregate("terms", F.lit(0), lambda n, t: n + F.octet_length(t) + 8))).first()[0] or 0
+    if size <= SENT_BYTES:
+        found = docs.mapInArrow(_recount(shards.toArrow()), schema)
+    else:
+        words = docs.mapInArrow(_word_counts, "lang string, source string, term binary, h long, n long")
+        words = words.groupBy("lang", "source", "term", "h").agg(F.sum("n").alias("n"))
+        found = (
+            salted_join(words, shards.groupBy("lang").agg(F.first("shards").alias("shards")), "lang", "h")
+            .withColumn("shard", F.expr("(h & 16777215) % shards"))
+            .groupBy("lang", "shard")
+            .cogroup(_stored(shards).groupBy("stored_lang", "stored_shard"))
+            .applyInArrow(_fill, schema)
+        )
+    return found.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_summed, f"{schema}, n long")
 
 
 # ---------------------------------------------------------------- comparison
@@ -327,10 +398,9 @@ def divergence(docs: DataFrame, least: int = 3, top: int = 200) -> DataFrame:
     )
     # Every source appears in every shard, with or without a term there.
     everywhere = sources.join(shards.select("lang", "shard"), "lang").join(counted.drop("n"), ["lang", "source", "shard"], "left")
-    stored = shards.select(F.col("lang").alias("stored_lang"), F.col("shard").alias("stored_shard"), "vocabulary", "terms")
     compared = stage(
         everywhere.groupBy("lang", "shard")
-        .cogroup(stored.groupBy("stored_lang", "stored_shard"))
+        .cogroup(_stored(shards).groupBy("stored_lang", "stored_shard"))
         .applyInArrow(_compare(top), "lang string, source string, part string, item binary, value long"),
         "term-differences",
     )

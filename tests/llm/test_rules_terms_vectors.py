@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lotwise.llm import jobs, rule_ledger, term_shares, vector_codes
@@ -96,18 +97,18 @@ def test_perfect_hash_has_no_gaps_and_knows_its_words():
         words = [b"w%d" % i for i in range(size)]
         shifts, stored = term_shares.perfect_hash(words)
         assert sorted(stored) == sorted(words)
-        shards = term_shares.Shards(1)
-        shards.rows[0] = shifts, np.array(stored, object)
-        asked = words + [b"strange%d" % i for i in range(size)]
-        found = {asked[i]: stored[p] for _, place, at in shards.find(asked) for p, i in zip(place, at)}
-        assert found == {w: w for w in words}
+        table = pa.table({"shards": [1], "shard": [0], "shifts": [shifts], "terms": pa.array([stored], pa.list_(pa.binary()))})
+        found = term_shares.Vocabulary(table).find(words + [b"strange%d" % i for i in range(size)])
+        assert [stored[p] for p in found[:size]] == words
+        assert (found[size:] == -1).all()
 
 
-@pytest.mark.parametrize("small", [False, True])
-def test_source_divergence(spark, folder, monkeypatch, small):
-    """Also with tiny shards, several passes and arrays handed on at once."""
+@pytest.mark.parametrize("small, sent", [(False, None), (True, 10**6), (True, 0)])
+def test_source_divergence(spark, folder, monkeypatch, small, sent):
+    """Also with tiny shards, a vocabulary that is too large to be sent, and
+    counts handed on at once."""
     if small:
-        for name, value in {"SHARD_TERMS": 5, "BLOCK_CHARS": 900, "HELD_WORDS": 20, "HELD_COUNTS": 20}.items():
+        for name, value in {"SHARD_TERMS": 5, "SENT_BYTES": sent, "HELD_WORDS": 20, "HELD_PLACES": 20}.items():
             monkeypatch.setattr(term_shares, name, value)
     docs = [tuple(x or "" for x in r) for r in spark.read.parquet(f"{folder[0]}/documents.parquet").select("lang", "source", "text").collect()]
     split = lambda text: re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", text.translate(LOWER))
