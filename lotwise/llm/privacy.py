@@ -42,7 +42,6 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 REACH = 8  # words on either side of an entity
-REACH_CHARS = 400
 REMOVE, GENERALISE = 0.9, 0.75
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
@@ -109,14 +108,26 @@ def _entity(text: str, span: tuple[str, int, int]) -> int:
     return xxhash.xxh64_intdigest(f"{kind}:{text[start:end]}") >> 1
 
 
+def _words_before(text: str, at: int) -> list[tuple[int, int]]:
+    """The last ``REACH`` words that begin before ``at``, looked for further
+    and further back."""
+    step = 400
+    while True:
+        low = max(0, at - step)
+        # A word at the very start of the stretch may have begun earlier.
+        found = [m.span() for m in WORD.finditer(text, low, at) if m.start() > low or not low]
+        if len(found) >= REACH or not low:
+            return found[-REACH:]
+        step *= 4
+
+
 def surroundings(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[int, int, str]]:
     """The words near each entity: hash of the entity, hash of what stands
     directly around it, and the word."""
     near, free = [], _outside(spans)
     for span in spans:
         _, start, end = span
-        low = max(0, start - REACH_CHARS)
-        before = [m.span() for m in WORD.finditer(text, low, start) if m.start() > low or not low][-REACH:]
+        before = _words_before(text, start)
         after = [m.span() for m in islice(WORD.finditer(text, end), REACH)]
         tokens = [text[a:b].translate(LOWERED) for a, b in before + after if free(a, b)]
         around = " ".join(tokens[max(0, len(before) - 3) : len(before) + 3])

@@ -35,6 +35,7 @@ SAMPLE_ROWS = 20_000
 ROWS_PER_TASK = 2_500
 ROUNDS = 3
 PIECE_BYTES = 1 << 20
+PRIME = 0x9E3779B97F4A7C15
 # Step size, smoothing, and the two penalties of the updates.
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.02, 0.1
 BIAS, REPEATED, ALTERNATING = 0, 1, 2
@@ -43,11 +44,10 @@ BIAS, REPEATED, ALTERNATING = 0, 1, 2
 class NgramHasher:
     """Turns texts into sparse vectors, many at a time."""
 
-    def __init__(self) -> None:
-        prime = np.uint64(0x9E3779B97F4A7C15)
-        inverse = np.uint64(pow(int(prime), -1, 1 << 64))
-        self.powers = np.cumprod(np.full(PIECE_BYTES + 2, prime))
-        self.inverses = np.cumprod(np.full(PIECE_BYTES + 2, inverse))
+    def __init__(self, piece_bytes: int = PIECE_BYTES) -> None:
+        self.piece_bytes = piece_bytes
+        self.powers = np.cumprod(np.full(piece_bytes + 2, np.uint64(PRIME)))
+        self.inverses = np.cumprod(np.full(piece_bytes + 2, np.uint64(pow(PRIME, -1, 1 << 64))))
         kind = np.full(256, 3, np.uint8)
         kind[:33] = 0  # white space and control characters
         kind[ord("0") : ord("9") + 1] = 2
@@ -66,7 +66,13 @@ class NgramHasher:
         # place by the inverse power; white space adds nothing.
         terms = np.where(kind != 0, chars, 0).astype(np.uint64) * self.powers[: len(chars)]
         word = np.add.reduceat(terms, starts) * self.inverses[starts]
-        text = np.cumsum(chars == 0)[starts]
+        ends, buckets = self.word_grams(word, np.cumsum(chars == 0)[starts])
+        return starts[ends], buckets
+
+    @staticmethod
+    def word_grams(word: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For the hashes of words and the number of each one's text: which
+        word ends each n-gram, and its bucket."""
         mixed = word ^ (word >> np.uint64(29))
         pair = (mixed[1:] * np.uint64(0xBF58476D1CE4E5B9)) ^ (mixed[:-1] * np.uint64(0x94D049BB133111EB))
         beside, beyond = text[1:] == text[:-1], text[2:] == text[:-2]
@@ -75,9 +81,9 @@ class NgramHasher:
         hashed = np.concatenate([mixed * np.uint64(0xD6E8FEB86659FD93), pair[beside]])
         buckets = (hashed >> np.uint64(46)).astype(np.int64)
         buckets = np.maximum(buckets, ALTERNATING + 1)
-        places = np.concatenate([starts, starts[1:][beside], starts[same], starts[every_other]])
+        ends = np.concatenate([np.arange(len(word)), np.flatnonzero(beside) + 1, same, every_other])
         special = np.repeat([REPEATED, ALTERNATING], [len(same), len(every_other)])
-        return places, np.concatenate([buckets, special])
+        return ends, np.concatenate([buckets, special])
 
     def vectors(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Row, bucket and value of the texts' vectors, some texts at a time,
@@ -86,10 +92,10 @@ class NgramHasher:
         first = size = 0
         for i, text in enumerate(texts):
             data = (text or "").replace("\0", " ").encode()
-            if size + len(data) + 1 > PIECE_BYTES and group:
+            if size + len(data) + 1 > self.piece_bytes and group:
                 yield self._group(first, group)
                 first, group, size = i, [], 0
-            if len(data) > PIECE_BYTES:
+            if len(data) > self.piece_bytes:
                 yield self._long(i, data)
                 first = i + 1
             else:
@@ -105,16 +111,35 @@ class NgramHasher:
         keys, counts = np.unique(rows * BUCKETS + buckets, return_counts=True)
         return self._scaled(first, len(group), keys // BUCKETS, keys % BUCKETS, counts)
 
+    def long_words(self, data: bytes) -> Iterator[np.ndarray]:
+        """The hashes of a text's words in order, a piece of the text at a
+        time. A word that goes on in the next piece is given with that one."""
+        last, begun, open_word = 0, -1, 0
+        for at in range(0, len(data), self.piece_bytes):
+            chars = np.frombuffer(data[at : at + self.piece_bytes], np.uint8)
+            kind = self.kind[chars]
+            starts = np.flatnonzero((kind != 0) & (kind != np.concatenate([[last], kind[:-1]])))
+            last = kind[-1]
+            terms = np.where(kind != 0, chars, 0).astype(np.uint64) * self.powers[: len(chars)]
+            if begun >= 0:
+                rest = int(terms[: starts[0] if len(starts) else len(terms)].sum())
+                open_word = (open_word + rest * pow(PRIME, at - begun - 1, 1 << 64)) % (1 << 64)
+            if len(starts):
+                found = np.add.reduceat(terms, starts) * self.inverses[starts]
+                yield np.array([open_word] * (begun >= 0) + found[:-1].tolist(), np.uint64)
+                begun, open_word = at + int(starts[-1]), int(found[-1])
+        if begun >= 0:
+            yield np.array([open_word], np.uint64)
+
     def _long(self, row: int, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A text over a piece's size, cut at white space where there is some;
-        the pair of words at a cut is not counted."""
-        counts, at = np.zeros(BUCKETS, np.int64), 0
-        while at < len(data):
-            end = at + PIECE_BYTES
-            if end < len(data):
-                end = max(data.rfind(b" ", at, end), data.rfind(b"\n", at, end)) + 1 or end
-            counts += np.bincount(self.grams(data[at:end])[1], minlength=BUCKETS)
-            at = end
+        """A text over a piece's size. The last two words of each piece are
+        kept for the n-grams that end in the next one."""
+        counts, known = np.zeros(BUCKETS, np.int64), np.empty(0, np.uint64)
+        for found in self.long_words(data):
+            word = np.concatenate([known, found])
+            ends, buckets = self.word_grams(word, np.zeros(len(word), np.int8))
+            counts += np.bincount(buckets[ends >= len(known)], minlength=BUCKETS)
+            known = word[-2:]
         found = np.flatnonzero(counts)
         return self._scaled(row, 1, np.zeros(len(found), np.int64), found, counts[found])
 

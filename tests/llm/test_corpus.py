@@ -329,6 +329,14 @@ def test_words_beside_a_single_mention_can_reveal_it(spark):
         assert len(found[i]) == 2
 
 
+@pytest.mark.parametrize("gap", [" ", " " * 399, "/" * 400, " " * 5000])
+def test_words_count_as_near_whatever_the_distance_in_characters(gap):
+    """The person and the address are made up."""
+    text = f"one two {'long' * 200} called Zorbanek{gap}ann@mail.example{gap}wrote"
+    found = privacy.surroundings(text, privacy.entities(text))
+    assert [term for _, _, term in found] == ["one", "two", "long" * 200, "called", "zorbanek", "wrote"]
+
+
 def test_revealing_words_go_everywhere_in_a_document_with_the_data(spark):
     """The person and the address are made up."""
     r = random.Random(10)
@@ -362,13 +370,16 @@ def test_quality_scores_on_held_out_rows(spark, docs, nothing):
     assert quality.drop_low_quality(nothing, labels).count() == 0
 
 
-def test_long_texts_have_the_same_vector(monkeypatch):
-    text = " ".join(f"word{i % 90}" for i in range(4000))
-    monkeypatch.setattr(quality, "PIECE_BYTES", 1 << 16)
-    whole = list(quality.NgramHasher().vectors([text]))[0]
-    monkeypatch.setattr(quality, "PIECE_BYTES", 9000)
-    pieces = list(quality.NgramHasher().vectors(["", text]))[-1]
-    assert np.array_equal(whole[1], pieces[1]) and np.allclose(whole[2], pieces[2], atol=0.01)
+@pytest.mark.parametrize("piece_bytes", [7, 64, 9000])
+def test_long_texts_have_the_same_vector(piece_bytes):
+    r = random.Random(8)
+    parts = ["ab", "ab ", "the ", "the ", "x", "9", "  ", "\n", "é", "--", "word word ", "z" * 50]
+    for n in (30, 300, 6000):
+        text = "".join(r.choice(parts) for _ in range(n)) + " end"
+        whole = list(quality.NgramHasher().vectors([text]))[0]
+        pieces = list(quality.NgramHasher(piece_bytes).vectors(["", text]))[-1]
+        assert np.array_equal(whole[1], pieces[1][-len(whole[1]) :])
+        assert np.allclose(whole[2], pieces[2][-len(whole[2]) :])
 
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var x = "<p>no</p>";</script></head><body>
