@@ -9,7 +9,10 @@ by bucket-pointer refinement, spread over the cluster in three steps:
    neighbouring strings mostly do, so they travel together as one fragment.
    Of equal fragments only those of the smallest id travel on; the others are
    already known to be removed. A passage that very many documents share thus
-   leaves each task once.
+   leaves each task once. In a run of one character or of a short pattern the
+   same fragment follows itself again and again; it travels once, with a count.
+   Pieces that stand in very many places are chosen only where a string has no
+   other, so that text around a common phrase or line is spread over the parts.
 2. All fragments with the same piece meet in one part. Most stand alone after
    a look at the bytes beside the piece and are dropped. The suffixes of the
    rest are put into buckets by their first 8 bytes; buckets are refined by
@@ -44,7 +47,11 @@ PART_BYTES = 4_000_000
 TEXT_AT_ONCE = 1_000_000
 SEND_BYTES = 28_000_000
 TAKE_BYTES = 1_000_000
-RUN_BITS = 8  # for a run's length: fragments are shorter than 256 bytes
+RUN_BITS = 8  # for a run's length; longer runs are given in parts
+# Common pieces are looked for in a share of the text. Results do not depend on it.
+SAMPLED, SLICE_CHARS = 32, 2_000
+COMMON_PLACES = PART_BYTES // 1_000
+MOST_COMMON = 1 << 20
 NO_ID = np.iinfo(np.int64).max
 MIX_1, MIX_2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -57,6 +64,7 @@ class Fragments(NamedTuple):
     piece: np.ndarray  # where the shared piece starts
     doc: np.ndarray
     start: np.ndarray  # place in the document
+    times: np.ndarray  # how often it follows itself, each time one string further
 
     def pick(self, chosen: np.ndarray) -> Fragments:
         begins = np.cumsum(self.length, dtype=np.int64) - self.length
@@ -111,8 +119,47 @@ def content_hash(eight: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.
     return mix(eight, [*(begins + i for i in range(0, 41, 8)), *(ends - i for i in (32, 24, 16, 8))])
 
 
+def piece_hashes(eight: np.ndarray) -> np.ndarray:
+    """A hash of 31 bits for the piece that starts at each place."""
+    later = np.append(eight[8:], np.zeros(8, np.uint64)) & np.uint64((1 << 8 * (PIECE - 8)) - 1)
+    return (eight * MIX_1 ^ (later * MIX_2 >> np.uint64(7))) * MIX_1 >> np.uint64(33)
+
+
+class Common:
+    """The hashes of common pieces."""
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        self.hashes = hashes
+        self.low = np.zeros(1 << 22 if len(hashes) else 1, bool)
+        self.low[hashes & np.uint64(len(self.low) - 1)] = True
+
+    def last(self, hashed: np.ndarray) -> np.ndarray:
+        """The hashes, with those of common pieces above all others."""
+        if len(self.hashes):
+            maybe = np.flatnonzero(self.low[hashed & np.uint64(len(self.low) - 1)])
+            hashed[maybe[np.isin(hashed[maybe], self.hashes)]] |= np.uint64(1 << 31)
+        return hashed
+
+
+NONE_COMMON = Common(np.empty(0, np.uint64))
+
+
+def follows_itself(text: np.ndarray, at: np.ndarray, length: np.ndarray, piece: np.ndarray, content: np.ndarray) -> np.ndarray:
+    """Whether each fragment equals the one before it and begins where that
+    one's last string did, plus one. ``content`` hashes their bytes."""
+    strings = length - WIDTH + 1
+    same = np.zeros(len(at), bool)
+    same[1:] = (np.diff(at) == strings[:-1]) & (np.diff(length) == 0) & (np.diff(piece - at) == 0) & (content[1:] == content[:-1])
+    for step in np.unique(strings[same]):
+        these = np.flatnonzero(same & (strings == step))
+        differing = np.append(0, np.cumsum(text[step:] != text[:-step]))
+        before = at[these] - step
+        same[these] = differing[before + length[these]] == differing[before]
+    return same
+
+
 def cut(
-    text: np.ndarray, lengths: np.ndarray, ids: np.ndarray, offsets: np.ndarray
+    text: np.ndarray, lengths: np.ndarray, ids: np.ndarray, offsets: np.ndarray, common: Common = NONE_COMMON
 ) -> tuple[Fragments, np.ndarray, np.ndarray]:
     """The fragments of stretches of documents, the hash of each one's piece,
     and a hash of its bytes. ``offsets`` are the stretches' places in their
@@ -122,10 +169,9 @@ def cut(
     long = lengths >= WIDTH
     if not long.any():
         empty = np.empty(0, np.int64)
-        return Fragments(text[:0], empty, empty, empty, empty), *[empty.astype(np.uint64)] * 2
+        return Fragments(text[:0], *[empty] * 5), *[empty.astype(np.uint64)] * 2
     eight = next_eight(text)
-    later = np.append(eight[8:], np.zeros(8, np.uint64)) & np.uint64((1 << 8 * (PIECE - 8)) - 1)
-    hashed = (eight * MIX_1 ^ (later * MIX_2 >> np.uint64(7))) * MIX_1 >> np.uint64(32)
+    hashed = common.last(piece_hashes(eight))
     least = hashed << np.uint64(32) | np.arange(len(text), dtype=np.uint64)
     reach = 1
     while reach < SPAN:
@@ -142,9 +188,12 @@ def cut(
     last = np.append(first[1:], len(starts)) - 1
     at, piece = starts[first], piece[first]
     length = starts[last] + WIDTH - at
-    doc = np.searchsorted(ends, at, "right")
     content = content_hash(eight, at, at + length)
-    found = Fragments(taken(text, at, length), length, piece - at, ids[doc], at - begins[doc] + offsets[doc])
+    heads = np.flatnonzero(~follows_itself(text, at, length, piece, content))
+    times = np.diff(heads, append=len(at)).astype(np.int32)
+    at, piece, length, content = at[heads], piece[heads], length[heads], content[heads]
+    doc = np.searchsorted(ends, at, "right")
+    found = Fragments(taken(text, at, length), length, piece - at, ids[doc], at - begins[doc] + offsets[doc], times)
     return found, hashed[piece], content
 
 
@@ -223,10 +272,17 @@ def buckets(text: np.ndarray, depth: int) -> np.ndarray:
 Runs = tuple[np.ndarray, np.ndarray, np.ndarray]  # id, start and end of each
 
 
+def further(found: Fragments, chosen: np.ndarray) -> np.ndarray:
+    """How far the last repetition of each given fragment lies behind the first.
+    A run in a fragment is longer than one step, so with its repetitions it is
+    one long run."""
+    return (found.times[chosen] - 1) * (found.length[chosen].astype(np.int64) - WIDTH + 1)
+
+
 def whole(found: Fragments, chosen: np.ndarray) -> Runs:
     """The given fragments as runs."""
     start = found.start[chosen]
-    return found.doc[chosen], start, start + found.length[chosen]
+    return found.doc[chosen], start, start + found.length[chosen] + further(found, chosen)
 
 
 def repeated(found: Fragments) -> Iterator[Runs]:
@@ -258,7 +314,7 @@ def _repeated_strings(found: Fragments) -> Runs:
     last = np.append(first[1:], len(hit))[: len(first)] - 1
     own = owner[hit[first]]
     shift = found.start[own] - begins[own]
-    return found.doc[own], places[hit[first]] + shift, places[hit[last]] + shift + WIDTH
+    return found.doc[own], places[hit[first]] + shift, places[hit[last]] + shift + WIDTH + further(found, own)
 
 
 def planes(numbers: np.ndarray) -> np.ndarray:
@@ -291,6 +347,7 @@ def _send(some: list[tuple[Fragments, np.ndarray, np.ndarray]], parts: int) -> p
             ordered.piece[a:b].astype(np.uint8),
             planes(np.diff(doc, prepend=0)),
             planes(ordered.start[a:b]),
+            ordered.times[a:b],
         )
         rows.append((int(part[order[a]]), pack(pickle.dumps((content, None), 5))))
     return pa.RecordBatch.from_arrays(
@@ -298,8 +355,9 @@ def _send(some: list[tuple[Fragments, np.ndarray, np.ndarray]], parts: int) -> p
     )
 
 
-def _fragments(parts: int):
+def _fragments(parts: int, common_hashes: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = Common(common_hashes)
         some, stretches, size, sending = [], [], 0, 0
         for stretch in _stretches(batches):
             if stretch:
@@ -308,7 +366,7 @@ def _fragments(parts: int):
             if stretches and (size > TEXT_AT_ONCE or not stretch):
                 ids, offsets, texts = zip(*stretches)
                 lengths = np.array([len(t) for t in texts])
-                some.append(cut(np.frombuffer(b"".join(texts), np.uint8), lengths, np.array(ids), np.array(offsets)))
+                some.append(cut(np.frombuffer(b"".join(texts), np.uint8), lengths, np.array(ids), np.array(offsets), common))
                 sending += len(some[-1][0].text)
                 stretches, size = [], 0
             if some and (sending > SEND_BYTES or not stretch):
@@ -329,13 +387,25 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, by
     yield None
 
 
+def in_parts(runs: Runs) -> Runs:
+    """Runs that are too long for ``RUN_BITS`` as several that touch."""
+    doc, start, end = runs
+    most = (1 << RUN_BITS) - 1
+    parts = -(-(end - start) // most)
+    if (parts <= 1).all():
+        return runs
+    number = ranges(np.zeros(len(parts), np.int64), parts)
+    start = np.repeat(start, parts) + number * most
+    return np.repeat(doc, parts), start, np.minimum(start + most, np.repeat(end, parts))
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of a part stand together, parts one after the other."""
     some: list[Fragments] = []
     current = None
 
     def result(runs: Runs) -> pa.RecordBatch:
-        doc, start, end = runs
+        doc, start, end = in_parts(runs)
         return pa.RecordBatch.from_arrays([pa.array(doc, pa.int64()), pa.array(start << RUN_BITS | end - start, pa.int64())], names=["doc_id", "run"])
 
     unpack = zstandard.ZstdDecompressor().decompress
@@ -349,13 +419,56 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if known:
                 yield result(known)
             else:
-                text, length, piece, doc, start = sent
+                text, length, piece, doc, start, times = sent
                 doc, start = np.cumsum(from_planes(doc)), from_planes(start)
-                some.append(Fragments(text, length.astype(np.int64), piece.astype(np.int64), doc, start))
+                some.append(Fragments(text, length.astype(np.int64), piece.astype(np.int64), doc, start, times))
     if some:
         yield from map(result, repeated(joined(some)))
 
 
+def _piece_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many places have each piece. Pieces with fewer than three in a task
+    are left out: no common piece is that rare in millions of places."""
+
+    def counted(some: list[np.ndarray]) -> pa.RecordBatch:
+        pieces, places = np.unique(np.concatenate(some), return_counts=True)
+        often = places > 2
+        return pa.RecordBatch.from_arrays([pa.array(pieces[often].astype(np.int64)), pa.array(places[often])], names=["piece", "places"])
+
+    some: list[np.ndarray] = []
+    for batch in batches:
+        for first in range(0, len(batch), 256):
+            text = "".join(batch.column(0)[first : first + 256].to_pylist()).encode()
+            some.append(piece_hashes(next_eight(np.frombuffer(text, np.uint8))).astype(np.uint32))
+            if sum(map(len, some)) > SEND_BYTES // 4:
+                yield counted(some)
+                some = []
+    if some:
+        yield counted(some)
+
+
+def common_pieces(docs: DataFrame, least: int = COMMON_PLACES, sampled: int = SAMPLED) -> np.ndarray:
+    """The hashes of pieces that stand in about ``least`` places or more, at most
+    ``MOST_COMMON``. One slice is read of each stretch of text that is
+    ``sampled`` times as long."""
+    stretch = sampled * SLICE_CHARS
+    place = F.col("stretch") * stretch + F.pmod(F.xxhash64("doc_id", "stretch"), F.lit(sampled)) * SLICE_CHARS
+    slices = (
+        docs.select("doc_id", "text", F.explode(F.sequence(F.lit(0), F.floor(F.length("text") / stretch).cast("int"))).alias("stretch"))
+        .where(place < F.length("text"))
+        .select(F.substring("text", (place + 1).cast("int"), F.lit(SLICE_CHARS)).alias("text"))
+    )
+    found = (
+        slices.mapInArrow(_piece_places, "piece long, places long")
+        .groupBy("piece")
+        .agg(F.sum("places").alias("places"))
+        .where(F.col("places") * sampled >= least)
+        .orderBy(F.desc("places"), "piece")
+        .limit(MOST_COMMON)
+    )
+    return found.select("piece").toArrow().column(0).to_numpy().astype(np.uint64)
+
+
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``run`` of the runs to remove: the first byte, then
     ``RUN_BITS`` bits for the length. Runs of one document may overlap. A NULL
@@ -364,7 +477,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     parts = 4 * size // PART_BYTES + 1  # fragments overlap: about four times the text
     return (
         docs.select(F.col("doc_id").cast("long"), "text")
-        .mapInArrow(_fragments(parts), "part long, content binary")
+        .mapInArrow(_fragments(parts, common_pieces(docs)), "part long, content binary")
         .repartition("part")
         .sortWithinPartitions("part")
         .mapInArrow(_runs, "doc_id long, run long")

@@ -152,9 +152,8 @@ def test_masks_cover_every_pair_within_the_radius():
         assert any(not m & difference for m in masks)
 
 
-def test_repeated_strings(docs, texts, nothing, monkeypatch):
-    monkeypatch.setattr(suffix_dedup, "TEXT_AT_ONCE", 700)  # long texts go in stretches
-    rows = [(i, (t or "").encode()) for i, t in enumerate(texts)] + [(None, texts[1].encode())]
+def without_repeats(rows):
+    """Length, removed bytes, runs and kept bytes by looking at every string."""
     order = lambda i: suffix_dedup.NO_ID if i is None else i
     first = {}
     for i, data in rows:
@@ -168,11 +167,55 @@ def test_repeated_strings(docs, texts, nothing, monkeypatch):
                 gone[at : at + 50] = True
         runs = int((np.diff(gone.astype(int), prepend=0) == 1).sum())
         expected[i] = (len(data), int(gone.sum()), runs, bytes(np.frombuffer(data, np.uint8)[~gone]))
-    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in suffix_dedup.remove_repeats(docs).collect()}
-    assert got == expected
+    return expected
+
+
+def removals(docs):
+    return {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in suffix_dedup.remove_repeats(docs).collect()}
+
+
+def test_repeated_strings(docs, texts, nothing):
+    rows = [(i, (t or "").encode()) for i, t in enumerate(texts)] + [(None, texts[1].encode())]
+    assert removals(docs) == without_repeats(rows)
     assert suffix_dedup.remove_repeats(nothing).count() == 0
 
 
+@pytest.mark.parametrize("least", [10**9, 1, 30])
+def test_runs_of_patterns_and_lines_with_other_text_around(spark, monkeypatch, least):
+    """Also when some pieces, or all, count as common."""
+    r = random.Random(12)
+    noise = lambda n: "".join(r.choice("abcdefgh") for _ in range(n))
+    patterns = ["-", "=-", "ab. ", "0123456789" * 4, "a" * 30 + "b" * 25]
+    run = lambda: (r.choice(patterns) * 400)[r.randint(0, 60) :][: r.choice([49, 50, 51, 80, 700])]
+    texts = ["".join(noise(r.choice([0, 3, 60])) + run() for _ in range(r.randint(1, 6))) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    common = suffix_dedup.common_pieces(docs, least, 1)
+    assert (len(common) > 0) == (least < 10**9)
+    monkeypatch.setattr(suffix_dedup, "common_pieces", lambda docs: common)
+    assert removals(docs) == without_repeats([(i, t.encode()) for i, t in enumerate(texts)])
+
+
+def test_ten_million_equal_characters(spark):
+    stretch = np.full(1_000_000, ord("a"), np.uint8)
+    one = np.array([len(stretch)]), np.array([1]), np.array([0])
+    assert len(suffix_dedup.cut(stretch, *one)[0].text) < 200
+    docs = spark.createDataFrame([(1, "b" + "a" * 60), (2, "c" + "a" * 10_000_000 + "d")], "doc_id long, text string")
+    assert removals(docs) == {1: (61, 0, 0, b"b" + b"a" * 60), 2: (10_000_002, 10_000_000, 1, b"cd")}
+
+
+def test_text_around_a_common_line_is_spread():
+    """Strings at the edge of a common line choose a piece of their own text."""
+    r = random.Random(13)
+    noise = lambda: "".join(r.choice("abcdefghijklmnop") for _ in range(60))
+    texts = [f"{noise()}{'-' * 30}{noise()}".encode() for _ in range(500)]
+    lengths, ids = np.array([len(t) for t in texts]), np.arange(len(texts))
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    pieces, places = np.unique(suffix_dedup.piece_hashes(suffix_dedup.next_eight(data)), return_counts=True)
+    common = suffix_dedup.Common(pieces[places >= 10])
+    assert len(common.hashes) > 1
+    assert np.unique(suffix_dedup.cut(data, lengths, ids, ids * 0, common)[1], return_counts=True)[1].max() < 10
+
+
 def test_buckets_tell_strings_apart_exactly():
     data = np.frombuffer(bytes(random.Random(3).choice(b"ab") for _ in range(3000)), np.uint8)
     numbers = suffix_dedup.buckets(data, 20)
