@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwise.operators import accounts, alerts, exports, inventory, sales, search, spelling, trends
+from lotwise.operators import accounts, alerts, exports, inventory, sales, search, similar, spelling, trends
 from lotwise.session import shared_root
 from lotwise.sources.tables import load_request_logs, load_tables
 
@@ -184,3 +184,9 @@ def search_spelling_suggestions(spark: SparkSession, source: str) -> DataFrame:
 
 def linked_accounts(spark: SparkSession, source: str) -> DataFrame:
     return accounts.linked_accounts(load_tables(spark, source).user_accounts)
+
+
+def similar_available_cars(spark: SparkSession, source: str, limit: int = 5) -> DataFrame:
+    """The closest available cars to every sold one."""
+    shared_root(spark)
+    return similar.similar_available_cars(load_tables(spark, source), limit)

@@ -28,7 +28,7 @@ JOBS = {
     **{name: getattr(reports, name) for name in (
         "store_month_sales_revenue", "stale_inventory", "late_sales_report", "buyer_purchase_history",
         "feature_popularity", "store_stock_movements", "model_turnover",
-        "time_to_sell_curves", "saved_search_alerts",
+        "time_to_sell_curves", "saved_search_alerts", "similar_available_cars",
     )},
     "store_inventory_balance": reports.store_inventory_balance,
     "vehicle_listing_export": reports.vehicle_listing_export,
