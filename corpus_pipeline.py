@@ -2,6 +2,9 @@
 
 Each stage is a function of (spark, docs, source folder) that takes what the
 stage before it kept. All but the last return documents with their columns.
+
+Every stage reads a NULL text as an empty one. How each treats repeated ids and
+other odd rows is stated in its operator's module in ``lotwise.llm``.
 """
 
 from __future__ import annotations
