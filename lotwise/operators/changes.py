@@ -96,8 +96,9 @@ def registrations(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("kind") == F.lit("register"))
 
 
-def match_accounts(users: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each login attempt's outcome and matched account.
+def match_accounts(users: DataFrame, requests: DataFrame, *keep: str) -> DataFrame:
+    """Each login attempt's outcome and matched account, with the columns of the
+    attempt named in ``keep``.
 
     An account matches when its email equals the sent one ignoring case and
     accents and its password equals the sent one exactly; the lowest
@@ -117,6 +118,7 @@ def match_accounts(users: DataFrame, requests: DataFrame) -> DataFrame:
     own = F.concat(F.lit("\0"), F.col("request_seq").cast("string"))
     logins = login_attempts(requests).select(
         "request_seq",
+        *[F.col(c).alias(f"_kept_{c}") for c in keep],
         missing.alias("_missing"),
         folded(F.when(missing, own).otherwise(F.col("email"))).alias("_sent_key"),
         F.when(missing, own).otherwise(F.col("password")).alias("_sent_pw"),
@@ -132,6 +134,7 @@ def match_accounts(users: DataFrame, requests: DataFrame) -> DataFrame:
         "_account.user_id",
         "_account.name",
         "_account.user_role",
+        *[F.col(f"_kept_{c}").alias(c) for c in keep],
     )
 
 

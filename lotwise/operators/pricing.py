@@ -13,6 +13,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.operators.ids import rank_within
+from lotwise.operators.inventory import sold_vehicle_ids
+from lotwise.operators.joins import salted_join
 from lotwise.operators.trends import accepted_sales
 from lotwise.sources.tables import Tables
 
@@ -54,3 +57,20 @@ def estimate_prices(vehicles: DataFrame, learned: DataFrame) -> DataFrame:
         cars = cars.join(sizes, effect, "left")
     log_price = sum((F.coalesce(f"_{e}", F.lit(0.0)) for e in EFFECTS), F.lit(mean))
     return cars.select("vehicle_id", F.exp(log_price).alias("estimated_price"))
+
+
+def price_change_candidates(t: Tables, learned: DataFrame, min_gap: float) -> DataFrame:
+    """Unsold cars whose asking price lies at least ``min_gap`` (a share of the
+    estimated sale price) above or below the estimate, ranked in their store by
+    the size of the gap."""
+    unsold = t.vehicles.where("price is not null").join(sold_vehicle_ids(t.purchases), "vehicle_id", "left_anti")
+    gap = (F.col("price").cast("double") - F.col("estimated_price")) / F.col("estimated_price")
+    far = (
+        salted_join(unsold, t.stores.select("store_id"), "store_id", "vehicle_id", "left_semi")
+        .join(estimate_prices(t.vehicles, learned), "vehicle_id")
+        .withColumn("price_gap", gap)
+        .where(F.abs("price_gap") >= min_gap)
+        .select("store_id", "vehicle_id", "brand", "model", "year", "price", "estimated_price", "price_gap")
+    )
+    ranked = rank_within(far, "store_id", [F.abs("price_gap").desc(), "vehicle_id"], "gap_rank")
+    return ranked.select("store_id", "gap_rank", *far.columns[1:])

@@ -170,7 +170,7 @@ def store_stock_movements(t: Tables, last_month: dt.date) -> DataFrame:
     )
 
 
-def _medians(df: DataFrame, group: str, value: str, tie: str, name: str) -> DataFrame:
+def medians(df: DataFrame, group: str, value: str, tie: str, name: str) -> DataFrame:
     """The exact median of ``value`` per group; the mean of the middle two for
     an even number of values."""
     ranked = rank_within(df.where(F.col(value).isNotNull()), group, [value, tie], "_rank", "_n")
@@ -178,7 +178,7 @@ def _medians(df: DataFrame, group: str, value: str, tie: str, name: str) -> Data
     return ranked.where(middle).groupBy(group).agg(F.avg(value).alias(name))
 
 
-def _models(t: Tables) -> tuple[DataFrame, DataFrame]:
+def car_models(t: Tables) -> tuple[DataFrame, DataFrame]:
     """Brands and models as on their first car (``_first``), and the cars with
     the id of that car (``group_id``)."""
     named = t.vehicles.where("brand is not null and model is not null").withColumns(
@@ -186,19 +186,24 @@ def _models(t: Tables) -> tuple[DataFrame, DataFrame]:
     )
     models = named.groupBy("_brand", "_model").agg(F.min(F.struct("vehicle_id", "brand", "model")).alias("_first"))
     cars = named.join(models, ["_brand", "_model"]).select(
-        "vehicle_id", "price", "created_stamp", F.col("_first.vehicle_id").alias("group_id")
+        "vehicle_id", "store_id", "price", "created_stamp", F.col("_first.vehicle_id").alias("group_id")
     )
     return models, cars
 
 
+def days_to_sell() -> Column:
+    """Days from a car's listing to its sale; 0 for a sale dated earlier."""
+    return F.greatest(F.date_diff("purchase_date", utc_date("created_stamp")), F.lit(0)).cast("double")
+
+
 def model_turnover(t: Tables) -> DataFrame:
     """Per brand and model with a sale: cars sold, how fast, how far below the
     asking price, and how many are left."""
-    models, cars = _models(t)
+    models, cars = car_models(t)
     sales = accepted_sales(t).select("vehicle_id", "purchase_date", "sale_price").join(cars, "vehicle_id").select(
         "group_id",
         "vehicle_id",
-        F.greatest(F.date_diff("purchase_date", utc_date("created_stamp")), F.lit(0)).cast("double").alias("days"),
+        days_to_sell().alias("days"),
         F.when(F.col("price") > 0, ((F.col("price") - F.col("sale_price")).cast("double") / F.col("price").cast("double"))).alias("discount"),
     )
     sold = sales.groupBy("group_id").agg(F.count(F.lit(1)).alias("cars_sold"))
@@ -210,8 +215,8 @@ def model_turnover(t: Tables) -> DataFrame:
     return (
         models.select(F.col("_first.vehicle_id").alias("group_id"), "_first.brand", "_first.model")
         .join(sold, "group_id")
-        .join(_medians(sales, "group_id", "days", "vehicle_id", "median_days_to_sell"), "group_id", "left")
-        .join(_medians(sales, "group_id", "discount", "vehicle_id", "median_discount"), "group_id", "left")
+        .join(medians(sales, "group_id", "days", "vehicle_id", "median_days_to_sell"), "group_id", "left")
+        .join(medians(sales, "group_id", "discount", "vehicle_id", "median_discount"), "group_id", "left")
         .join(left, "group_id", "left")
         .select(
             "brand", "model", "cars_sold", "median_days_to_sell", "median_discount",
@@ -224,7 +229,7 @@ def time_to_sell_curves(t: Tables, as_of: dt.date) -> DataFrame:
     """Per brand and model, the share of cars still unsold after n days (the
     Kaplan-Meier estimate): a car without a sale up to ``as_of`` counts as at
     risk for the days it has been listed, and then as gone unsold."""
-    models, cars = _models(t)
+    models, cars = car_models(t)
     listed = utc_date("created_stamp")
     sales = accepted_sales(t).where(F.col("purchase_date") <= F.lit(as_of)).select("vehicle_id", "purchase_date")
     lasted = F.greatest(F.date_diff(F.coalesce("purchase_date", F.lit(as_of)), listed), F.lit(0))

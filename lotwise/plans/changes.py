@@ -12,8 +12,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lotwise.operators import changes, inventory, loadable, pricing
+from lotwise.functions.text import declared_spelling
+from lotwise.model import VEHICLE_ENUMS
+from lotwise.operators import changes, differences, inventory, loadable, pricing
 from lotwise.session import new_run_dir, shared_root
 from lotwise.sources.sinks import write_and_read, write_table
 from lotwise.sources.tables import Tables, load_request_logs, load_tables, row_counts
@@ -190,3 +193,38 @@ def estimate_car_prices(
     t = load_tables(spark, source)
     learned = write_and_read(spark, pricing.learn_prices(t, before), f"{out}/price_effects")
     return pricing.estimate_prices(t.vehicles, learned)
+
+
+def price_change_candidates(
+    spark: SparkSession,
+    source: str,
+    out_dir: str | None = None,
+    min_gap: float = 0.25,
+    before: dt.date = LEARN_BEFORE,
+) -> DataFrame:
+    """Unsold cars to reprice: those asked for far more or less than similar
+    cars sold for."""
+    out = _out(spark, out_dir, "price_change_candidates")
+    t = load_tables(spark, source)
+    learned = write_and_read(spark, pricing.learn_prices(t, before), f"{out}/price_effects")
+    return pricing.price_change_candidates(t, learned, min_gap)
+
+
+def snapshot_differences(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
+    """Which accounts and cars a day's batches add, remove or change, for copies
+    of the tables that must follow. After the batches, managers get their stores
+    and enum values their declared spelling."""
+    out = _out(spark, out_dir, "snapshot_differences")
+    t = load_tables(spark, source)
+    written = apply_changes_to(spark, t, load_request_logs(spark, source), out)
+    users = changes.assign_user_stores(written["user_accounts"], t.stores).user_accounts
+    cars = written["vehicles"].withColumns({c: declared_spelling(c, values) for c, values in VEHICLE_ENUMS.items()})
+    after = {
+        "user_accounts": write_and_read(spark, users, f"{out}/assigned/user_accounts.parquet"),
+        "vehicles": write_and_read(spark, cars, f"{out}/spelt/vehicles.parquet"),
+    }
+    accounts, vehicles = (
+        differences.differing_rows(getattr(t, name), rows).select(F.lit(name).alias("table_name"), "*")
+        for name, rows in after.items()
+    )
+    return accounts.unionByName(vehicles)

@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwise.operators import accounts, alerts, exports, inventory, sales, search, similar, spelling, trends
+from lotwise.operators import accounts, alerts, exports, inventory, sales, search, similar, spelling, transfers, trends
 from lotwise.session import shared_root
 from lotwise.sources.tables import load_request_logs, load_tables
 
@@ -190,3 +190,8 @@ def similar_available_cars(spark: SparkSession, source: str, limit: int = 5) ->
     """The closest available cars to every sold one."""
     shared_root(spark)
     return similar.similar_available_cars(load_tables(spark, source), limit)
+
+
+def store_transfer_suggestions(spark: SparkSession, source: str, as_of: dt.date = TREND_DAY) -> DataFrame:
+    """Unsold cars and the store in which their model sells much faster."""
+    return transfers.store_transfer_suggestions(load_tables(spark, source), as_of)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lotwise.model import REQUEST_SCHEMAS, TABLE_SCHEMAS
-from lotwise.operators import changes, inventory
+from lotwise.operators import bursts, changes, inventory
 from lotwise.functions.numbers import leading_integer
 from lotwise.functions.text import folded
 from lotwise.operators.ids import next_id
@@ -285,6 +285,27 @@ def stream_match_accounts(
     return spark.read.schema(answers.schema).parquet(f"{out}/answers")
 
 
+def login_bursts(
+    spark: SparkSession,
+    source: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    max_gap: dt.timedelta = dt.timedelta(minutes=10),
+) -> DataFrame:
+    """Failed logins for one email that follow each other within ``max_gap``.
+    Each micro-batch is reduced to its bursts, and the ledger joins them, so late
+    logins count and the result does not depend on the order of arrival."""
+    out = _out(spark, out_dir, "login_bursts")
+    t = load_tables(spark, source)
+    posts = read_stream(spark, source, "account_requests", REQUEST_SCHEMAS["account_requests"], max_files_per_trigger)
+    join = lambda found: bursts.join_bursts(found, max_gap)
+    ledger = BatchLedger(spark, f"{out}/bursts", T.StructType.fromDDL(bursts.BURST_SCHEMA), merge=join)
+    run_until_caught_up(
+        _start(bursts.failed_logins(t.user_accounts, posts), out, lambda batch, batch_id: ledger.write(batch_id, join(batch)))
+    )
+    return join(ledger.read())
+
+
 _REG_OUTCOME = T.StructType(
     [
         T.StructField("request_seq", T.LongType()),

@@ -5,6 +5,7 @@ import pytest
 
 from lotwise.plans import changes, dashboard, quality, reports
 from lotwise.plans.sql import all_reference_sql
+from lotwise.streaming import jobs as streaming
 
 from .oracle import compare
 
@@ -52,6 +53,7 @@ JOBS = {
     "check_manager_store_links": quality.check_manager_store_links,
     "match_accounts": changes.match_accounts,
     "ingest_purchases": changes.ingest_purchases,
+    "login_bursts": streaming.login_bursts,
     "register_buyers": changes.register_buyers,
     "add_vehicles": changes.add_vehicles,
     "attach_features": changes.attach_features,
