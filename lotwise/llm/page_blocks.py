@@ -44,7 +44,7 @@ def blocks(page: str | None) -> list[Block]:
 
     def end_block() -> None:
         nonlocal linked
-        text = " ".join(html.unescape("".join(parts)).split())
+        text = " ".join("".join(parts).split())
         if text:
             found.append(Block(text, stack[-1][1], min(1.0, linked / len(text))))
         parts.clear()
@@ -58,7 +58,8 @@ def blocks(page: str | None) -> list[Block]:
     page = page or ""
     for tag in MARKUP.finditer(page):
         if tag.start() > at:
-            parts.append(page[at : tag.start()])
+            # Decoded piece by piece: markup ends a character reference.
+            parts.append(html.unescape(page[at : tag.start()]))
             linked += in_link and tag.start() - at
         at = tag.end()
         name = (tag[3] or "").lower()
@@ -77,7 +78,7 @@ def blocks(page: str | None) -> list[Block]:
                 named = " ".join(x for m in NAMES.findall(tag[4]) for x in m).lower()
                 stack.append((name, stack[-1][1].union([f"<{name}>"], NAME_WORD.findall(named))))
                 is_open[name] += 1
-    parts.append(page[at:])
+    parts.append(html.unescape(page[at:]))
     end_block()
     return found
 
@@ -98,6 +99,9 @@ OTHER = (
     "section.comments p|section#comments h2|div#comments div.comment p|ol.comment-list li.comment p|div.comments|ul.comments li|"
     "div.comment|div.replies p|div.related ul li|div.recommended p|div.share|div.social ul li|div.breadcrumbs|div.tags|div.pagination"
 ).split("|")
+# Share of the made-up pages whose classes and ids are codes that tell nothing,
+# as style compilers write them.
+CODED = 0.3
 AFTER_ONLY = ("footer", "copyright", "comment", "replies", "related")
 
 
@@ -109,6 +113,17 @@ def _element(path: str, inner: str) -> str:
     return inner
 
 
+def with_coded_names(page: str, random: Random) -> str:
+    """The page with every class and id replaced by a random code."""
+    codes: dict[str, str] = {}
+
+    def coded(name: re.Match) -> str:
+        code = "".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=random.randint(1, 6)))
+        return f'{name[1]}="{codes.setdefault(name[2], code)}"'
+
+    return re.sub(r'\b(class|id)="([^"]*)"', coded, page)
+
+
 def made_up_page(texts: list[str], random: Random) -> tuple[str, list[int]]:
     """A page in a random layout, and for each of its blocks whether it
     belongs to the main text."""
@@ -138,4 +153,5 @@ def made_up_page(texts: list[str], random: Random) -> tuple[str, list[int]]:
         parts.append(other("after"))
     main = _element(random.choice(MAIN), "".join(parts))
     after = "".join(other("after") for _ in range(random.randint(0, 4)))
-    return f"<html><body>{before}{main}{after}</body></html>", labels
+    page = f"<html><body>{before}{main}{after}</body></html>"
+    return with_coded_names(page, random) if random.random() < CODED else page, labels

@@ -6,8 +6,10 @@ length and its share of links. A bidirectional LSTM in numpy reads the whole
 sequence and says for every block whether it belongs to the main text, so a
 block is judged by the page before and after it, whatever its own markup.
 
-The model is small and is trained on the spot from made-up layouts filled with
-text of a bounded sample of the pages. Pages are then labelled where they are
+The model is small and is trained from made-up layouts filled with text of a
+bounded sample of the pages. In some layouts the classes and ids are mere codes, so
+that the model also learns from the order and shape of the blocks. It is a dict of
+numpy arrays, which ``numpy.savez`` stores for later runs. Pages are then labelled where they are
 read, without a shuffle.
 
 Defined results for odd rows: a NULL or empty page, or one without any main
@@ -196,11 +198,17 @@ def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
 
 
-def extract(pages: DataFrame) -> DataFrame:
-    """One row per page: ``page_id``, ``url`` and ``text``."""
+def learn(pages: DataFrame) -> dict[str, np.ndarray]:
+    """A model for these pages."""
     chosen = pages.orderBy(F.xxhash64("page_id"), "page_id", "url").limit(SAMPLE_PAGES).select("html")
     texts = sorted(r.text for r in chosen.mapInArrow(_sample, "text string").collect())
-    model = train(texts)
+    return train(texts)
+
+
+def extract(pages: DataFrame, model: dict[str, np.ndarray] | None = None) -> DataFrame:
+    """One row per page: ``page_id``, ``url`` and ``text``. Without a ``model``
+    from :func:`learn`, one is learned first."""
+    model = model or learn(pages)
 
     @F.arrow_udf("string")
     def extracted(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -433,14 +433,27 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>v
 <footer>&copy; Example</footer></body></html>"""
 
 
-def test_main_text_of_pages(spark):
-    rows = [(1, "u", PAGE), (2, "u", None), (3, "u", ""), (4, "u", "<nav>Home</nav>"), (5, None, "<p>Only a plain text that has no frame around it.")]
+# The same kind of page with classes that tell nothing, made up for the test.
+CODED_PAGE = """<html><body><div class="x1"><div class="x2"><a href="/">Menu</a></div><div class="x2"><a href="/n">News</a></div></div>
+<div class="x3"><h1>Quiet harbour</h1><p>The harbour was quiet when the first boats came back that day.</p>
+<p>Nobody on the quay had heard the news from the islands; R&<b>lt</b>; is no sign.</p></div>
+<div class="x4"><div class="x5"><a href="/i">Imprint</a></div><div class="x5">All rights reserved by the harbour</div></div></body></html>"""
+
+
+def test_main_text_of_pages(spark, tmp_path):
+    rows = [(1, "u", PAGE), (2, "u", None), (3, "u", ""), (4, "u", "<nav>Home</nav>"), (5, None, "<p>Only a plain text that has no frame around it."), (6, "u", CODED_PAGE)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
-    got = {r.page_id: r.text for r in page_text.extract(pages).collect()}
+    np.savez(tmp_path / "model.npz", **page_text.learn(pages))
+    model = dict(np.load(tmp_path / "model.npz"))
+    got = {r.page_id: r.text for r in page_text.extract(pages, model).collect()}
     assert got[1] == (
         "A & B\nFirst line goes on.\nSecond block with enough words to be read as text.\nThird block, which closes the article here."
     )
     assert got[2] == got[3] == got[4] == "" and got[5].startswith("Only a plain")
+    assert got[6] == (
+        "Quiet harbour\nThe harbour was quiet when the first boats came back that day.\n"
+        "Nobody on the quay had heard the news from the islands; R&lt; is no sign."
+    )
     assert page_text.extract(pages.limit(0)).count() == 0
 
 
