@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from lotwise.functions.passwords import password_ok
 from lotwise.functions.text import folded, row_key
-from lotwise.operators.joins import salted_join
+from lotwise.operators.joins import salted_join, spread
 from lotwise.model import (
     ENUMS,
     FOREIGN_KEYS,
@@ -207,22 +207,20 @@ def check_foreign_keys(t: Tables) -> DataFrame:
         text = isinstance(child.schema[fk.column].dataType, T.StringType)
         child_key = folded(fk.column) if text else F.col(fk.column)
         parent_key = folded(fk.parent_column) if text else F.col(fk.parent_column)
-        keys = parent.select(parent_key.alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
-        children = child.where(F.col(fk.column).isNotNull()).select(
-            table_row_key(fk.table).alias("row_key"), child_key.alias("_ref")
-        )
+        keys = parent.select(parent_key.alias("_ref")).where(F.col("_ref").isNotNull())
+        children = child.where(F.col(fk.column).isNotNull()).select(*key_columns(fk.table), child_key.alias("_ref"))
         # Small parents (stores, ZIPs, features) are salted so a hot key is
-        # spread over tasks; large parents rely on adaptive skew splitting,
-        # as copying them per salt would cost more than it saves.
+        # spread over tasks; copying large parents per salt would cost more
+        # than it saves.
         if fk.parent in SALTED_PARENTS:
-            orphans = salted_join(children, keys, "_ref", "row_key", "left_anti")
+            orphans = salted_join(children, keys.distinct(), "_ref", table_row_key(fk.table), "left_anti")
         else:
-            orphans = children.join(keys, "_ref", "left_anti")
+            orphans = children.join(spread(keys, "_ref"), "_ref", "left_anti")
         parts.append(
             orphans
             .select(
                 F.lit(fk.table).alias("table_name"),
-                "row_key",
+                table_row_key(fk.table).alias("row_key"),
                 F.lit("orphan").alias("rule"),
                 F.lit(fk.column).alias("column_name"),
             )

@@ -213,6 +213,29 @@ def test_quality_checks_on_faults(spark):
     assert lenient == []
 
 
+def test_key_checks_do_not_merge_their_join_partitions(spark):
+    """Merged partitions of keys take far more memory than their size tells."""
+    t = make_tables(spark)
+    keys = spark.range(5000)
+    t = t.replace(
+        vehicles=keys.select(F.col("id").alias("vehicle_id"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in t.vehicles.schema.fields[1:]]),
+        purchases=keys.select(
+            F.col("id").alias("trans_id"), F.lit(None).cast("bigint").alias("buyer_id"), (F.col("id") % 4000 + 2000).alias("vehicle_id"),
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in t.purchases.schema.fields[3:]],
+        ),
+    )
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for check, found in ((quality.check_foreign_keys, 1000),):
+            result = check(t)
+            assert len(result.collect()) == found
+            plan = result._jdf.queryExecution().executedPlan().toString()
+            assert "REPARTITION_BY_NUM" in plan.split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_empty_tables_give_empty_results(spark):
     t = make_tables(spark)
     assert quality.data_quality_audit(t).count() == 0
