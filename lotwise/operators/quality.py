@@ -171,9 +171,9 @@ def _key_value(df: DataFrame, c: str) -> Column:
 def check_unique_keys(t: Tables) -> DataFrame:
     """Rows whose primary or unique key value occurs in two or more rows.
 
-    Repeated key values are found with a grouped count (map-side partial
-    counts absorb a value repeated many times) and the rows carrying them
-    with a semi join.
+    Repeated key values are found with a grouped count and the rows carrying
+    them with a semi join. Rows travel as their key columns; the key becomes text
+    for those found only.
     """
     parts = []
     for table, keys in UNIQUE_KEYS.items():
@@ -181,16 +181,20 @@ def check_unique_keys(t: Tables) -> DataFrame:
         for key in keys:
             names = [f"_k{i}" for i in range(len(key))]
             keyed = df.select(
-                table_row_key(table).alias("row_key"),
+                *key_columns(table),
                 *[_key_value(df, c).alias(n) for c, n in zip(key, names)],
             ).where(reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in names]))
             repeated = (
-                keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
+                spread(keyed.select(*names), *names)
+                .groupBy(*names)
+                .agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1)
+                .drop("_n")
             )
             parts.append(
                 keyed.join(repeated, names, "left_semi").select(
                     F.lit(table).alias("table_name"),
-                    "row_key",
+                    table_row_key(table).alias("row_key"),
                     F.lit("duplicate_key").alias("rule"),
                     F.lit(",".join(key)).alias("column_name"),
                 )

@@ -227,7 +227,7 @@ def test_key_checks_do_not_merge_their_join_partitions(spark):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        for check, found in ((quality.check_foreign_keys, 1000),):
+        for check, found in ((quality.check_foreign_keys, 1000), (quality.check_unique_keys, 2000)):
             result = check(t)
             assert len(result.collect()) == found
             plan = result._jdf.queryExecution().executedPlan().toString()
