@@ -227,7 +227,10 @@ def test_key_checks_do_not_merge_their_join_partitions(spark):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        for check, found in ((quality.check_foreign_keys, 1000), (quality.check_unique_keys, 2000)):
+        # Beside those, the audit finds 11 values missing in each car and 3 in each sale.
+        for check, found in (
+            (quality.check_foreign_keys, 1000), (quality.check_unique_keys, 2000), (quality.data_quality_audit, 73_000)
+        ):
             result = check(t)
             assert len(result.collect()) == found
             plan = result._jdf.queryExecution().executedPlan().toString()
