@@ -3,10 +3,9 @@
 Each job applies a whole batch of form posts or feed rows at once and
 returns the changed table(s) plus one outcome per input row. The results
 equal applying the rows one at a time in arrival order: the first *valid*
-row for a key wins (found with a grouped ``min`` of the arrival numbers of
-valid rows, which map-side aggregation keeps cheap even for a hot key), and
-a rejected row does not claim its key. Nothing is updated in place: new
-tables are new DataFrames, written by the caller to a new place.
+row for a key wins (found with the ``min`` of the arrival numbers of valid
+rows), and a rejected row does not claim its key. Nothing is updated in
+place: new tables are new DataFrames, written by the caller to a new place.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions.numbers import (
@@ -507,9 +506,11 @@ def ingest_purchases(
         staged = staged.join(_flag(sold, "vehicle_id", "_claimed"), "vehicle_id", "left")
     else:
         staged = staged.withColumn("_claimed", F.lit(None).cast("boolean"))
-    first_ok = staged.where(~F.col("_invalid")).groupBy("vehicle_id").agg(F.min("trans_id").alias("_first"))
+    # The rows already lie together by car, so their first valid sale needs no
+    # second copy of the joins above.
+    first_ok = F.min(F.when(~F.col("_invalid"), F.col("trans_id"))).over(Window.partitionBy("vehicle_id"))
     staged = _staged(
-        staged.join(first_ok, "vehicle_id", "left").withColumn(
+        staged.withColumn("_first", first_ok).withColumn(
             "status",
             F.when(F.col("_invalid"), F.lit("invalid"))
             .when(F.col("_claimed"), F.lit("already_sold"))

@@ -345,3 +345,14 @@ def test_append_sales_respects_existing_sales(spark):
     result = changes.append_sales(t.purchases, t.user_accounts, t.vehicles, batch)
     assert outcome(result.outcomes, "trans_id") == {5: "already_sold", 6: "inserted", 7: "already_sold"}
     assert sorted(r.trans_id for r in result.sales.collect()) == [1, 6]
+
+
+def test_sales_ingest_looks_up_buyers_and_cars_once(spark):
+    t = make_tables(
+        spark, vehicles=[car(1), car(2)], **store_world(),
+        purchases=[sale(1, 1, price=None), sale(3, 1), sale(2, 1), sale(4, 2), sale(4, 2), sale(5, 9), sale(6, 2, buyer_id=99)],
+    )
+    result = changes.ingest_purchases(t.purchases, t.user_accounts, t.vehicles)
+    assert sorted(r.trans_id for r in result.sales.collect()) == [2, 4]
+    # One task holds the memory of all joins by car, so none is planned twice.
+    assert result.sales._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 2
