@@ -14,6 +14,7 @@ from lotwise.operators.ids import rank_within
 from lotwise.operators.inventory import sold_vehicle_ids
 from lotwise.operators.joins import salted_join
 from lotwise.operators.trends import accepted_sales, car_models, days_to_sell, medians
+from lotwise.session import shared_root
 from lotwise.sources.tables import Tables
 
 # Days up to the report's day whose sales tell how many cars a store can take.
@@ -48,12 +49,13 @@ def store_transfer_suggestions(t: Tables, as_of: dt.date, min_sales: int = 3) ->
     which it needs ``min_sales``. It takes as many cars as it sold in the last
     90 days. Cars choose in the order of their listing.
     """
+    shared_root(t.purchases.sparkSession)
     _, cars = car_models(t)
     cars = salted_join(cars, t.stores.select("store_id"), "store_id", "vehicle_id", "left_semi")
     place = F.struct("group_id", "store_id").alias("place")
     sales = accepted_sales(t).select("vehicle_id", "purchase_date").join(cars, "vehicle_id").select(
         place, "vehicle_id", "purchase_date", days_to_sell().alias("days")
-    )
+    ).checkpoint()  # counted and ranked below
     recent = (F.col("purchase_date") > F.lit(as_of - dt.timedelta(days=ROOM_DAYS))) & (F.col("purchase_date") <= F.lit(as_of))
     stores = (
         sales.groupBy("place")

@@ -7,7 +7,7 @@ from collections import defaultdict
 from decimal import Decimal
 from statistics import median
 
-from lotwise.operators import pricing
+from lotwise.operators import pricing, transfers
 from lotwise.operators.transfers import store_transfer_suggestions
 
 from .tables import STAMP, car, make_tables, sale, store_world
@@ -86,3 +86,16 @@ def test_price_change_candidates(spark):
     rows = pricing.price_change_candidates(t, learned, 0.25).collect()
     assert {(r.store_id, r.gap_rank, r.vehicle_id, r.price_gap) for r in rows} == expected and len(rows) == len(expected) > 20
     assert any(r.price == 0 and r.price_gap == -1 for r in rows)
+
+
+def test_accepted_sales_are_saved_before_they_are_ranked(spark, monkeypatch):
+    ranked = []
+
+    def watched(sales, *names, medians=transfers.medians):
+        ranked.append(sales._jdf.queryExecution().optimizedPlan().toString())
+        return medians(sales, *names)
+
+    monkeypatch.setattr(transfers, "medians", watched)
+    t = make_tables(spark, vehicles=[car(1), car(2)], purchases=[sale(1, 1)], **store_world())
+    assert store_transfer_suggestions(t, LAST_DAY).isEmpty()
+    assert len(ranked) == 1 and "Join" not in ranked[0]
