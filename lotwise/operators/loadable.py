@@ -65,15 +65,18 @@ def loadable(t: Tables, stage: Callable[[DataFrame], DataFrame]) -> tuple[Tables
                 break
     remove("purchases", stage(_later_copies(rows["purchases"], F.col("vehicle_id"), "trans_id")), "duplicate")
     gone = stage(union_all(removed))
-    kept = {
-        name: df.withColumn("_key", table_row_key(name))
-        .join(gone.where(F.col("table_name") == name).select(F.col("row_key").alias("_key")), "_key", "left_anti")
-        .select(*df.columns)
-        for name, df in t.items()
-    }
+    kept = {name: df.join(_keys(gone, name, df), [*key_columns(name)], "left_anti").select(*df.columns) for name, df in t.items()}
     return t.replace(**kept), gone
 
 
+def _keys(gone: DataFrame, table: str, df: DataFrame) -> DataFrame:
+    """The removed rows' keys with the types of ``df``, whose rows are dealt by
+    them already: whole rows need not be dealt again by the key's text."""
+    names = key_columns(table)
+    texts = [F.split_part("row_key", F.lit(":"), F.lit(i + 1)) for i in range(len(names))] if len(names) > 1 else [F.col("row_key")]
+    return gone.where(F.col("table_name") == table).select(*[x.try_cast(df.schema[c].dataType).alias(c) for c, x in zip(names, texts)])
+
+
 def _later_copies(rows: DataFrame, value, key: str) -> DataFrame:
     """Rows whose value a row with a lower key has too."""
     valued = rows.select("row_key", F.col(key).alias("_id"), value.alias("_value")).where("_value is not null")

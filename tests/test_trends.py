@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from lotwise.operators import changes, inventory, pricing, quality, trends
+from lotwise.operators import changes, inventory, loadable, pricing, quality, trends
 from lotwise.plans import changes as jobs
 from lotwise.sources.sinks import SecretColumnError, write_result
 from lotwise.sources.tables import load_request_logs, load_tables
@@ -69,3 +69,22 @@ def test_results_are_written_as_records_or_tables(spark):
     assert spark.read.schema(df.schema).json(f"{out}/report").count() == spark.read.parquet(f"{out}/table").count() == 2
     with pytest.raises(SecretColumnError):
         write_result(df.withColumnRenamed("name", "password"), f"{out}/secret")
+
+
+def test_loadable_rows_are_shuffled_once(spark):
+    pairs = [dict(feature_id=1, vehicle_id=1), dict(feature_id=2, vehicle_id=1), dict(feature_id=1, vehicle_id=2)]
+    t = make_tables(
+        spark, vehicles=[car(1), car(2, year=1800), car(3, store_id=9)], vehicle_feature_map=pairs,
+        vehicle_features=[dict(feature_id=1, feature_name="Sunroof")], **store_world(),
+    )
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept, _ = loadable.loadable(t, jobs.checkpointed(spark))
+        for rows, keys in ((kept.vehicles, [(1,)]), (kept.vehicle_feature_map, [(1, 1)])):
+            plan = rows._jdf.queryExecution().executedPlan().toString()
+            # The table's rows, and the keys of the removed ones.
+            assert plan.count("Exchange hashpartitioning") == 2
+            assert [tuple(r)[: len(keys[0])] for r in rows.collect()] == keys
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
