@@ -1,8 +1,10 @@
 """Rows that differ between two snapshots of a table.
 
-Both snapshots are first reduced to one digest per block of neighbouring keys.
-Only rows of blocks whose digests differ are shuffled and compared value by value,
-so a day's few changes in a large table cost two scans and a small join.
+Both snapshots are dealt by key once. Columns that often change travel with their
+values, all others as one digest a row: a day's changes touch few columns, so most
+of a row never leaves the task that read it. A few rows, compared first, tell which
+columns those are. Rows in which any other column changed are compared value by
+value afterwards, so the result does not depend on that choice.
 """
 
 from __future__ import annotations
@@ -10,23 +12,40 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Neighbouring keys that share a digest.
+from lotwise.session import shared_root
+
+# Of so many keys, about one is compared first.
 BLOCK_KEYS = 256
+# Keys that may be sent to every task.
+FEW_KEYS = 100_000
 
 
-def _block(key: str) -> Column:
-    return F.floor(F.col(key) / BLOCK_KEYS)
+def _digest(columns: list[str]) -> Column:
+    # A NULL leaves a hash as it was, so each column also tells whether it is one.
+    values = [v for c in columns for v in (F.col(c), F.col(c).isNull())]
+    return F.struct(*[F.xxhash64(F.lit(seed), *values).alias(f"hash_{seed}") for seed in (1, 2)])
 
 
-def _digests(rows: DataFrame) -> DataFrame:
-    """``block`` and ``digest``, which is free of the rows' order."""
-    # A NULL leaves a hash as it was, so each column also tells whether it is one.
-    values = [v for c in rows.columns for v in (F.col(c), F.col(c).isNull())]
-    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), *values)).alias(f"hash_{seed}") for seed in (1, 2)]
+def _compared(before: DataFrame, after: DataFrame, whole: list[str]) -> DataFrame:
+    """Per key that differs: ``key``, ``change``, ``changed`` (which of the columns
+    in ``whole`` differ) and ``others`` (whether any other column does)."""
+    key = before.columns[0]
+    rest = [c for c in before.columns[1:] if c not in whole]
+    old, new = (
+        rows.select(F.col(key).alias(f"{side}_key"), F.struct(*whole, (_digest(rest) if rest else F.lit(0)).alias("_rest")).alias(side))
+        for rows, side in ((before, "old"), (after, "new"))
+    )
+    differs = lambda c: ~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}"))
+    change = F.when(F.col("old_key").isNull(), "added").when(F.col("new_key").isNull(), "removed").otherwise("changed")
     return (
-        rows.groupBy(_block(rows.columns[0]).alias("block"))
-        .agg(F.count(F.lit(1)).alias("n"), *hashes)
-        .select("block", F.struct("n", "hash_1", "hash_2").alias("digest"))
+        old.join(new, F.col("old_key") == F.col("new_key"), "full")
+        .select(
+            F.coalesce("old_key", "new_key").alias("key"),
+            change.alias("change"),
+            F.array_compact(F.array(F.lit(None).cast("string"), *[F.when(differs(c), F.lit(c)) for c in whole])).alias("changed"),
+            differs("_rest").alias("others"),
+        )
+        .where("change <> 'changed' or size(changed) > 0 or others")
     )
 
 
@@ -39,27 +58,24 @@ def differing_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     snapshots have the same columns. Two NULLs are equal, and text compares
     exactly.
     """
+    shared_root(before.sparkSession)
     key, *values = before.columns
-    after = after.select(*before.columns)
-    unequal = (
-        _digests(before)
-        .unionByName(_digests(after))
-        .groupBy("block")
-        .agg(F.count(F.lit(1)).alias("sides"), F.min("digest").alias("least"), F.max("digest").alias("greatest"))
-        .where("sides = 1 or least <> greatest")
-        .select("block")
-    )
-    old, new = (
-        rows.join(unequal, _block(key) == F.col("block"), "left_semi").select(
-            F.col(key).alias(f"{side}_key"), F.struct(*values).alias(side)
-        )
-        for rows, side in ((before, "old"), (after, "new"))
-    )
-    names = F.concat_ws(",", *[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in values])
-    change = F.when(F.col("old_key").isNull(), "added").when(F.col("new_key").isNull(), "removed").otherwise("changed")
-    return (
-        old.join(new, F.col("old_key") == F.col("new_key"), "full")
-        .select(F.coalesce("old_key", "new_key").cast("string").alias("row_key"), change.alias("change"), names.alias("names"))
-        .where("change <> 'changed' or names <> ''")
-        .select("row_key", "change", F.when(F.col("change") == "changed", F.col("names")).alias("changed_columns"))
+    before, after = (rows.select(*before.columns).where(F.col(key).isNotNull()) for rows in (before, after))
+    first = [rows.where(F.pmod(F.xxhash64(key), F.lit(BLOCK_KEYS)) == 0) for rows in (before, after)]
+    seen = _compared(*first, values).where("change = 'changed'").select(F.explode("changed").alias("c")).distinct().collect()
+    often = [c for c in values if c in {r.c for r in seen}]
+
+    found = _compared(before, after, often).checkpoint()
+    unclear = (F.col("change") == "changed") & F.col("others")
+    left = found.where(unclear).select(F.col("key").alias(key))
+    n = left.count()
+    if n:
+        left = F.broadcast(left) if n <= FEW_KEYS else left
+        again = _compared(*[rows.join(left, key, "left_semi") for rows in (before, after)], values)
+        again = again.where(F.size(F.array_except("changed", F.array(F.lit(key), *map(F.lit, often)))) > 0)
+        found = found.where(~unclear).unionByName(again)
+    return found.select(
+        F.col("key").cast("string").alias("row_key"),
+        "change",
+        F.when(F.col("change") == "changed", F.concat_ws(",", "changed")).alias("changed_columns"),
     )

@@ -1,8 +1,9 @@
 """Differences between snapshots equal a comparison of every row."""
 
 import random
+from decimal import Decimal
 
-from lotwise.operators.differences import BLOCK_KEYS, differing_rows
+from lotwise.operators.differences import BLOCK_KEYS, _compared, differing_rows
 from lotwise.plans.changes import snapshot_differences
 
 SCHEMA = "id long, name string, note string, price decimal(10,2)"
@@ -67,3 +68,13 @@ def test_a_day_of_changes(spark, sf0001, tmp_path):
             if names:
                 expected.add((str(k), "changed", ",".join(names)))
         assert changes == expected and expected
+
+
+def test_columns_that_rarely_change_travel_as_a_digest(spark):
+    before = [(i, "a", "b", Decimal(1)) for i in range(300)]
+    after = [(i, "a", "c" if i == 7 else "b", Decimal(2)) for i in range(300)]
+    old, new = (spark.createDataFrame(rows, SCHEMA) for rows in (before, after))
+    found = _compared(old, new, ["price"]).collect()
+    assert {tuple(r.changed) for r in found} == {("price",)} and len(found) == 300
+    assert [r.key for r in found if r.others] == [7]
+    assert _found(spark, before, after) == _expected(before, after)
