@@ -145,14 +145,42 @@ def _point_blocks(r: str, levels: int, used: str) -> Column:
     return F.when(F.col(used), real).otherwise(_placeholder())
 
 
-def _ranks(values: DataFrame) -> tuple[DataFrame, int]:
-    """Dense 0-based ranks of the distinct values of column ``v``, computed
-    with range buckets (no single-partition sort), and the rank count."""
+# Values that are numbered together when bounds are counted.
+_TOGETHER = 10_000
+# Rows of a lookup table that may be sent to every task.
+_FEW_ROWS = 200_000
+
+
+def bound_ranks(values: DataFrame, bounds: DataFrame) -> DataFrame:
+    """``v`` and its rank ``r`` for the distinct values and bounds. The bounds, in
+    order, have the ranks 1, 3, 5...; all values between two bounds share the rank
+    between theirs, as no search tells them apart."""
     from lotwise.operators.ids import assign_ids
 
-    distinct = values.where(F.col("v").isNotNull()).distinct()
-    ranked = assign_ids(distinct, "v", "r", 0)
-    return ranked, distinct.count()
+    flagged = (
+        values.select("v", F.lit(0).alias("is_bound"))
+        .unionByName(bounds.select("v", F.lit(1).alias("is_bound")))
+        .where(F.col("v").isNotNull())
+        .groupBy("v")
+        .agg(F.max("is_bound").alias("is_bound"))
+    )
+    numbered = assign_ids(flagged, "v", "_n", 0).withColumn("_group", F.floor(F.col("_n") / _TOGETHER))
+    earlier = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per group of values.
+    before = numbered.groupBy("_group").agg(F.sum("is_bound").alias("_bounds")).select(
+        "_group", F.coalesce(F.sum("_bounds").over(earlier), F.lit(0)).alias("_before")
+    )
+    within = F.sum("is_bound").over(Window.partitionBy("_group").orderBy("_n"))
+    return (
+        numbered.withColumn("_within", within)
+        .join(F.broadcast(before), "_group")
+        .select("v", (2 * (F.col("_before") + F.col("_within")) - F.col("is_bound")).cast("bigint").alias("r"))
+    )
+
+
+def _looked_up(table: DataFrame) -> DataFrame:
+    """A saved lookup table, to be sent to every task if it is short."""
+    return F.broadcast(table) if table.count() <= _FEW_ROWS else table
 
 
 def parsed_searches(searches: DataFrame, *others: str) -> DataFrame:
@@ -197,7 +225,8 @@ def search_match_counts(
     """For every logged search, the number of listing cars it finds.
 
     No search is paired with every car. Cars are first folded into cells of
-    (ZIP, body, "brand model" text, price, year) with counts. Text filters
+    (ZIP, body, search texts found, price and year between the bounds that any
+    search sets) with counts. Text filters
     become equi-joins: every distinct car text is cut into its substrings
     (up to the longest search text) and joined to the distinct search
     texts. Blank filters are handled by also filing each cell under "any"
@@ -218,24 +247,18 @@ def search_match_counts(
             F.coalesce(F.col("price"), F.lit(0)).cast(WIDE_DECIMAL).alias("p"),
             F.coalesce(F.col("year"), F.lit(0)).cast(WIDE_DECIMAL).alias("y"),
         )
-        .groupBy("zip", "body", "hay", "p", "y")
-        .agg(F.count(F.lit(1)).alias("n"))
     )
     cells = keep(cells)
     q = keep(parsed_searches(searches))
 
     # Rank spaces shared by car values and search bounds.
-    price_ranks, n_price = _ranks(
-        cells.select(F.col("p").alias("v"))
-        .unionByName(q.select(F.col("lo").alias("v")))
-        .unionByName(q.select(F.col("hi").alias("v")))
-    )
-    year_ranks, n_year = _ranks(
-        cells.select(F.col("y").alias("v"))
-        .unionByName(q.select(F.col("ylo").alias("v")))
-        .unionByName(q.select(F.col("yhi").alias("v")))
-    )
-    price_ranks, year_ranks = keep(price_ranks), keep(year_ranks)
+    def ranks(value: str, low: str, high: str) -> tuple[DataFrame, int]:
+        bounds = q.select(F.col(low).alias("v")).unionByName(q.select(F.col(high).alias("v")))
+        ranked = keep(bound_ranks(cells.select(F.col(value).alias("v")), bounds))
+        return _looked_up(ranked), (ranked.agg(F.max("r")).first()[0] or 0) + 1
+
+    price_ranks, n_price = ranks("p", "lo", "hi")
+    year_ranks, n_year = ranks("y", "ylo", "yhi")
     # Prefix lengths run up to the rank count itself, so the levels must
     # cover its highest bit.
     lp, ly = max(1, n_price.bit_length()), max(1, n_year.bit_length())
@@ -280,12 +303,14 @@ def search_match_counts(
     # cells are folded by class before any search text is attached, so the
     # rows grow with the classes and not with cars times texts.
     needles = q.where(~F.col("needle_any")).select(F.col("needle_key").alias("sub")).distinct()
-    classes = contained_texts(cells.select("hay"), needles).groupBy("hay").agg(F.sort_array(F.collect_list("sub")).alias("found"))
+    classes = _looked_up(keep(
+        contained_texts(cells.select("hay"), needles).groupBy("hay").agg(F.sort_array(F.collect_list("sub")).alias("found"))
+    ))
     ranked_cells = rank_of(rank_of(cells, "p", price_ranks, "r_p"), "y", year_ranks, "r_y")
     folded_cells = keep(
         ranked_cells.join(classes, "hay", "left")
         .groupBy("zip", "body", "found", "r_p", "r_y")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
     # A kind of search is the set of filters it uses. Per kind, cells that differ
     # in nothing the kind asks about are folded before search texts are attached.

@@ -10,7 +10,7 @@ from decimal import Decimal
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lotwise.operators.search import search_match_counts
+from lotwise.operators.search import bound_ranks, search_match_counts
 
 LISTING_SCHEMA = (
     "vehicle_id long, brand string, model string, year int, price decimal(10,2), "
@@ -85,3 +85,10 @@ def test_counts_equal_row_by_row(spark, seed):
     log = spark.createDataFrame(searches, SEARCH_SCHEMA)
     got = {r.search_seq: r.matches for r in search_match_counts(listing, log).collect()}
     assert got == {s[0]: brute(cars, s) for s in searches}
+
+
+def test_prices_between_two_bounds_share_a_rank(spark):
+    values, bounds = (spark.createDataFrame([(v,) for v in vs], "v long") for vs in ([*range(25_000), None], [20, 11_000, 24_000, 30_000, None]))
+    ranks = {r.v: r.r for r in bound_ranks(values, bounds).collect()}
+    expected = {v: 2 * sum(b <= v for b in (20, 11_000, 24_000, 30_000)) - (v in (20, 11_000, 24_000, 30_000)) for v in [*range(25_000), 30_000]}
+    assert ranks == expected
