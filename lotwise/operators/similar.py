@@ -25,6 +25,8 @@ from lotwise.sources.tables import Tables
 CENTS = {"price": 100, "year": 200_000, "mileage": 10}
 POINT = ["style", "price", "year", "mileage"]
 BLOCK_CARS = 4_000
+# Cars of a block that are compared at once.
+CORNER_CARS = 100
 # Cars, about, whose places decide where blocks are cut.
 SAMPLED_CARS = 200_000
 ANYWHERE = 1 << 62
@@ -89,27 +91,51 @@ def in_blocks(df: DataFrame, styles: dict[str, Blocks]) -> DataFrame:
     return df.mapInArrow(run, f"{types}, block long")
 
 
+def closest_places(places: np.ndarray, points: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each point the ``limit`` closest places, ties going to the lower one:
+    their numbers, and distances that rise (``ANYWHERE`` where there are fewer).
+
+    The places are cut into corners of about a hundred. A point is compared with
+    its own corner, then with those that can still hold a closer place."""
+    corners = cut_blocks(places, len(places), CORNER_CARS)
+    members = {number: np.sort(rows) for rows, number in blocks_within(corners, places, np.zeros(len(places), np.int64))}
+    found = np.full((len(points), limit), len(places))
+    distances = np.full((len(points), limit), ANYWHERE)
+    own = np.zeros(len(points), np.int64)
+
+    def compare(rows: np.ndarray, number: int) -> None:
+        near = members.get(number, np.empty(0, np.int64))
+        step = max(1, 1_000_000 // max(1, len(near)))
+        for first in range(0, len(rows) if len(near) else 0, step):
+            some = rows[first : first + step]
+            away = sum(np.abs(points[some, d, None] - places[None, near, d]) for d in range(points.shape[1]))
+            closer = away.min(axis=1) <= distances[some, -1]
+            some, away = some[closer], away[closer]
+            order = np.argsort(away, axis=1, kind="stable")[:, :limit]
+            cars = np.concatenate([found[some], near[order]], axis=1)
+            away = np.concatenate([distances[some], np.take_along_axis(away, order, axis=1)], axis=1)
+            best = np.lexsort((cars, away), axis=1)[:, :limit]
+            found[some] = np.take_along_axis(cars, best, axis=1)
+            distances[some] = np.take_along_axis(away, best, axis=1)
+
+    for rows, number in blocks_within(corners, points, np.zeros(len(points), np.int64)):
+        own[rows] = number
+        compare(rows, number)
+    # The distances shrink while the other corners are looked at.
+    for rows, number in blocks_within(corners, points, distances[:, -1]):
+        compare(rows[own[rows] != number], number)
+    return found, distances
+
+
 def _closest(limit: int):
     def run(asked: pa.Table, cars: pa.Table) -> pa.Table:
         """The ``limit`` closest cars of a block for each point."""
         cars = cars.sort_by("vehicle_id")
-        places, points = _points(cars), _points(asked)
-        rows, found, distances = ([np.empty(0, np.int64)] for _ in range(3))
-        step = max(1, 1_000_000 // max(1, len(places)))
-        for first in range(0, len(points) if len(places) else 0, step):
-            some = points[first : first + step]
-            distance = sum(np.abs(some[:, d, None] - places[None, :, d]) for d in range(len(CENTS)))
-            last = min(limit, len(places)) - 1
-            row, car = np.nonzero(distance <= np.partition(distance, last, axis=1)[:, last, None])
-            order = np.lexsort((car, distance[row, car], row))
-            row, car = row[order], car[order]
-            kept = np.arange(len(row)) - np.searchsorted(row, row) < limit
-            rows.append(first + row[kept])
-            found.append(car[kept])
-            distances.append(distance[row[kept], car[kept]])
-        near = asked.select(POINT).take(pa.array(np.concatenate(rows)))
-        near = near.append_column("similar_vehicle_id", cars.column("vehicle_id").take(pa.array(np.concatenate(found))))
-        return near.append_column("distance", pa.array(np.concatenate(distances), pa.int64()))
+        found, distances = closest_places(_points(cars), _points(asked), limit)
+        rows, places = np.nonzero(distances < ANYWHERE)
+        near = asked.select(POINT).take(pa.array(rows))
+        near = near.append_column("similar_vehicle_id", cars.column("vehicle_id").take(pa.array(found[rows, places])))
+        return near.append_column("distance", pa.array(distances[rows, places], pa.int64()))
 
     return run
 

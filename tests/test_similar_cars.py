@@ -7,7 +7,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from lotwise.operators.similar import blocks_within, cut_blocks, similar_available_cars
+from lotwise.operators.similar import blocks_within, closest_places, cut_blocks, similar_available_cars
 
 from .tables import car, make_tables, sale, store_world
 
@@ -49,3 +49,12 @@ def test_every_point_is_in_one_block():
     found = [rows for rows, _ in blocks_within(blocks, points, np.zeros(len(points), np.int64))]
     assert len(found) > 100 and max(map(len, found)) <= 20
     assert sorted(np.concatenate(found)) == list(range(len(points)))
+
+
+def test_closest_places_equal_a_comparison_of_all():
+    rng = np.random.default_rng(5)
+    places, points = (np.stack([rng.integers(0, n, size) for n in (30, 5, 40)], axis=1) for size in (3_000, 400))
+    found, distances = closest_places(places, points, 5)
+    away = np.abs(points[:, None] - places[None]).sum(axis=2)
+    order = np.argsort(away, axis=1, kind="stable")[:, :5]
+    assert (found == order).all() and (distances == np.take_along_axis(away, order, axis=1)).all()
