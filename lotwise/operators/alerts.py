@@ -20,9 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions.numbers import WIDE_DECIMAL
-from lotwise.operators.ids import assign_ids
 from lotwise.operators.inventory import available_listing
-from lotwise.operators.search import contained_texts, haystack, parsed_searches
+from lotwise.operators.search import bound_ranks, contained_texts, haystack, parsed_searches
 from lotwise.session import shared_root
 from lotwise.sources.tables import Tables
 
@@ -57,17 +56,15 @@ def blocks_between(start: Column, end: Column, levels: int) -> Column:
 
 def _ranked(cars: DataFrame, searches: DataFrame, name: str) -> tuple[DataFrame, DataFrame, int]:
     """Cars with the rank of one value, searches with the ranks of its bounds,
-    and the number of ranks."""
+    and the number of ranks. Values that no search tells apart share a rank."""
     bounds = RANGES[name]
-    values = cars.select(F.col(name).alias("v"))
-    for bound in bounds:
-        values = values.unionByName(searches.select(F.col(bound).alias("v")))
-    ranks = assign_ids(values.where("v is not null").distinct(), "v", "r", 0).checkpoint()
+    asked = searches.select(F.explode(F.array(*bounds)).alias("v"))
+    ranks = bound_ranks(cars.select(F.col(name).alias("v")), asked).checkpoint()
     named = lambda column: ranks.select(F.col("v").alias(column), F.col("r").alias(f"r_{column}"))
     cars = cars.join(named(name), name)
     for bound in bounds:
         searches = searches.join(named(bound), bound, "left")
-    return cars, searches, ranks.count()
+    return cars, searches, (ranks.agg(F.max("r")).first()[0] or 0) + 1
 
 
 def new_listings(t: Tables, day: dt.date) -> DataFrame:
@@ -86,11 +83,28 @@ def _numbered(met: DataFrame) -> DataFrame:
 
 def _read_through(asked: DataFrame, filed: DataFrame, place: list[str], limit: int) -> DataFrame:
     """Alerts from short lists."""
-    within = " and ".join(f"({b} is null or {v} {op} {b})" for v, op, b in [("p", ">=", "lo"), ("p", "<=", "hi"), ("y", ">=", "ylo"), ("y", "<=", "yhi"), ("s", ">", "requested_at")])
-    met = asked.join(filed, place).where(within).select("search_seq", "vehicle_id", "s")
+
+    def within(car: Column) -> Column:
+        free = lambda bound: F.col(bound).isNull()
+        return (
+            (free("lo") | (car["p"] >= F.col("lo")))
+            & (free("hi") | (car["p"] <= F.col("hi")))
+            & (free("ylo") | (car["y"] >= F.col("ylo")))
+            & (free("yhi") | (car["y"] <= F.col("yhi")))
+            & (free("requested_at") | (car["s"] > F.col("requested_at")))
+        )
+
+    lists = filed.groupBy(*place).agg(F.sort_array(F.collect_list(F.struct("s", "vehicle_id", "p", "y")), asc=False).alias("cars"))
+    # A list stays one value: only a search's newest cars become rows.
+    met = (
+        asked.join(lists, place)
+        .select("search_seq", F.filter("cars", within).alias("met"))
+        .select("search_seq", F.size("met").alias("n"), F.posexplode(F.slice("met", 1, limit)))
+        .select("search_seq", "col.vehicle_id", "col.s", F.when(F.col("pos") == 0, F.col("n")).alias("n"))
+    )
     return (
         _numbered(met)
-        .withColumn("new_matches", F.count(F.lit(1)).over(Window.partitionBy("search_seq")))
+        .withColumn("new_matches", F.sum("n").over(Window.partitionBy("search_seq")))
         .where(F.col("alert_rank") <= limit)
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lotwise.operators import alerts
 from lotwise.operators.accounts import linked_accounts
-from lotwise.operators.alerts import saved_search_alerts
+from lotwise.operators.alerts import _read_through, saved_search_alerts
 from lotwise.operators.components import connected_components
 from lotwise.operators.spelling import search_spelling_suggestions
 
@@ -126,3 +126,12 @@ def test_components_of_a_long_chain(spark):
     links = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b")).union(spark.sql("select 100L, 101L"))
     got = {r.node: r.component for r in connected_components(links).collect()}
     assert got == {**{i: 0 for i in range(60)}, 100: 100, 101: 100}
+
+
+def test_only_the_newest_cars_of_a_search_become_rows(spark, capsys):
+    asked = spark.createDataFrame([(1, "", None, None, None, None, None)], "search_seq long, zip string, lo int, hi int, ylo int, yhi int, requested_at int")
+    filed = spark.createDataFrame([(i, "", i, 1, 1) for i in range(50)], "vehicle_id long, zip string, s int, p int, y int")
+    alerts = _read_through(asked, filed, ["zip"], 3)
+    assert [(r.vehicle_id, r.alert_rank, r.new_matches) for r in alerts.orderBy("alert_rank").collect()] == [(49, 1, 50), (48, 2, 50), (47, 3, 50)]
+    alerts.explain()
+    assert "posexplode(slice(met" in capsys.readouterr().out
