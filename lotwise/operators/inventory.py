@@ -9,11 +9,13 @@ sales before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.text import address_line, declared_spelling, folded, full_name
-from lotwise.operators.joins import salted_join
+from lotwise.operators.joins import SMALL_SET_ROWS, computed, id_blocks, salted_join, without_ids
 from lotwise.model import BODY_STYLES, VEHICLE_ENUMS
 from lotwise.sources.tables import Tables
 
@@ -31,8 +33,16 @@ def sold_vehicle_ids(purchases: DataFrame) -> DataFrame:
     return purchases.select("vehicle_id").where(F.col("vehicle_id").isNotNull()).distinct()
 
 
-def available_cars(t: Tables) -> DataFrame:
-    """vehicles rows that no purchases row names."""
+def available_cars(t: Tables, at_once: bool = False) -> DataFrame:
+    """vehicles rows that no purchases row names.
+
+    With ``at_once`` the set of sold ids is computed here, for a job that reads
+    the cars more than once. Unless that set is large, the cars are then
+    filtered as they are read, without a shuffle of all their columns.
+    """
+    if at_once:
+        sold, _ = computed(id_blocks(t.purchases, "vehicle_id"), SMALL_SET_ROWS)
+        return without_ids(t.vehicles, "vehicle_id", sold)
     return t.vehicles.join(sold_vehicle_ids(t.purchases), "vehicle_id", "left_anti")
 
 
@@ -48,9 +58,10 @@ def store_profile(t: Tables) -> DataFrame:
     stores = t.stores.select("store_id", "store_name", "address_id", "manager_id")
     addresses = t.addresses.select("address_id", "street_no", "street_name", "apartment_no", "zip_code")
     zips = t.zip_codes.select("zip_code", "city", "state")
+    # Few accounts manage a store; the others are left out before any shuffle.
     managers = t.user_accounts.select(
         F.col("user_id").alias("manager_id"), "first_name", "last_name"
-    )
+    ).join(t.stores.select("manager_id"), "manager_id", "left_semi")
     return (
         stores.join(addresses, "address_id")
         .join(zips, "zip_code")
@@ -88,15 +99,16 @@ def store_locations(t: Tables) -> DataFrame:
     )
 
 
-def available_inventory_by_body_type(t: Tables) -> DataFrame:
-    """Unsold cars per store and body style, with the store header.
+def available_inventory_by_body_type(t: Tables, cars: DataFrame | None = None) -> DataFrame:
+    """Unsold cars per store and body style, with the store header. ``cars``
+    are the available cars, if the caller has them.
 
     Counts are taken on the car table alone (partial counts absorb a store
     that holds a large share of the cars) and only the small result is
     joined to the store header.
     """
     counts = (
-        available_cars(t)
+        (available_cars(t) if cars is None else cars)
         .select("store_id", canonical_body_style().alias("body_style"))
         .groupBy("store_id", "body_style")
         .agg(F.count(F.lit(1)).alias("available_vehicles"))
@@ -117,19 +129,31 @@ def listing_order(df: DataFrame) -> DataFrame:
     )
 
 
-def available_listing(t: Tables, zip_code: str | None = None) -> DataFrame:
+def available_listing(
+    t: Tables,
+    zip_code: str | None = None,
+    cars: DataFrame | None = None,
+    join: Callable[..., DataFrame] = salted_join,
+) -> DataFrame:
     """Unsold cars with store name, address and ZIP, unsorted; an optional
-    store ZIP (trimmed; blank means any) narrows it."""
+    store ZIP (trimmed; blank means any) narrows it. ``cars`` are the available
+    cars, if the caller has them; ``join`` joins them to their stores."""
     locations = store_locations(t)
     if zip_code is not None and zip_code.strip():
         locations = locations.where(F.col("store_zip") == F.lit(zip_code.strip()))
-    cars = available_cars(t).drop("created_stamp")
-    return salted_join(cars, locations, "store_id", "vehicle_id").select(*LISTING_COLUMNS)
-
-
-def available_vehicles(t: Tables, zip_code: str | None = None) -> DataFrame:
-    """The sorted unsold-car listing, optionally for one store ZIP."""
-    return listing_order(available_listing(t, zip_code))
+    cars = (available_cars(t) if cars is None else cars).drop("created_stamp")
+    return join(cars, locations, "store_id", "vehicle_id").select(*LISTING_COLUMNS)
+
+
+def available_vehicles(
+    t: Tables,
+    zip_code: str | None = None,
+    cars: DataFrame | None = None,
+    join: Callable[..., DataFrame] = salted_join,
+) -> DataFrame:
+    """The sorted unsold-car listing, optionally for one store ZIP; ``cars``
+    and ``join`` as for ``available_listing``."""
+    return listing_order(available_listing(t, zip_code, cars, join))
 
 
 def admin_vehicle_list(t: Tables) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.operators import inventory, sales
+from lotwise.operators.joins import sized_join
 from lotwise.plans.reports import REPORT_DAY
-from lotwise.session import new_run_dir
+from lotwise.session import new_run_dir, shared_root
 from lotwise.sources.sinks import write_report
 from lotwise.sources.tables import load_tables, row_counts
 from lotwise.sources.views import register_views as _register
@@ -35,13 +36,16 @@ DASHBOARD_REPORTS = (
 
 
 def dashboard_results(spark: SparkSession, source: str, as_of: dt.date | str = REPORT_DAY) -> dict[str, DataFrame]:
-    """The six dashboard results, all planned over one load of the tables."""
+    """The six dashboard results, all planned over one load of the tables. The
+    small sets that decide which cars are listed are computed here, once."""
     t = load_tables(spark, source)
+    shared_root(spark)  # sets the checkpoint folder where none is set
+    cars = inventory.available_cars(t, at_once=True)
     return {
-        "available_inventory_by_body_type": inventory.available_inventory_by_body_type(t),
+        "available_inventory_by_body_type": inventory.available_inventory_by_body_type(t, cars),
         "monthly_sales_by_body_type": sales.monthly_sales_by_body_type(t, as_of),
         "high_performing_stores": sales.high_performing_stores(t),
-        "available_vehicles": inventory.available_vehicles(t),
+        "available_vehicles": inventory.available_vehicles(t, cars=cars, join=sized_join),
         "recent_transactions": sales.recent_transactions(t),
         "store_zips": inventory.store_zips(t),
     }

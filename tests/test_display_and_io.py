@@ -13,13 +13,13 @@ from lotwise.functions.display import money_text, month_label, powertrain_text,
 from lotwise.operators.search import parse_bound
 from lotwise.functions.numbers import leading_integer, number_value, rounded_integer, search_bound
 from lotwise.functions.passwords import password_ok
-from lotwise.operators import exports, inventory, sales
+from lotwise.operators import exports, inventory, joins, sales
 from lotwise.plans import dashboard, reports
 from lotwise.sources.sinks import SecretColumnError, read_report, write_report
 from lotwise.sources.tables import SchemaMismatch, load_tables
 from lotwise.sources.views import register_views
 
-from .tables import car, make_tables, store_world
+from .tables import car, make_tables, sale, store_world
 
 
 def test_money_date_and_month_text(spark):
@@ -144,6 +144,37 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_dashboard_listing_moves_the_cars_only_to_sort_them(spark, sf0001, monkeypatch):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # no table counts as small by its files
+    try:
+        listing = dashboard.dashboard_results(spark, sf0001)["available_vehicles"]
+        plan = _plan(listing)
+        assert plan.count("Exchange rangepartitioning") == 1
+        assert "Exchange hashpartitioning" not in plan
+        want = [tuple(r) for r in reports.available_vehicles(spark, sf0001).collect()]
+        assert [tuple(r) for r in listing.collect()] == want
+        # With more stores and sold cars than are sent whole, the rows stay the same.
+        monkeypatch.setattr(joins, "SMALL_TABLE_ROWS", 0)
+        monkeypatch.setattr(inventory, "SMALL_SET_ROWS", 0)
+        listing = dashboard.dashboard_results(spark, sf0001)["available_vehicles"]
+        assert "Broadcast" not in _plan(listing)
+        assert [tuple(r) for r in listing.collect()] == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_sold_ids_in_blocks_find_the_same_cars(spark):
+    ids = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 65, 127, 128, 2**40, 2**63 - 1]
+    cars = [car(i) for i in [*ids, 63, None]]
+    for sold in ([], ids[::2], ids[1::2], [*ids, *ids]):
+        t = make_tables(spark, vehicles=cars, purchases=[sale(n, i) for n, i in enumerate([*sold, None])])
+        found, want = (
+            sorted(str(r.vehicle_id) for r in inventory.available_cars(t, at_once=now).collect()) for now in (True, False)
+        )
+        assert found == want
+
+
 def test_plans_push_dates_and_avoid_python_and_cartesian(spark, sf0001):
     t = load_tables(spark, sf0001)
     month = sales.monthly_sales_by_body_type(t, "2026-06-15")
